@@ -1,0 +1,117 @@
+"""An exact overlap join: which sets have enough elements in common.
+
+Joining a membership table with itself costs the square of the number of sets that hold each
+element. Here only narrow elements, held by a bounded number of sets, propose pairs. Wide elements
+are looked up for the pairs already proposed. They propose pairs only for a set that could reach
+its threshold through wide elements alone, and that work is spread over many tasks.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillbook.operators.joins import broadcast_if_small, hint_by_size
+from tillbook.workspace import checkpoint
+
+NARROW_LIMIT = 32
+
+
+def overlapping_sets(
+    members: DataFrame, required: Callable[[Column], Column], narrow_limit: int = NARROW_LIMIT
+) -> DataFrame:
+    """The pairs of sets that share at least `required(size of the smaller set)` elements.
+
+    `members` holds distinct (`set_id`, `element`) rows without nulls, and should be checkpointed,
+    as it is read several times. The result has `set_a` < `set_b`, `size_a`, `size_b` and `shared`.
+    `narrow_limit` only decides how the work is done, never the result.
+    """
+    sizes = broadcast_if_small(members.groupBy("set_id").agg(F.count("*").alias("size")))
+    holder_counts = members.groupBy("element").agg(F.count("*").alias("holders"))
+    wide = checkpoint(holder_counts.where(F.col("holders") > narrow_limit))
+
+    if wide.isEmpty():
+        pairs = _narrow_overlaps(members)
+    else:
+        wide = hint_by_size(wide)
+        proposed = checkpoint(_narrow_overlaps(members.join(wide, "element", "left_anti")))
+        wide_members = _merge_alike(members.join(wide, "element")).join(sizes, "set_id")
+        through_wide = _wide_overlaps(checkpoint(wide_members), proposed, required, narrow_limit)
+        pairs = proposed.unionByName(through_wide).groupBy("set_a", "set_b")
+        pairs = pairs.agg(F.sum("shared").alias("shared"))
+
+    return (
+        pairs.join(sizes.toDF("set_a", "size_a"), "set_a")
+        .join(sizes.toDF("set_b", "size_b"), "set_b")
+        .where(F.col("shared") >= required(F.least("size_a", "size_b")))
+        .select("set_a", "set_b", "size_a", "size_b", "shared")
+    )
+
+
+def _narrow_overlaps(members: DataFrame) -> DataFrame:
+    """Overlaps through narrow elements. Elements with the same holders are expanded only once."""
+    holder_lists = (
+        members.groupBy("element")
+        .agg(F.sort_array(F.collect_list("set_id")).alias("holders"))
+        .where("size(holders) > 1")
+        .groupBy("holders")
+        .agg(F.count("*").alias("elements"))
+    )
+    return (
+        holder_lists.select("*", F.posexplode("holders").alias("index", "set_a"))
+        .withColumn("set_b", F.explode(F.expr("slice(holders, index + 2, size(holders))")))
+        .groupBy("set_a", "set_b")
+        .agg(F.sum("elements").alias("shared"))
+    )
+
+
+def _merge_alike(members: DataFrame) -> DataFrame:
+    """Let one element, with a `weight`, stand for all that are held by the very same sets.
+
+    A thousand copies of one large set then cost no more than a thousand sets of one element.
+    Holders are compared by a 128-bit digest that needs no list of them.
+    """
+    digests = members.groupBy("element", "holders").agg(
+        *(F.bit_xor(F.xxhash64(F.lit(half), "set_id")).alias(half) for half in ("high", "low"))
+    )
+    stand_ins = digests.groupBy("holders", "high", "low").agg(
+        F.min("element").alias("element"), F.count("*").alias("weight")
+    )
+    return members.join(stand_ins.select("element", "weight"), "element")
+
+
+def _wide_overlaps(
+    members: DataFrame, proposed: DataFrame, required: Callable[[Column], Column], lane_width: int
+) -> DataFrame:
+    """Overlaps through wide elements, for every pair that could reach its threshold.
+
+    The smaller set of a pair, which sets the threshold, does the probing.
+    """
+    wide_totals = members.groupBy("set_id").agg(F.sum("weight").alias("wide_total"))
+    probes = members.join(wide_totals, "set_id")
+    self_sufficient = F.col("wide_total") >= required(F.col("size"))
+    others = members.selectExpr("element", "holders", "set_id AS other", "size AS other_size")
+
+    lanes = F.ceil(F.col("holders") / lane_width)
+    tasks = members.sparkSession.sparkContext.defaultParallelism
+    lane_key = ["element", "holders", "lane"]
+    discovered = (
+        probes.where(self_sufficient)
+        .withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+        .repartition(tasks, *lane_key)
+        .join(others.withColumn("lane", F.pmod(F.xxhash64("other"), lanes)), lane_key)
+    )
+
+    partners = proposed.selectExpr("stack(2, set_a, set_b, set_b, set_a) AS (set_id, other)")
+    confirmed = (
+        probes.where(~self_sufficient)
+        .join(partners, "set_id")
+        .join(others, ["element", "holders", "other"])
+    )
+    return (
+        confirmed.unionByName(discovered.drop("lane"))
+        .where("size < other_size OR (size = other_size AND set_id < other)")
+        .selectExpr(
+            "least(set_id, other) AS set_a", "greatest(set_id, other) AS set_b", "weight AS shared"
+        )
+    )

@@ -45,7 +45,7 @@ def correction_entries(corrections: DataFrame) -> DataFrame:
         *CLEAN_COLUMNS,
         "correction_id",
         "corrected_at AS effective_at",
-        "change_type <=> 'void' AS voided",
+        "change_type = 'void' AS voided",
     )
 
 

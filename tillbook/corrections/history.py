@@ -60,8 +60,9 @@ def summary_changes(transactions: DataFrame, corrections: DataFrame) -> DataFram
     entries = (
         sides.withColumn("overruled", overruled)
         .selectExpr(
-            "stack(2, delivered, true, NOT overruled, corrected, false, overruled)"
-            " AS (entry, before, after)"
+            "inline(array("
+            "struct(delivered AS entry, true AS before, NOT overruled AS after),"
+            " struct(corrected AS entry, false AS before, overruled AS after)))"
         )
         .select("entry.*", "before", "after")
         .where("NOT voided")

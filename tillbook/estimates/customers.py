@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import hint_by_size
-from tillbook.operators.ordered import scan_in_order
+from tillbook.operators.ordered import number_in_order
 from tillbook.operators.summary import measures, metrics
 from tillbook.schema import SUMMARY_KEYS
 from tillbook.workspace import checkpoint
@@ -62,10 +62,9 @@ def category_overlap(transactions: DataFrame, catalog: DataFrame) -> DataFrame:
     sketches = (
         transactions.join(categories, "product_id")
         .groupBy("category")
-        .agg(_customer_sketch().alias("customers"), F.lit(1).alias("count"))
+        .agg(_customer_sketch().alias("customers"))
     )
-    numbered = scan_in_order(sketches, [], ["category"], summed=["count"])
-    numbered = checkpoint(numbered.select("category", "customers", "running_count"))
+    numbered = checkpoint(number_in_order(sketches, [], ["category"], "number"))
     with_predecessors = (
         numbered.toDF("category_b", "customers_b", "number_b")
         .where("number_b > 1")

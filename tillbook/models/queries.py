@@ -11,7 +11,7 @@ from tillbook.models.recommendations import recommend_products
 from tillbook.models.refunds import refund_risk
 from tillbook.models.retention import repeat_purchases
 from tillbook.models.segments import segment_customers
-from tillbook.models.unusual import score_transactions
+from tillbook.models.unusual import rank_for_review, score_transactions
 from tillbook.operators.cleaning import with_finite_amounts
 from tillbook.sources.tables import finite_sales, read_table, valid_transactions
 
@@ -53,5 +53,6 @@ def discount_response(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unusual_transaction_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All transactions ranked for review by how unusual they are, with the reason."""
-    return score_transactions(latest_transactions(valid_transactions(spark, tables_dir)))
+    """How unusual each transaction is and why, with the most unusual ones ranked for review."""
+    transactions = latest_transactions(valid_transactions(spark, tables_dir))
+    return rank_for_review(score_transactions(transactions))

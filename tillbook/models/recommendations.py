@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillbook.models.logistic import Backtest
 from tillbook.operators.joins import broadcast_if_small, hint_by_size
-from tillbook.operators.ordered import scan_in_order
+from tillbook.operators.ordered import number_in_order
 from tillbook.operators.selection import top_per_key
 from tillbook.workspace import checkpoint
 
@@ -105,12 +105,11 @@ def _best_new_products(
 
     Someone who owns n products finds enough new ones in the first n + `count` places of the list.
     """
-    listed = appeal.selectExpr("taste", "-appeal AS best_first", "product_id", "1 AS count")
-    places = scan_in_order(listed, ["taste"], ["best_first", "product_id"], summed=["count"])
-    places = places.selectExpr("taste", "running_count AS place", "product_id")
+    listed = appeal.selectExpr("taste", "-appeal AS best_first", "product_id")
+    places = number_in_order(listed, ["taste"], ["best_first", "product_id"], "place")
     candidates = (
         customers.withColumn("place", F.expr(f"explode(sequence(1, owned + {count}))"))
-        .join(broadcast_if_small(places), ["taste", "place"])
+        .join(broadcast_if_small(places.drop("best_first")), ["taste", "place"])
         .join(history, ["customer_id", "product_id"], "left_anti")
     )
     best = top_per_key(candidates, ["customer_id"], ["place"], count, "recommendation_rank")

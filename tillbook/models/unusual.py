@@ -1,58 +1,95 @@
 """Unusual transactions, found by how rare their traits are where they occur."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import hint_by_size, with_group_totals
-from tillbook.operators.ordered import scan_in_order
+from tillbook.operators.joins import hint_by_size, join_null_safe, with_group_totals
+from tillbook.operators.ordered import number_in_order
 from tillbook.workspace import checkpoint
 
-# Each signal names a context and a trait that is judged within it. Amounts are banded by doubling,
-# and more coarsely for a customer, whose history is short. Non-finite amounts have no band.
+# Amounts are banded by doubling, and more coarsely for a customer, whose history is short.
+# Non-finite amounts share the null band.
+TRAITS = {
+    "amount_band": "if(gross_amount < double('inf'), floor(log2(1 + gross_amount)), NULL)",
+    "amount_range": "amount_band div 2",
+    "discount_band": "ceil(discount_pct * 10)",
+    "hour": "pmod(floor(unix_seconds(event_time) / 3600), 24)",
+}
+
+# Each signal names a context and the trait that is judged within it.
 SIGNALS = {
     "amount_for_product": ("product_id", "amount_band"),
-    "discount_for_category": ("product_category", "ceil(discount_pct * 10)"),
-    "hour_for_region": ("region", "pmod(floor(unix_seconds(event_time) / 3600), 24)"),
+    "amount_for_customer": ("customer_id", "amount_range"),
+    "discount_for_category": ("product_category", "discount_band"),
+    "hour_for_region": ("region", "hour"),
     "country_for_customer": ("customer_id", "country"),
-    "amount_for_customer": ("customer_id", "amount_band div 2"),
 }
-_AMOUNT_BAND = "if(gross_amount < double('inf'), floor(log2(1 + gross_amount)), NULL)"
-_SHOWN = ("transaction_id", "customer_id", "event_time", "net_amount")
+
+# Two signals judge the same amount, so only the stronger of them counts.
+SCORE = (
+    "greatest(amount_for_product, amount_for_customer)"
+    " + discount_for_category + hour_for_region + country_for_customer"
+)
 
 
 def score_transactions(transactions: DataFrame) -> DataFrame:
-    """Score and rank all transactions for review, the most unusual first. Ids must be unique.
+    """Give each transaction a `score`, the value of every signal and the strongest as `main_reason`.
 
-    A histogram of each trait is learned per context. A signal's value is the logarithm of how much
-    more common the context's usual trait is than the transaction's. So a typical transaction
-    scores 0, and a context with little history can't raise an alarm. `score` adds the signals up
-    and `main_reason` names the strongest.
+    A histogram of each trait is learned per context. A signal is the logarithm of how much more
+    common the context's usual trait is than the transaction's, so a typical transaction scores 0.
     """
-    cells = (
-        f"struct('{signal}' AS signal, {context} AS context, string({trait}) AS trait) AS {signal}"
-        for signal, (context, trait) in SIGNALS.items()
-    )
-    banded = transactions.withColumn("amount_band", F.expr(_AMOUNT_BAND))
-    scored = checkpoint(banded.selectExpr(*_SHOWN, *cells))
-
-    histograms = scored.select(F.inline(F.array(*SIGNALS))).groupBy("signal", "context", "trait")
-    rarities = checkpoint(
-        with_group_totals(
-            histograms.count(), ["signal", "context"], F.max("count").alias("usual")
-        ).selectExpr("struct(signal, context, trait) AS cell", "ln((usual + 1) / (count + 1)) AS rarity")
-    )
-    for signal in SIGNALS:
-        rare = rarities.where(f"cell.signal = '{signal}' AND rarity > 0").toDF(signal, "rarity")
-        scored = scored.join(hint_by_size(rare), signal, "left")
-        scored = scored.withColumn(signal, F.expr("nvl(rarity, 0)")).drop("rarity")
+    shown = ["transaction_id", "customer_id", "event_time", "net_amount"]
+    judged = sorted({column for signal in SIGNALS.values() for column in signal} - set(shown))
+    traits = (f"{trait} AS {name}" for name, trait in TRAITS.items())
+    scored = checkpoint(transactions.selectExpr("*", *traits).select(*shown, *judged))
+
+    rarities = checkpoint(_rare_traits(scored))
+    for signal, (context, trait) in SIGNALS.items():
+        typed_trait = F.col("trait").try_cast(scored.schema[trait].dataType)
+        rare = rarities.where(F.col("signal") == signal).select("context", typed_trait, "rarity")
+        rare = hint_by_size(rare.toDF(context, trait, signal))
+        scored = join_null_safe(scored, rare, [context, trait], "left")
 
     strongest = ", ".join(f"struct({name} AS value, '{name}' AS name)" for name in SIGNALS)
-    scored = scored.selectExpr("*", f"-({' + '.join(SIGNALS)}) AS worst_first", "1 AS count")
-    ranked = scan_in_order(scored, [], ["worst_first", "transaction_id"], summed=["count"])
-    return ranked.selectExpr(
-        "running_count AS review_rank",
-        *_SHOWN,
-        "abs(worst_first) AS score",
-        f"if(worst_first < 0, greatest({strongest}).name, NULL) AS main_reason",
+    return scored.fillna(0, list(SIGNALS)).selectExpr(
+        *shown,
+        f"{SCORE} AS score",
+        f"if(score > 0, greatest({strongest}).name, NULL) AS main_reason",
         *SIGNALS,
     )
+
+
+def rank_for_review(scores: DataFrame, times_rarer: float = 1000) -> DataFrame:
+    """Number the transactions that are `times_rarer` than a typical one, the most unusual first.
+
+    The others stay, with a null `review_rank`. Transaction ids must be unique.
+    """
+    stored = checkpoint(scores)
+    unusual = F.col("score") >= math.log(times_rarer)
+    queue = stored.where(unusual).withColumn("worst_first", -F.col("score"))
+    ranked = number_in_order(queue, [], ["worst_first", "transaction_id"], "review_rank")
+    everything = ranked.unionByName(stored.where(~unusual), allowMissingColumns=True)
+    return everything.select("review_rank", *scores.columns)
+
+
+def _rare_traits(transactions: DataFrame) -> DataFrame:
+    """The `rarity` of each `trait` that is rarer than usual in its `context`, per `signal`.
+
+    A trait's count is raised by two standard errors first, so neither chance nor a context with
+    little history raises an alarm.
+    """
+    cells = (f"'{name}', {context}, string({trait})" for name, (context, trait) in SIGNALS.items())
+    histograms = (
+        transactions.selectExpr(
+            f"stack({len(SIGNALS)}, {', '.join(cells)}) AS (signal, context, trait)"
+        )
+        .groupBy("signal", "context", "trait")
+        .count()
+    )
+    return (
+        with_group_totals(histograms, ["signal", "context"], F.max("count").alias("usual"))
+        .withColumn("rarity", F.expr("ln(usual / (count + 2 * sqrt(count)))"))
+        .where("rarity > 0")
+    )

@@ -59,6 +59,14 @@ def scan_in_order(
     return joined.withColumns(results).select(*rows.columns, *results)
 
 
+def number_in_order(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[str], number: str
+) -> DataFrame:
+    """Number each group's rows from 1 in ascending `order`, in the column `number`."""
+    counted = scan_in_order(rows.withColumn("row", F.lit(1)), groups, order, summed=["row"])
+    return counted.select(*rows.columns, F.col("running_row").alias(number))
+
+
 def order_statistics(
     rows: DataFrame,
     groups: Sequence[str],

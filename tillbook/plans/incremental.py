@@ -14,7 +14,7 @@ from tillbook.operators.dates import on_dates_of
 from tillbook.operators.cleaning import clean_transactions
 from tillbook.operators.summary import TALLY_TYPES, summarize_tallies, tally
 from tillbook.schema import SUMMARY_TYPES
-from tillbook.sources.batches import BatchFolder
+from tillbook.sources.batches import BatchFolder, empty_frame
 from tillbook.sources.published import read_summary, replace_dates
 
 
@@ -73,4 +73,6 @@ class IncrementalSummary:
     def read(self) -> DataFrame:
         """The summary, with `last_delivery`: the delivery that last rewrote each row's date."""
         types = SUMMARY_TYPES | {"last_delivery": "date"}
+        if not self._loaded.completed():
+            return empty_frame(self._spark, types)
         return read_summary(self._spark, self._summary_path, types)

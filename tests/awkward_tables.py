@@ -62,6 +62,7 @@ def _records(rng):
     records = []
     for _ in range(260):
         customer = rng.choice(["reseller", f"c{rng.randrange(60)}", f"c{rng.randrange(60)}", " "])
+        odd_customers = [None, "", f"{customer.upper()} "]
         day = utc("2024-01-29") + timedelta(weeks=rng.randrange(15), days=rng.choice([0, 0, 0, 2]))
         moment = day + timedelta(seconds=rng.choice([0, 3570, 86370]))
         for _ in range(rng.choice([1, 3, 8, 25])):
@@ -70,7 +71,7 @@ def _records(rng):
             on_time = moment.strftime("%Y-%m-%dT%H:%M:%S")
             sale = record(
                 transaction_id=rng.choice([serial] * 12 + ["UNKNOWN"] * 6 + [None, serial.lower()]),
-                customer_id=customer if rng.random() < 0.98 else rng.choice([None, ""]),
+                customer_id=customer if rng.random() < 0.98 else rng.choice(odd_customers),
                 event_ts=on_time if rng.random() < 0.95 else rng.choice(_ODD_TIMES),
                 _corrupt_record=None if rng.random() < 0.98 else "a,b",
                 received_at=moment + timedelta(seconds=rng.choice(_DELAYS)),

@@ -31,8 +31,21 @@ def data_dir():
 
 
 @pytest.fixture
-def many_partitions(spark):
+def configure(spark):
+    """A function that changes session settings until the test ends."""
+    originals = {}
+
+    def change(settings):
+        for key, value in settings.items():
+            originals.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in originals.items():
+        spark.conf.set(key, value)
+
+
+@pytest.fixture
+def many_partitions(configure):
     """Keep small inputs in many partitions, as large ones would be."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})

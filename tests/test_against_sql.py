@@ -12,7 +12,13 @@ STATEMENTS = statements()
 STATED = [name for name in QUERIES if name in STATEMENTS]
 
 # These return unrounded results of long calculations. All others must agree to the last bit.
-UNROUNDED = {"amount_percentiles", "discount_response", "monthly_label_drift", "price_volume_bridge"}
+UNROUNDED = {
+    "amount_percentiles",
+    "discount_response",
+    "monthly_label_drift",
+    "open_day_estimates",
+    "price_volume_bridge",
+}
 
 # A sample can't be empty, and these queries size theirs by the feed.
 SAMPLE_QUERIES = {"generate_transactions", "generate_sample_csv", "sample_summary_job"}

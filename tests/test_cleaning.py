@@ -9,6 +9,7 @@ import pytest
 
 from tests.support import assert_same_rows, cleaned, frame, record, tuples
 from tillbook import summarize_transactions
+from tillbook.functions.money import round_to_cents
 from tillbook.functions.rules import first_fault
 
 # One change to a valid record, and the fault that it causes, if any.
@@ -63,7 +64,9 @@ def test_each_rule_at_its_boundaries(spark):
     assert kept == {case for case, fault in faults.items() if fault is None}
 
 
-def test_times_are_utc_even_inside_the_sessions_clock_change(spark):
+@pytest.mark.parametrize("zone", ["America/New_York", "UTC"])
+def test_times_are_utc_even_inside_the_sessions_clock_change(spark, configure, zone):
+    configure({"spark.sql.session.timeZone": zone})
     rows = [record(event_ts="2024-03-10T02:30:00"), record(event_ts="1969-12-31T23:59:59")]
     assert tuples(cleaned(spark, rows).select("event_time", "event_date")) == [
         (datetime(2024, 3, 10, 2, 30), date(2024, 3, 10)),
@@ -83,6 +86,16 @@ def test_net_amounts_round_half_up_on_their_decimal_form(spark):
     assert tuples(cleaned(spark, rows).select("gross_amount", "net_amount")) == expected
 
 
+def test_rounding_agrees_with_decimals_around_half_cents_of_every_size(spark):
+    rng = random.Random(2)
+    halves = [(rng.randrange(10**digits) + 0.5) / 100 for digits in range(17) for _ in range(200)]
+    amounts = [half + nudge for half in halves for nudge in (0, -9e-6, 9e-6, -1.1e-5, 1.1e-5)]
+    amounts += [math.nextafter(half, side) for half in halves for side in (0, math.inf)]
+    amounts += [-amount for amount in amounts]
+    table = frame(spark, zip(amounts), "amount double")
+    assert tuples(table.select(round_to_cents(table.amount))) == [(half_up(n),) for n in amounts]
+
+
 def test_non_finite_amounts_and_large_quantities_carry_into_their_group(spark):
     rows = [record(status=status) for status in "abc"] + [
         record(status="a", unit_price=math.nan),

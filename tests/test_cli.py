@@ -2,9 +2,10 @@
 
 import pytest
 
-from tests.support import correction, record, write_tables
+from tests.support import archive, correction, csv_line, record, write_parquet, write_tables
 from tillbook import read_summary, read_transactions
 from tillbook.cli import build_parser, main
+from tillbook.commands import STREAMS
 from tillbook.corrections.ledger import Ledger
 from tillbook.streaming.summaries import LandingSummary
 
@@ -22,7 +23,7 @@ def transactions_in(summary):
 
 def test_the_default_run_reads_what_the_default_sample_wrote():
     generate, summarize = (build_parser().parse_args([name]) for name in ("generate", "summarize"))
-    assert (generate.output, generate.rows) == (summarize.input, 100_000)
+    assert (generate.feed, generate.rows) == (summarize.feed, 100_000)
     assert summarize.master is None
 
 
@@ -44,6 +45,50 @@ def test_backfill_takes_a_range_of_dates(spark, feed, tmp_path):
     assert transactions_in(read_summary(spark, f"{tmp_path}/out")) == 131
 
 
+def test_reconcile_fails_until_the_missing_dates_are_backfilled(feed, tmp_path, capsys):
+    main(["backfill", feed, f"{tmp_path}/out", "2026-05-01", "2026-05-02"])
+    with pytest.raises(SystemExit, match="1 dates need a backfill"):
+        main(["reconcile", feed, f"{tmp_path}/out"])
+    assert "2026-05-03: 24 stale groups, 0 of 38 transactions" in capsys.readouterr().out
+
+    main(["backfill", feed, f"{tmp_path}/out", "2026-05-03", "2026-05-03"])
+    main(["reconcile", feed, f"{tmp_path}/out"])
+
+
+def test_report_reads_a_range_of_the_published_summary(spark, feed, tmp_path):
+    main(["summarize", feed, f"{tmp_path}/out"])
+    main(["report", f"{tmp_path}/out", f"{tmp_path}/report", "2026-05-01", "2026-05-01"])
+    assert transactions_in(spark.read.parquet(f"{tmp_path}/report")) == 131
+
+
+def test_an_output_that_overlaps_the_input_is_refused(spark, feed, tmp_path):
+    for command in ("summarize", "export"):
+        for output in (f"file:{feed}/", str(tmp_path), f"{feed}/summary"):
+            with pytest.raises(ValueError, match="overlaps the input"):
+                main([command, feed, output])
+    main(["export", feed, f"{feed}-copy"])
+    assert read_transactions(spark, feed).count() == 300
+
+
+def test_quarantine_reports_what_it_holds(spark, tmp_path, capsys):
+    lines = archive({"a.csv": ["header", csv_line(), csv_line(quantity=0)]})
+    main(["quarantine", write_tables(tmp_path, landing_lines=lines), f"{tmp_path}/held"])
+    assert "1 lines held" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("job", STREAMS)
+def test_stream_runs_each_job_into_a_lasting_folder(spark, tmp_path, job):
+    tables = {
+        "raw_transactions": [record(event_ts=f"2024-01-10T12:00:0{n}") for n in range(5)],
+        "transaction_corrections": [correction(1, "2024-02-01", status="refunded")],
+    }
+    for name, rows in tables.items():
+        write_parquet(tmp_path / f"{name}.parquet" / "first.parquet", rows, name)
+    main(["stream", str(tmp_path), f"{tmp_path}/job", job])
+    job_type, _ = STREAMS[job]
+    assert job_type(spark, f"{tmp_path}/job").read().count() > 0
+
+
 def test_export_copies_the_valid_records(spark, feed, tmp_path):
     main(["export", feed, f"{tmp_path}/out"])
     assert read_transactions(spark, f"{tmp_path}/out").count() == 300

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import archive, assert_same_rows, csv_line, frame, record
 from tillbook import read_transactions, write_transactions
+from tillbook.quality.files import recover_records
 from tillbook.schema import CORRUPT_RECORD, FIELDS, HEADER
 from tillbook.sources.landing import landed_records, restore_files
 
@@ -91,3 +92,27 @@ def test_files_and_archived_lines_yield_the_same_records(spark, tmp_path, lines_
     from_files = read_transactions(spark, str(tmp_path / "files"))
     assert from_files.count() == len(MALFORMED) + 2 + 5
     assert_same_rows(from_files, landed_records(lines).select(*FIELDS, CORRUPT_RECORD))
+
+
+def test_records_lost_to_the_layout_of_their_file_are_recovered_whole(spark):
+    def with_semicolons(*lines):
+        return [line.replace(",", ";") for line in lines]
+
+    files = {
+        "sound.csv": [HEADER, csv_line(), *with_semicolons(csv_line())],
+        "headless.csv": ["", csv_line(quantity=2, country="a;b"), csv_line()],
+        "headless and invalid.csv": [csv_line(quantity=0), csv_line()],
+        "semicolons.csv": with_semicolons(HEADER, csv_line(quantity=3), "", *MALFORMED),
+        "both.csv": with_semicolons(csv_line(quantity=4), csv_line(quantity=-1)),
+        "blank.csv": [" "],
+    }
+    recovered = recover_records(frame(spark, archive(files), "landing_lines"))
+    expected = [
+        ("headless.csv", 2, "missing_header", record(quantity=2, country="a;b")),
+        ("semicolons.csv", 2, "semicolons", record(quantity=3)),
+        ("both.csv", 1, "semicolons", record(quantity=4)),
+    ]
+    assert_same_rows(
+        recovered.select("file_name", "line_no", "fault", *FIELDS),
+        [(*place, *(values[name] for name in FIELDS)) for *place, values in expected],
+    )

@@ -1,5 +1,6 @@
 """The daily job and the jobs that maintain what it publishes."""
 
+import math
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -16,6 +17,7 @@ from tillbook import (
 )
 from tillbook.plans import incremental
 from tillbook.plans.backfill import backfill_dates
+from tillbook.plans.reconcile import stale_dates
 from tillbook.schema import HEADER
 
 # A made-up feed: eight valid records, then fifteen that are each deliberately broken in one way.
@@ -86,17 +88,14 @@ def test_the_job_counts_records_and_publishes_ordered_gzip_files_by_date(spark,
     assert stored == [row[1:] for row in EDGE_SUMMARY]
 
 
-def test_a_rerun_leaves_nothing_of_earlier_or_stopped_runs(spark, tmp_path):
+def test_a_rerun_leaves_nothing_of_earlier_or_stopped_runs(spark, configure, tmp_path):
     run_on(spark, tmp_path, EDGE_FEED)
     for leftover in ("_temporary/0/task_1/event_date=2020-01-01", "event_date=2024-01-10"):
         (tmp_path / "out" / leftover).mkdir(parents=True)
         (tmp_path / "out" / leftover / "half-written.parquet").write_text("PAR1")
 
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        run_on(spark, tmp_path, [csv_line()])
-    finally:
-        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+    configure({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
+    run_on(spark, tmp_path, [csv_line()])
     assert [path.name for path in tmp_path.glob("out/*/")] == ["event_date=2024-01-10"]
     assert counts_by_day(read_summary(spark, str(tmp_path / "out"))) == {10: (1, 1)}
 
@@ -126,6 +125,18 @@ def test_a_backfill_refuses_a_reversed_range(spark, tmp_path):
         backfill_dates(frame(spark, []), str(tmp_path), date(2024, 1, 2), date(2024, 1, 1))
 
 
+def test_stale_dates_are_those_with_changed_missing_surplus_or_doubled_groups(spark):
+    sound = on_day(1, region=None, unit_price=math.nan)
+    published = summarize_transactions(cleaned(spark, [sound, on_day(2), on_day(4), on_day(5)]))
+    published = published.union(published.where("day(event_date) = 5"))
+    transactions = cleaned(spark, [sound, on_day(2, unit_price=10.01), on_day(3), on_day(5)])
+    counts = {2: (1, 1), 3: (0, 1), 4: (1, 0), 5: (2, 1)}
+    assert_same_rows(
+        stale_dates(published, transactions),
+        [(date(2024, 1, day), 1, *counts[day]) for day in counts],
+    )
+
+
 def test_a_delivery_rewrites_only_its_dates_and_is_loaded_once(spark, tmp_path):
     summary = incremental.IncrementalSummary(spark, str(tmp_path))
     assert summary.load(frame(spark, [on_day(1), on_day(2)]), date(2024, 1, 3))

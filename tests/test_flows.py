@@ -7,7 +7,7 @@ from itertools import pairwise, product
 import pytest
 
 from tests.support import assert_same_rows, cleaned, record, tuples
-from tillbook.baskets.checkouts import checkout_contents
+from tillbook.baskets.checkouts import gather_checkouts
 from tillbook.baskets.flows import flow_rank, purchase_links
 
 
@@ -40,14 +40,14 @@ def links(rows):
 
 
 @pytest.mark.usefixtures("many_partitions")
-@pytest.mark.parametrize("products_per_lane", [2, 100])
-def test_links_join_each_checkout_to_the_customers_next(spark, rows, links, products_per_lane):
-    found = purchase_links(checkout_contents(cleaned(spark, rows)), products_per_lane)
+@pytest.mark.parametrize("list_limit", [2, 100])
+def test_links_join_each_checkout_to_the_customers_next(spark, rows, links, list_limit):
+    found = purchase_links(gather_checkouts(cleaned(spark, rows), list_limit))
     assert_same_rows(found, [(*link, weight) for link, weight in links.items()])
 
 
 def test_scores_satisfy_the_ranking_equation(spark, rows, links):
-    ranked = tuples(flow_rank(checkout_contents(cleaned(spark, rows))))
+    ranked = tuples(flow_rank(gather_checkouts(cleaned(spark, rows))))
     scores = {name: score for name, _, score in ranked}
     assert len(ranked) == len(scores) == 26
     assert sum(scores.values()) == pytest.approx(1, abs=1e-12)

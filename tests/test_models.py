@@ -97,6 +97,14 @@ def test_the_forecast_follows_weekdays_and_ignores_peaks_strays_and_the_future(s
     )
 
 
+def test_open_day_estimates_come_closer_to_the_final_counts(spark, data_dir):
+    final = valid_transactions(spark, f"{data_dir}/sf0.1").groupBy("event_date").count()
+    estimates = queries.open_day_estimates(spark, f"{data_dir}/sf0.1")
+    days = estimates.join(final, "event_date").toPandas()
+    error = (days.expected_count - days["count"]).abs().sum()
+    assert error <= 0.5 * (days.known_count - days["count"]).abs().sum()
+
+
 def test_segments_are_tight_and_hold_the_customers_nearest_to_them(spark, data_dir):
     people = queries.customer_segments(spark, f"{data_dir}/sf0.01").toPandas()
     axes = [np.log(people.transaction_count), np.log1p(people.mean_amount), people.mean_discount]

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, tuples
 from tillbook.operators import joins
+from tillbook.operators.baskets import Baskets
 from tillbook.operators.graph import connected_components, page_rank
 from tillbook.operators.itemsets import frequent_itemsets
 from tillbook.operators.ordered import nearest_rank, order_statistics, scan_in_order
-from tillbook.operators.overlap import overlapping_sets
+from tillbook.operators.pairs import item_pairs
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -51,23 +52,35 @@ def test_order_statistics_count_equal_values_once_each(spark):
     )
 
 
-@pytest.mark.parametrize("narrow_limit", [1, 4, 100])
-@pytest.mark.parametrize("required", [lambda size: size / 2, lambda size: size * 0 + 3])
-def test_overlaps_do_not_depend_on_which_elements_count_as_wide(spark, narrow_limit, required):
+def test_baskets_are_whole_whether_listed_or_large(spark):
+    contents = {1: [7], 2: [9, 7, 9], 3: [7] * 500, 4: [4, 3, 2, 1]}
+    rows = [(basket, item) for basket, items in contents.items() for item in items]
+    baskets = Baskets(frame(spark, rows, "basket int, item int").repartition(5), list_limit=3)
+    assert_same_rows(baskets.lists, [(1, [7]), (2, [7, 9]), (3, []), (4, [])])
+    assert_same_rows(baskets.overflow, [(3, 7), (4, 1), (4, 2), (4, 3), (4, 4)])
+    assert_same_rows(baskets.item_counts(), list(Counter(item for _, item in set(rows)).items()))
+    assert baskets.count() == 4
+
+
+@pytest.mark.parametrize("list_limit", [1, 4, 100])
+@pytest.mark.parametrize("required", [lambda count: count / 2, lambda count: count * 0 + 3])
+def test_pairs_do_not_depend_on_which_baskets_count_as_large(spark, list_limit, required):
     rng = random.Random(2)
-    sets = {n: {0, *rng.sample(range(150), rng.choice([0, 1, 3, 20]))} for n in range(40)}
-    sets |= {n: {0, *range(140, 160), n * 10} for n in range(40, 50)}
-    members = frame(spark, [(n, e) for n in sets for e in sets[n]], "set_id int, element int")
-    pairs = [(a, b, len(sets[a]), len(sets[b]), len(sets[a] & sets[b])) for a, b in combinations(sets, 2)]
+    held = {n: {0, *rng.sample(range(150), rng.choice([0, 1, 3, 20]))} for n in range(40)}
+    held |= {n: {0, *range(140, 160), n * 10} for n in range(40, 50)}
+    contents = frame(spark, [(n, b) for n in held for b in held[n]], "item int, basket int")
+    pairs = [
+        (a, b, len(held[a]), len(held[b]), len(held[a] & held[b])) for a, b in combinations(held, 2)
+    ]
     expected = [pair for pair in pairs if pair[4] >= required(min(pair[2:4]))]
-    assert_same_rows(overlapping_sets(members, required, narrow_limit), expected)
+    assert_same_rows(item_pairs(Baskets(contents, list_limit), required), expected)
 
 
-def test_an_element_in_every_set_does_not_pair_them_all(spark):
-    members = spark.range(200_000).selectExpr(
-        "id AS set_id", "explode(array(-1, -2, if(id = 7, 8, id))) AS element"
+def test_a_basket_with_every_item_does_not_pair_them_all(spark):
+    contents = spark.range(200_000).selectExpr(
+        "id AS item", "explode(array(-1, -2, if(id = 7, 8, id))) AS basket"
     )
-    assert tuples(overlapping_sets(members, lambda size: F.lit(3))) == [(7, 8, 3, 3, 3)]
+    assert tuples(item_pairs(Baskets(contents), lambda count: F.lit(3))) == [(7, 8, 3, 3, 3)]
 
 
 def test_frequent_itemsets_of_any_size_beside_one_huge_basket(spark):
@@ -83,7 +96,7 @@ def test_frequent_itemsets_of_any_size_beside_one_huge_basket(spark):
     baskets.append(range(50_000))
     rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
     assert_same_rows(
-        frequent_itemsets(frame(spark, rows, "basket int, item int"), 3),
+        frequent_itemsets(Baskets(frame(spark, rows, "basket int, item int")), 3),
         [(list(subset), count + 1) for subset, count in counts.items() if count + 1 >= 3],
     )
 
@@ -116,7 +129,11 @@ def test_page_rank_solves_its_equation_with_dead_ends_cycles_and_lone_nodes(spar
 
 @pytest.mark.parametrize(
     "limits, strategy",
-    [({}, "BroadcastHashJoin"), ({"BROADCAST_ROWS": 9}, "SortMergeJoin"), ({"BROADCAST_BYTES": 9}, "SortMergeJoin")],
+    [
+        ({}, "BroadcastHashJoin"),
+        ({"BROADCAST_ROWS": 9}, "SortMergeJoin"),
+        ({"BROADCAST_BYTES": 9}, "SortMergeJoin"),
+    ],
 )
 def test_only_rows_of_proven_size_are_broadcast(spark, monkeypatch, capsys, limits, strategy):
     for name, limit in limits.items():

@@ -47,6 +47,9 @@ def test_a_keyed_table_applies_upserts_and_deletes_in_order(spark, tmp_path, cha
     assert table.version() == 3
     assert_same_rows(table.read(), [("b", 3), ("c", 0), (None, 2)])
     assert_same_rows(table.read(1), [("a", 1), ("c", 0), ("d", 1), (None, 0)])
+    wanted = frame(spark, [("a",), ("b",), (None,), ("unknown",)], "key string")
+    assert_same_rows(table.lookup(wanted, 3), [("b", 3), (None, 2)])
+    assert_same_rows(table.lookup(wanted, 1), [("a", 1), (None, 0)])
     assert (tmp_path / "snapshots" / "batch=2").exists() == (changes_per_snapshot == 2)
 
 
@@ -88,6 +91,10 @@ def test_quarantining_again_adds_no_second_copy(spark, tmp_path):
     expected = [("a.csv", number, bad, "bad_quantity") for number in (2, 4)]
     assert_same_rows(quarantine(lines, str(tmp_path)), expected)
 
+    next_day = frame(spark, archive({"b.csv": [HEADER, "a,b"]}), "landing_lines")
+    expected.append(("b.csv", 2, "a,b", "malformed"))
+    assert_same_rows(quarantine(next_day, str(tmp_path)), expected)
+
 
 def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     first, second = scratch_folder(spark, "test"), scratch_folder(spark, "test")

@@ -1,10 +1,10 @@
-"""Days that deserve a second look: business that arrived late, and unusual volume."""
+"""Days that deserve a second look: late business, silent feeds and unusual volume."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import cents
-from tillbook.functions.times import LATE_AFTER, seconds_since_event
+from tillbook.functions.times import HOUR, LATE_AFTER, period_number, seconds_since_event
 from tillbook.operators.ordered import nearest_rank, scan_in_order
 from tillbook.workspace import checkpoint
 
@@ -29,6 +29,21 @@ def late_arrivals(sales: DataFrame) -> DataFrame:
     )
 
 
+def outages(records: DataFrame, min_hours: int) -> DataFrame:
+    """Runs of `min_hours` or more clock hours without a delivery, between two that had one.
+
+    `backlog` counts the records, valid or not, of the hour in which deliveries resumed.
+    """
+    hours = records.groupBy(period_number("received_at", HOUR).alias("hour")).count()
+    silences = scan_in_order(hours, [], ["hour"], followed=["hour", "count"]).selectExpr(
+        f"timestamp_seconds((hour + 1) * {HOUR}) AS silent_from",
+        f"timestamp_seconds(next_hour * {HOUR}) AS resumed_at",
+        "next_hour - hour - 1 AS silent_hours",
+        "next_count AS backlog",
+    )
+    return silences.where(F.col("silent_hours") >= min_hours)
+
+
 def volume_anomalies(
     transactions: DataFrame, weeks: int = 4, factor: float = 2, min_expected: float = 5
 ) -> DataFrame:
@@ -48,7 +63,8 @@ def volume_anomalies(
         )
     )
     actual, expected = F.col("transaction_count"), F.col("expected_count")
-    direction = F.when(actual >= expected * factor, "spike").when(actual * factor <= expected, "drop")
+    spike, drop = actual >= expected * factor, actual * factor <= expected
+    direction = F.when(spike, "spike").when(drop, "drop")
     return (
         compared.where((F.col("weeks_seen") == weeks) & (expected >= min_expected))
         .join(daily.select("event_date").distinct(), "event_date", "left_semi")

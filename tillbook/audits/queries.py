@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.audits import days, transactions
 from tillbook.corrections.entries import latest_transactions
-from tillbook.sources.tables import finite_sales, valid_transactions
+from tillbook.sources.tables import finite_sales, raw_transactions, valid_transactions
 
 
 def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -12,6 +12,11 @@ def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return days.late_arrivals(finite_sales(spark, tables_dir))
 
 
+def delivery_outages(spark: SparkSession, tables_dir: str, min_hours: int = 6) -> DataFrame:
+    """Periods in which the feed delivered nothing, and the backlog that followed each."""
+    return days.outages(raw_transactions(spark, tables_dir), min_hours)
+
+
 def daily_volume_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days on which a country's volume doubled or halved against the last four weeks."""
     return days.volume_anomalies(valid_transactions(spark, tables_dir))
@@ -27,6 +32,11 @@ def price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return transactions.price_outliers(finite_sales(spark, tables_dir))
 
 
+def implausible_event_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid sales whose time of sale can't be right, given when they were delivered."""
+    return transactions.implausible_times(valid_transactions(spark, tables_dir))
+
+
 def audit_sample(spark: SparkSession, tables_dir: str, draw_label: str = "audit-1") -> DataFrame:
     """Twenty-five transactions per month and region, drawn so that anyone can redraw them."""
     population = latest_transactions(valid_transactions(spark, tables_dir))

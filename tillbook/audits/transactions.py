@@ -1,12 +1,13 @@
-"""Single transactions to check by hand: double charges, odd prices and a repeatable sample."""
+"""Single transactions to check by hand: double charges, odd prices and times, and a sample."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.times import HOUR, MINUTE, event_month
+from tillbook.functions.times import DAY, HOUR, MINUTE, event_month, seconds_since_event
 from tillbook.operators.joins import broadcast_if_small, join_null_safe
 from tillbook.operators.ordered import nearest_rank, order_statistics
 from tillbook.operators.selection import top_per_key
+from tillbook.workspace import checkpoint
 
 # Charges that agree in these fields look like the same purchase.
 PURCHASE = ("customer_id", "product_id", "quantity", "unit_price", "discount_pct")
@@ -21,8 +22,9 @@ def double_charges(sales: DataFrame, within_seconds: int = MINUTE) -> DataFrame:
     charges = sales.where("product_id IS NOT NULL").selectExpr(
         "transaction_id", *PURCHASE, "unix_seconds(event_time) AS second"
     )
+    charges = checkpoint(_repeated_nearby(charges, within_seconds).distinct())
     # A charge can rule out only its own id, so each second's two least ids are all it may need.
-    witnesses = top_per_key(charges.distinct(), [*PURCHASE, "second"], ["transaction_id"], 2, "rank")
+    witnesses = top_per_key(charges, [*PURCHASE, "second"], ["transaction_id"], 2, "rank")
     repeats = broadcast_if_small(_seconds_with_forerunners(witnesses, within_seconds))
     original = F.expr("array_min(filter(forerunners, earlier -> earlier.id != transaction_id))")
     return (
@@ -36,27 +38,44 @@ def double_charges(sales: DataFrame, within_seconds: int = MINUTE) -> DataFrame:
             "original.id AS original_transaction_id",
             "int(second + original.negated_second) AS seconds_apart",
         )
-        .distinct()
     )
 
 
-def _seconds_with_forerunners(witnesses: DataFrame, within_seconds: int) -> DataFrame:
-    """For each second of a purchase, the witnesses of the seconds just before, if there are any.
+def _in_stretches(charges: DataFrame, within_seconds: int) -> DataFrame:
+    """Place charges in a `stretch` of time, which bounds a purchase that is repeated without end.
 
-    A purchase that is repeated without end is split into stretches of time. Witnesses near the end
-    of a stretch are also shown to the next one.
+    A charge near the end of its stretch is also shown to the next one, where it is not `at_home`.
     """
     length = max(HOUR, within_seconds)
-    own_stretch = F.floor(F.col("second") / length)
-    last_stretch = F.floor((F.col("second") + within_seconds) / length)
+    own = F.floor(F.col("second") / length)
+    last = F.floor((F.col("second") + within_seconds) / length)
+    placed = charges.withColumn("stretch", F.explode(F.sequence(own, last)))
+    return placed.withColumn("at_home", F.col("stretch") == own)
+
+
+def _repeated_nearby(charges: DataFrame, within_seconds: int) -> DataFrame:
+    """The charges whose purchase occurs at two different seconds of a stretch.
+
+    They include every suspect and every original, and are usually few. Only digests are shuffled
+    to find them; two that match by chance merely let more charges through.
+    """
+    placed = _in_stretches(charges, within_seconds)
+    placed = placed.withColumn("digest", F.xxhash64(*PURCHASE, "stretch"))
+    spans = placed.groupBy("digest").agg((F.min("second") < F.max("second")).alias("repeated"))
+    repeated = broadcast_if_small(spans.where("repeated").select("digest"))
+    return placed.join(repeated, "digest", "left_semi").select(*charges.columns)
+
+
+def _seconds_with_forerunners(witnesses: DataFrame, within_seconds: int) -> DataFrame:
+    """For each second of a purchase, the witnesses of the seconds just before, if there are any."""
     just_before = (
         Window.partitionBy(*PURCHASE, "stretch").orderBy("second").rangeBetween(-within_seconds, -1)
     )
     witness = F.expr("struct(-second AS negated_second, transaction_id AS id)")
     return (
-        witnesses.withColumn("stretch", F.explode(F.sequence(own_stretch, last_stretch)))
+        _in_stretches(witnesses, within_seconds)
         .withColumn("forerunners", F.collect_list(witness).over(just_before))
-        .where((F.col("stretch") == own_stretch) & F.expr("rank = 1 AND size(forerunners) > 0"))
+        .where("at_home AND rank = 1 AND size(forerunners) > 0")
         .select(*PURCHASE, "second", "forerunners")
     )
 
@@ -79,6 +98,18 @@ def price_outliers(sales: DataFrame, factor: float = 4, min_rows: int = 10) -> D
     )
 
 
+def implausible_times(transactions: DataFrame, max_age_days: int = 365) -> DataFrame:
+    """Sales dated after their own delivery, or more than `max_age_days` before it.
+
+    A till with a wrong clock passes validation, and files its revenue under a date that nobody
+    looks at. Deliveries are stamped on the hour, so an hour's lead is allowed.
+    """
+    delay = seconds_since_event("received_at")
+    problem = F.when(delay < -HOUR, "after_delivery").when(delay > max_age_days * DAY, "too_old")
+    shown = ("transaction_id", "country", "event_time", "received_at", "net_amount")
+    return transactions.select(*shown, problem.alias("problem")).where("problem IS NOT NULL")
+
+
 def draw_sample(population: DataFrame, draw_label: str, per_stratum: int = 25) -> DataFrame:
     """Draw transactions per month and region, with weights that scale back to the population.
 

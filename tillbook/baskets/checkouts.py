@@ -1,4 +1,4 @@
-"""Products that share checkouts. A checkout is what one customer bought in one second."""
+"""What checkouts hold. A checkout is what one customer bought in one second."""
 
 import math
 from fractions import Fraction
@@ -6,80 +6,90 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.money import cents
+from tillbook.functions.times import event_month
+from tillbook.operators.baskets import LIST_LIMIT, Baskets
 from tillbook.operators.graph import connected_components
 from tillbook.operators.itemsets import frequent_itemsets
 from tillbook.operators.joins import with_group_totals
-from tillbook.operators.overlap import overlapping_sets
+from tillbook.operators.pairs import item_pairs
 from tillbook.workspace import checkpoint
 
 MIN_CHECKOUTS = 3
 
 
-def checkout_contents(transactions: DataFrame) -> DataFrame:
-    """The distinct products of each checkout, stored for the several passes that follow.
+def checkout_metrics(sales: DataFrame) -> DataFrame:
+    """The number, mean size and mean value of checkouts per month and region.
 
-    `checkout` is a struct of `customer_id` and `event_time`.
+    A checkout whose lines name different regions counts in each, with that region's lines.
     """
-    lines = transactions.select("customer_id", "event_time", "product_id")
-    lines = checkpoint(lines.where("product_id IS NOT NULL").distinct())
-    return lines.select(F.struct("customer_id", "event_time").alias("checkout"), "product_id")
+    checkouts = sales.groupBy(event_month(), "region", "customer_id", "event_time").agg(
+        F.count("*").alias("lines"), F.sum(cents()).alias("cents")
+    )
+    return checkouts.groupBy("event_month", "region").agg(
+        F.count("*").alias("checkouts"),
+        F.expr("sum(lines) / count(*) AS mean_lines"),
+        F.expr("count_if(lines > 1) / count(*) AS multi_line_share"),
+        F.expr("sum(cents) / 100 AS net_revenue"),
+        F.expr("sum(cents) / 100 / count(*) AS mean_value"),
+    )
+
 
+def gather_checkouts(transactions: DataFrame, list_limit: int = LIST_LIMIT) -> Baskets:
+    """The checkouts as baskets of product ids, each named by its `customer_id` and `event_time`."""
+    lines = transactions.where("product_id IS NOT NULL")
+    contents = lines.selectExpr("struct(customer_id, event_time) AS basket", "product_id AS item")
+    return Baskets(contents, list_limit)
 
-def bought_together(contents: DataFrame, min_checkouts: int = MIN_CHECKOUTS) -> DataFrame:
+
+def bought_together(checkouts: Baskets, min_checkouts: int = MIN_CHECKOUTS) -> DataFrame:
     """Pairs of products that share checkouts, with the `lift` of that over chance."""
-    observed = F.col("together") * float(_count_checkouts(contents))
+    observed = F.col("together") * float(checkouts.count())
     by_chance = F.col("checkouts_a").cast("double") * F.col("checkouts_b")
-    return _pairs(contents, min_checkouts).withColumn("lift", observed / by_chance)
+    return _pairs(checkouts, min_checkouts).withColumn("lift", observed / by_chance)
 
 
 def frequent_sets(
-    contents: DataFrame,
+    checkouts: Baskets,
     min_support: Fraction = Fraction(1, 10_000),
     min_checkouts: int = MIN_CHECKOUTS,
 ) -> DataFrame:
     """All sets of two or more products that enough checkouts contain, whatever their size."""
-    checkouts = _count_checkouts(contents)
-    min_count = max(min_checkouts, math.ceil(min_support * checkouts))
-    return frequent_itemsets(contents.toDF("basket", "item"), min_count).select(
+    count = checkouts.count()
+    min_count = max(min_checkouts, math.ceil(min_support * count))
+    return frequent_itemsets(checkouts, min_count).select(
         F.col("items").alias("products"),
         F.size("items").alias("set_size"),
         F.col("baskets").alias("checkouts"),
-        F.try_divide("baskets", F.lit(checkouts)).alias("support"),
+        F.try_divide("baskets", F.lit(count)).alias("support"),
     )
 
 
 def product_groups(
-    contents: DataFrame, min_percent: int = 2, min_checkouts: int = MIN_CHECKOUTS
+    checkouts: Baskets, min_percent: int = 2, min_checkouts: int = MIN_CHECKOUTS
 ) -> DataFrame:
     """Group the products that can reach each other over links; a group is named by its least id.
 
     Two products are linked if they share `min_percent` of the checkouts that hold either.
     """
     either = F.expr("checkouts_a + checkouts_b - together")
-    strong = _pairs(contents, min_checkouts).where(F.col("together") * 100 >= either * min_percent)
+    strong = _pairs(checkouts, min_checkouts).where(F.col("together") * 100 >= either * min_percent)
     links = checkpoint(strong.selectExpr("product_a AS node_a", "product_b AS node_b"))
     ends = links.select(F.explode(F.array("node_a", "node_b")).alias("node"))
     linked = ends.groupBy("node").count().join(connected_components(links), "node")
-    products = (
-        contents.selectExpr("product_id AS node")
-        .distinct()
-        .join(linked, "node", "left")
-        .selectExpr("node AS product_id", "nvl(component, node) AS group_id", "nvl(count, 0) AS links")
+    nodes = checkouts.item_counts().selectExpr("item AS node")
+    products = nodes.join(linked, "node", "left").selectExpr(
+        "node AS product_id", "nvl(component, node) AS group_id", "nvl(count, 0) AS links"
     )
     sized = with_group_totals(products, ["group_id"], F.count("*").alias("group_size"))
     return sized.select("product_id", "group_id", "group_size", "links")
 
 
-def _pairs(contents: DataFrame, min_checkouts: int) -> DataFrame:
-    pairs = overlapping_sets(contents.toDF("element", "set_id"), lambda size: F.lit(min_checkouts))
-    return pairs.selectExpr(
-        "set_a AS product_a",
-        "set_b AS product_b",
+def _pairs(checkouts: Baskets, min_checkouts: int) -> DataFrame:
+    return item_pairs(checkouts, lambda count: F.lit(min_checkouts)).selectExpr(
+        "item_a AS product_a",
+        "item_b AS product_b",
         "shared AS together",
-        "size_a AS checkouts_a",
-        "size_b AS checkouts_b",
+        "baskets_a AS checkouts_a",
+        "baskets_b AS checkouts_b",
     )
-
-
-def _count_checkouts(contents: DataFrame) -> int:
-    return contents.select("checkout.*").distinct().count()

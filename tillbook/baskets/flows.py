@@ -3,55 +3,60 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.baskets import Baskets
 from tillbook.operators.graph import page_rank
+from tillbook.operators.joins import broadcast_if_small
 from tillbook.operators.ordered import scan_in_order
 from tillbook.workspace import checkpoint
 
-PRODUCTS_PER_LANE = 32
 
-
-def flow_rank(contents: DataFrame) -> DataFrame:
+def flow_rank(checkouts: Baskets) -> DataFrame:
     """Each product's PageRank over the purchase links, and the weight of the links into it."""
-    links = checkpoint(purchase_links(contents))
-    products = checkpoint(contents.select("product_id").distinct())
+    links = checkpoint(purchase_links(checkouts))
+    products = checkpoint(checkouts.item_counts().select("item"))
     scores = page_rank(products, links).toDF("product_id", "score")
     inflows = links.groupBy("target").agg(F.sum("weight")).toDF("product_id", "in_weight")
     ranked = scores.join(inflows, "product_id", "left")
     return ranked.selectExpr("product_id", "nvl(in_weight, 0) AS in_weight", "score")
 
 
-def purchase_links(contents: DataFrame, products_per_lane: int = PRODUCTS_PER_LANE) -> DataFrame:
+def purchase_links(checkouts: Baskets) -> DataFrame:
     """How often (`weight`) a customer's checkout with `source` was followed by one with `target`.
 
-    A checkout meets only its successor, never the rest of the customer's history. A large
-    successor is dealt into lanes, so each join key holds few targets whatever the checkout's size.
+    A checkout meets only its successor, never the rest of the customer's history.
     """
-    checkouts = (
-        contents.select("checkout.*")
-        .groupBy("customer_id", "event_time")
-        .agg(F.ceil(F.count("*") / products_per_lane).alias("lanes"))
-    )
-    steps = scan_in_order(
-        checkouts, ["customer_id"], ["event_time"], followed=["event_time", "lanes"]
-    )
-    lines = contents.select("checkout.*", "product_id").join(
-        checkpoint(steps), ["customer_id", "event_time"]
-    )
-    sources = lines.selectExpr(
-        "customer_id",
-        "next_event_time AS event_time",
-        "explode(sequence(0, next_lanes - 1)) AS lane",
-        "product_id AS source",
-    )
-    targets = lines.selectExpr(
-        "customer_id",
-        "event_time",
-        "pmod(xxhash64(product_id), lanes) AS lane",
-        "product_id AS target",
-    )
+    listed = checkouts.lists.select("basket.*", "items")
+    steps = scan_in_order(listed, ["customer_id"], ["event_time"], followed=["event_time", "items"])
+    steps = steps.where("next_event_time IS NOT NULL")
+    if checkouts.overflow is not None:
+        steps = _fill_in_large_checkouts(checkpoint(steps), checkouts)
     return (
-        sources.join(targets, ["customer_id", "event_time", "lane"])
+        steps.withColumn("source", F.explode("items"))
+        .withColumn("target", F.explode("next_items"))
         .where("source != target")
         .groupBy("source", "target")
         .agg(F.count("*").alias("weight"))
     )
+
+
+def _fill_in_large_checkouts(steps: DataFrame, checkouts: Baskets) -> DataFrame:
+    """Turn each step from or to a large checkout into steps between short lists of its products."""
+    lanes = F.ceil(F.count("*") / checkouts.list_limit).alias("lanes")
+    lane_counts = broadcast_if_small(checkouts.overflow.groupBy("basket").agg(lanes))
+    parts = broadcast_if_small(
+        checkouts.overflow.join(lane_counts, "basket")
+        .selectExpr("basket.*", "item", "pmod(xxhash64(item), lanes) AS lane")
+        .groupBy("customer_id", "event_time", "lane")
+        .agg(F.collect_list("item").alias("part"))
+        .drop("lane")
+    )
+    next_parts = parts.toDF("customer_id", "next_event_time", "next_part")
+    both_listed = F.expr("size(items) > 0 AND size(next_items) > 0")
+    filled_in = (
+        steps.where(~both_listed)
+        .join(parts, ["customer_id", "event_time"], "left")
+        .join(next_parts, ["customer_id", "next_event_time"], "left")
+        .selectExpr("nvl(part, items) AS items", "nvl(next_part, next_items) AS next_items")
+        .repartition(steps.sparkSession.sparkContext.defaultParallelism)
+    )
+    return steps.where(both_listed).select("items", "next_items").unionByName(filled_in)

@@ -3,28 +3,34 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.baskets import checkouts, flows
-from tillbook.sources.tables import valid_transactions
+from tillbook.operators.baskets import Baskets
+from tillbook.sources.tables import finite_sales, valid_transactions
+
+
+def checkout_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many checkouts each region has per month, how full they are and what they are worth."""
+    return checkouts.checkout_metrics(finite_sales(spark, tables_dir))
 
 
 def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of products that share checkouts, and how much more often than by chance."""
-    return checkouts.bought_together(_contents(spark, tables_dir))
+    return checkouts.bought_together(_checkouts(spark, tables_dir))
 
 
 def frequent_product_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sets of products that are often bought in one checkout: candidates for bundles."""
-    return checkouts.frequent_sets(_contents(spark, tables_dir))
+    return checkouts.frequent_sets(_checkouts(spark, tables_dir))
 
 
 def product_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Families of products that are bought together, directly or through other products."""
-    return checkouts.product_groups(_contents(spark, tables_dir))
+    return checkouts.product_groups(_checkouts(spark, tables_dir))
 
 
 def product_flow_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Products scored by how strongly customers' successive purchases lead to them."""
-    return flows.flow_rank(_contents(spark, tables_dir))
+    return flows.flow_rank(_checkouts(spark, tables_dir))
 
 
-def _contents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return checkouts.checkout_contents(valid_transactions(spark, tables_dir))
+def _checkouts(spark: SparkSession, tables_dir: str) -> Baskets:
+    return checkouts.gather_checkouts(valid_transactions(spark, tables_dir))

@@ -2,173 +2,103 @@
 
 import inspect
 import logging
-from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from argparse import ArgumentParser, ArgumentTypeError
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import date
 
 from pyspark.sql import SparkSession
 
+from tillbook import commands
 from tillbook.catalog import named_queries
-from tillbook.corrections.ledger import Ledger
-from tillbook.operators.cleaning import clean_transactions
-from tillbook.plans.backfill import backfill_dates
-from tillbook.plans.daily_summary import run_daily_summary
-from tillbook.plans.incremental import IncrementalSummary
 from tillbook.schema import HEADER
-from tillbook.sources.csv_feed import read_transactions, stream_transactions, write_transactions
-from tillbook.sources.sample import DEFAULT_ROW_COUNT, check_row_count, write_sample
-from tillbook.sources.tables import read_table, valid_transactions
-from tillbook.streaming.summaries import LandingSummary
+from tillbook.sources.sample import DEFAULT_ROW_COUNT, check_row_count
 
 DEFAULT_FEED = "data/transactions"
 DEFAULT_SUMMARY = "data/daily-summary"
 
+# For a session of the command's own: no web page, intermediate results are cleared away once
+# unused, and a join's dominant keys are split even where that costs one more shuffle.
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, in the active Spark session or else in one of its own."""
-    options = build_parser().parse_args(arguments)
+    options = vars(build_parser().parse_args(arguments))
+    run, master = options.pop("run"), options.pop("master", None)
     logging.basicConfig(format="%(message)s")
-    logging.getLogger("tillbook.models").setLevel(logging.INFO)
-    if options.run is None:
+    logging.getLogger("tillbook").setLevel(logging.INFO)
+    if run is None:
         for name, query in named_queries().items():
             print(f"{name}: {inspect.getdoc(query)}")
     elif active := SparkSession.getActiveSession():
-        options.run(active, options)
+        run(active, **options)
     else:
-        with _new_session(options.master) as spark:
-            options.run(spark, options)
+        builder = SparkSession.builder.appName("tillbook").config(map=SESSION_SETTINGS)
+        with (builder.master(master) if master else builder).getOrCreate() as spark:
+            run(spark, **options)
 
 
 def build_parser() -> ArgumentParser:
-    """The commands and their arguments."""
+    """The commands, with arguments that are named after the parameters of their functions."""
     parser = ArgumentParser("tillbook", description=__doc__, epilog=f"CSV header: {HEADER}")
-    commands = parser.add_subparsers(title="commands", required=True)
+    parsers = parser.add_subparsers(title="commands", required=True)
 
-    def command(name: str, run: Callable[[SparkSession, Namespace], None]) -> ArgumentParser:
-        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+    def command(run: Callable[..., None], **paths: str) -> ArgumentParser:
+        added = parsers.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
         added.add_argument("--master", help="cluster address; by default that of spark-submit")
         added.set_defaults(run=run)
+        for name, meaning in paths.items():
+            added.add_argument(name, help=meaning)
         return added
 
-    summarize = command("summarize", _summarize)
-    summarize.add_argument("input", nargs="?", default=DEFAULT_FEED, help="default: %(default)s")
-    summarize.add_argument("output", nargs="?", default=DEFAULT_SUMMARY, help="default: %(default)s")
-
-    generate = command("generate", _generate)
-    generate.add_argument("output", nargs="?", default=DEFAULT_FEED, help="default: %(default)s")
-    generate.add_argument(
-        "rows", nargs="?", type=_row_count, default=DEFAULT_ROW_COUNT, help="default: %(default)s"
-    )
-
-    export = command("export", _export)
-    export.add_argument("input", help="CSV file or folder")
-    export.add_argument("output", help="folder to replace")
-
-    backfill = command("backfill", _backfill)
-    backfill.add_argument("input", help="CSV file or folder with all records of those dates")
-    backfill.add_argument("output", help="published summary")
-    backfill.add_argument("first_date", type=date.fromisoformat)
-    backfill.add_argument("last_date", type=date.fromisoformat)
-
-    refresh = command("refresh", _refresh)
-    refresh.add_argument("input", help="CSV file or folder of one delivery")
-    refresh.add_argument("folder", help="holds the summary and the state behind it")
-    refresh.add_argument("delivery", type=date.fromisoformat, help="date that names the delivery")
+    feed, summary, tables = "CSV file or folder", "published summary", "folder of stored tables"
+    optional = {"nargs": "?", "help": "default: %(default)s"}
+
+    summarize = command(commands.summarize)
+    summarize.add_argument("feed", default=DEFAULT_FEED, **optional)
+    summarize.add_argument("summary", default=DEFAULT_SUMMARY, **optional)
 
-    merge = command("merge", _merge)
-    merge.add_argument("tables", help="folder of stored tables")
-    merge.add_argument("folder", help="holds the ledger")
+    generate = command(commands.generate)
+    generate.add_argument("feed", default=DEFAULT_FEED, **optional)
+    generate.add_argument("rows", type=_row_count, default=DEFAULT_ROW_COUNT, **optional)
 
-    watch = command("watch", _watch)
-    watch.add_argument("input", help="folder in which CSV files land")
-    watch.add_argument("folder", help="holds the summary and the stream's progress")
-    watch.add_argument("--interval", help="such as '1 minute'; without it, catch up and end")
-    watch.add_argument("--files-per-batch", type=int, default=1000)
+    command(commands.export, feed=feed, output="folder to replace")
+    command(commands.reconcile, feed=feed, summary=summary)
+    backfill = command(commands.backfill, feed=feed, summary=summary)
+    report = command(commands.report, summary=summary, output="new folder for the report")
+    for ranged in (backfill, report):
+        ranged.add_argument("first_date", type=date.fromisoformat)
+        ranged.add_argument("last_date", type=date.fromisoformat)
 
-    query = command("query", _query)
+    refresh = command(commands.refresh, feed=feed, folder="holds the summary and its state")
+    refresh.add_argument("delivery", type=date.fromisoformat, help="date that names the delivery")
+    command(commands.quarantine, tables=tables, folder="holds the quarantine")
+    command(commands.merge, tables=tables, folder="holds the ledger")
+
+    resumable = "holds the output and the stream's progress"
+    watch = command(commands.watch, landing="folder in which CSV files land", folder=resumable)
+    stream = command(commands.stream, tables=tables, folder=resumable)
+    stream.add_argument("job", choices=commands.STREAMS)
+    for continuous in (watch, stream):
+        continuous.add_argument("--interval", help="such as '1 minute'; else catch up and end")
+        continuous.add_argument("--files-per-batch", type=int, default=1000)
+
+    query = command(commands.query)
     query.add_argument("name", choices=named_queries(), metavar="name", help="see the list command")
-    query.add_argument("tables", help="folder of stored tables")
+    query.add_argument("tables", help=tables)
     query.add_argument("output", help="new folder for the result")
-    query.add_argument("parameters", nargs="*", metavar="key=value", help="such as cutoff=2024-03-01")
+    query.add_argument("parameters", nargs="*", help="such as cutoff=2024-03-01")
 
-    commands.add_parser("list", help="Describe the named queries.").set_defaults(run=None)
+    parsers.add_parser("list", help="Describe the named queries.").set_defaults(run=None)
     return parser
 
 
-def _summarize(spark: SparkSession, options: Namespace) -> None:
-    """Summarize CSV files per day, replacing the output with date-partitioned Parquet."""
-    counts = run_daily_summary(spark, options.input, options.output)
-    print(f"{counts.records_read} records read from {options.input}")
-    print(f"{counts.valid_records} valid records summarized in {options.output}")
-
-
-def _generate(spark: SparkSession, options: Namespace) -> None:
-    """Replace the output with the deterministic sample feed."""
-    print(f"{write_sample(spark, options.output, options.rows)} records written to {options.output}")
-
-
-def _export(spark: SparkSession, options: Namespace) -> None:
-    """Copy the valid records of CSV files to new CSV files in the same layout."""
-    write_transactions(clean_transactions(read_transactions(spark, options.input)), options.output)
-
-
-def _backfill(spark: SparkSession, options: Namespace) -> None:
-    """Rebuild a range of dates in a published summary."""
-    records = read_transactions(spark, options.input)
-    backfill_dates(records, options.output, options.first_date, options.last_date)
-
-
-def _refresh(spark: SparkSession, options: Namespace) -> None:
-    """Add one delivery to a summary, rewriting only the dates that it touches."""
-    records = read_transactions(spark, options.input)
-    is_new = IncrementalSummary(spark, options.folder).load(records, options.delivery)
-    print(f"delivery {options.delivery} {'loaded' if is_new else 'was loaded before'}")
-
-
-def _merge(spark: SparkSession, options: Namespace) -> None:
-    """Merge corrections into the ledger of current transactions, creating it if need be."""
-    ledger = Ledger(spark, options.folder)
-    ledger.open(valid_transactions(spark, options.tables))
-    ledger.merge(read_table(spark, options.tables, "transaction_corrections"))
-
-
-def _watch(spark: SparkSession, options: Namespace) -> None:
-    """Keep a summary current as CSV files arrive."""
-    records = stream_transactions(spark, options.input, options.files_per_batch)
-    LandingSummary(spark, options.folder, options.interval).start(records).awaitTermination()
-
-
-def _query(spark: SparkSession, options: Namespace) -> None:
-    """Run a named query and write its result as Parquet."""
-    query = named_queries()[options.name]
-    defaults = {
-        name: parameter.default
-        for name, parameter in inspect.signature(query).parameters.items()
-        if parameter.default is not parameter.empty
-    }
-    parameters = {}
-    for key, _, text in (pair.partition("=") for pair in options.parameters):
-        if key not in defaults:
-            raise SystemExit(f"{options.name} has no parameter {key!r}; it has {list(defaults)}")
-        parameters[key] = _parse_like(defaults[key], text)
-    query(spark, options.tables, **parameters).write.parquet(options.output)
-
-
-def _parse_like(default: object, text: str) -> object:
-    if isinstance(default, datetime):
-        moment = datetime.fromisoformat(text)
-        return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
-    return date.fromisoformat(text) if isinstance(default, date) else type(default)(text)
-
-
 def _row_count(text: str) -> int:
     try:
         return check_row_count(int(text))
     except ValueError as error:
         raise ArgumentTypeError(str(error)) from None
-
-
-def _new_session(master: str | None) -> SparkSession:
-    builder = SparkSession.builder.appName("tillbook")
-    builder = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-    return (builder.master(master) if master else builder).getOrCreate()

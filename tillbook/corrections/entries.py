@@ -1,9 +1,9 @@
 """The entries that make up a transaction's life: its delivered record, then its corrections."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.rules import RULES, free_of
+from tillbook.functions.rules import RULES, first_fault
 from tillbook.operators.cleaning import enrich
 from tillbook.operators.selection import greatest_per_key
 from tillbook.schema import CLEAN_COLUMNS, CLEAN_TYPES, FIELDS
@@ -28,7 +28,12 @@ def latest_transactions(transactions: DataFrame) -> DataFrame:
 
 def delivered_entries(transactions: DataFrame) -> DataFrame:
     """Each id's latest record, as an entry that takes effect when it was received."""
-    return latest_transactions(transactions).selectExpr(
+    return record_entries(latest_transactions(transactions))
+
+
+def record_entries(transactions: DataFrame) -> DataFrame:
+    """Every cleaned record as an entry, whether or not a later one has the same id."""
+    return transactions.selectExpr(
         *CLEAN_COLUMNS,
         "CAST(NULL AS bigint) AS correction_id",
         "received_at AS effective_at",
@@ -36,12 +41,19 @@ def delivered_entries(transactions: DataFrame) -> DataFrame:
     )
 
 
+def correction_fault() -> Column:
+    """Why a correction is unusable; null for a valid restatement or a void that names an id."""
+    kind = F.col("change_type")
+    return (
+        F.when(kind == "restate", first_fault([fault for fault in RULES if fault != "malformed"]))
+        .when(kind == "void", F.when(F.col("transaction_id").isNull(), "missing_required"))
+        .otherwise("unknown_type")
+    )
+
+
 def correction_entries(corrections: DataFrame) -> DataFrame:
-    """The usable corrections: voids that name a transaction, and restatements that are valid."""
-    void = F.expr("change_type = 'void' AND transaction_id IS NOT NULL")
-    field_faults = [fault for fault in RULES if fault != "malformed"]
-    restatement = F.expr("change_type = 'restate'") & free_of(*field_faults)
-    return enrich(corrections.where(void | restatement)).selectExpr(
+    """The usable corrections, as entries that take effect when they were made."""
+    return enrich(corrections.where(correction_fault().isNull())).selectExpr(
         *CLEAN_COLUMNS,
         "correction_id",
         "corrected_at AS effective_at",

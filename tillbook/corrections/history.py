@@ -1,18 +1,24 @@
 """What corrections did: to each transaction over time, and to the daily summary."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.corrections.entries import (
     ENTRY_ORDER,
     correction_entries,
+    correction_fault,
     delivered_entries,
     last_corrections,
+    record_entries,
 )
 from tillbook.functions.money import total
-from tillbook.operators.cleaning import with_finite_amounts
+from tillbook.operators.cleaning import enrich, with_finite_amounts
+from tillbook.operators.joins import broadcast_if_small
 from tillbook.operators.ordered import scan_in_order
-from tillbook.schema import SUMMARY_KEYS
+from tillbook.operators.selection import greatest_per_key
+from tillbook.schema import CLEAN_COLUMNS, FIELDS, SUMMARY_KEYS
 from tillbook.workspace import checkpoint
 
 _AUDITED = ("customer_id", "event_date", "country", "status", "quantity", "net_amount")
@@ -51,6 +57,41 @@ def version_history(transactions: DataFrame, corrections: DataFrame) -> DataFram
     )
 
 
+def transactions_as_of(
+    transactions: DataFrame, corrections: DataFrame, moment: datetime
+) -> DataFrame:
+    """The transactions as they stood, given only what was received or corrected before `moment`."""
+    entries = record_entries(transactions).unionByName(correction_entries(corrections))
+    known = entries.where(F.col("effective_at") < moment).select(*FIELDS, *ENTRY_ORDER, "voided")
+    in_force = greatest_per_key(known, ["transaction_id"], ENTRY_ORDER)
+    return enrich(in_force.where("NOT voided")).select(*CLEAN_COLUMNS)
+
+
+def outcomes(transactions: DataFrame, corrections: DataFrame) -> DataFrame:
+    """What became of each distinct correction, since a merge passes over bad ones in silence.
+
+    The `outcome` is the fault of an unusable correction. That of a usable one is "in_force", or
+    names what is in force instead: a "later_correction" or a "later_delivery".
+    """
+    entries = record_entries(transactions).unionByName(correction_entries(corrections))
+    ids = entries.groupBy("transaction_id").agg(
+        F.max_by("correction_id", F.struct(*ENTRY_ORDER)).alias("in_force"),
+        F.count("correction_id").alias("corrections"),
+    )
+    standing = (
+        F.when(F.col("in_force").isNull(), "later_delivery")
+        .when(F.col("in_force") == F.col("correction_id"), "in_force")
+        .otherwise("later_correction")
+    )
+    shown = ("correction_id", "corrected_at", "change_type", "transaction_id")
+    return (
+        corrections.select(*shown, correction_fault().alias("fault"))
+        .distinct()
+        .join(broadcast_if_small(ids.where("corrections > 0")), "transaction_id", "left")
+        .select(*shown, F.coalesce("fault", standing).alias("outcome"))
+    )
+
+
 def summary_changes(transactions: DataFrame, corrections: DataFrame) -> DataFrame:
     """The summary groups whose count, units or net revenue the corrections change."""
     sides = _packed(delivered_entries(transactions), "delivered").join(
@@ -88,7 +129,8 @@ def summary_changes(transactions: DataFrame, corrections: DataFrame) -> DataFram
 
 def _packed(entries: DataFrame, name: str) -> DataFrame:
     """Entries as one struct each, which compare in the order in which they take effect."""
-    entry = F.struct(*ENTRY_ORDER, "voided", *SUMMARY_KEYS, "quantity", "gross_amount", "net_amount")
+    figures = ("quantity", "gross_amount", "net_amount")
+    entry = F.struct(*ENTRY_ORDER, "voided", *SUMMARY_KEYS, *figures)
     return entries.select("transaction_id", entry.alias(name))
 
 

@@ -9,7 +9,6 @@ from tillbook.corrections.entries import (
     delivered_entries,
     last_corrections,
 )
-from tillbook.operators.joins import hint_by_size
 from tillbook.schema import CLEAN_COLUMNS
 from tillbook.sources.keyed_table import KeyedTable
 from tillbook.workspace import checkpoint
@@ -35,23 +34,21 @@ class Ledger:
         version = self._table.version() + 1 if version is None else version
         offers = checkpoint(last_corrections(corrections))
         position = F.struct(*ENTRY_ORDER)
-        offered = hint_by_size(offers.select("transaction_id", position.alias("offered")))
-        outdated = (
-            self._table.read(version - 1)
-            .join(offered, "transaction_id")
-            .where(F.col("offered") <= position)
-            .select("transaction_id")
+        held = self._table.lookup(offers, version - 1)
+        compared = offers.join(
+            held.select("transaction_id", position.alias("held")), "transaction_id", "left"
         )
-        self._table.upsert(offers.join(outdated, "transaction_id", "left_anti"), version)
+        is_later = F.col("held").isNull() | (position > F.col("held"))
+        self._table.upsert(compared.where(is_later), version)
 
     def transactions(self, version: int | None = None) -> DataFrame:
         """The transactions that stand, each with the `correction_id` that gave it its values."""
         standing = self._table.read(version).where("NOT voided")
         return standing.select(*CLEAN_COLUMNS, "correction_id")
 
-    def affected_by(self, version: int) -> DataFrame:
-        """The transactions that a merge changed, both as they stood before it and after it."""
-        changed = self._table.changed_in(version)
-        ids = hint_by_size(changed.select("transaction_id"))
-        before = self.transactions(version - 1).join(ids, "transaction_id", "left_semi")
-        return before.unionByName(changed.where("NOT voided").select(*before.columns))
+    def moves(self, version: int) -> DataFrame:
+        """The transactions that a merge took out, with a `step` of -1, and put in, with +1."""
+        entered = self._table.changed_in(version)
+        displaced = self._table.lookup(entered, version - 1)
+        steps = entered.selectExpr("*", "1 AS step").union(displaced.selectExpr("*", "-1 AS step"))
+        return steps.where("NOT voided").select(*CLEAN_COLUMNS, "step")

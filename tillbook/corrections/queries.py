@@ -1,9 +1,12 @@
 """The correction jobs, run over a folder of stored tables."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.corrections import entries, history
 from tillbook.corrections.ledger import Ledger
+from tillbook.operators.summary import summarize
 from tillbook.sources.tables import read_table, valid_transactions
 from tillbook.workspace import scratch_folder
 
@@ -31,3 +34,18 @@ def summary_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily figures that corrections change, before and after."""
     corrections = read_table(spark, tables_dir, "transaction_corrections")
     return history.summary_changes(valid_transactions(spark, tables_dir), corrections)
+
+
+def summary_as_of(
+    spark: SparkSession, tables_dir: str, moment: datetime = datetime(2024, 4, 1, tzinfo=UTC)
+) -> DataFrame:
+    """The corrected daily summary as it was known at a past moment, to reproduce an old report."""
+    corrections = read_table(spark, tables_dir, "transaction_corrections")
+    transactions = valid_transactions(spark, tables_dir)
+    return summarize(history.transactions_as_of(transactions, corrections, moment))
+
+
+def correction_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each correction is in force and, if not, why: feedback for the back office."""
+    corrections = read_table(spark, tables_dir, "transaction_corrections")
+    return history.outcomes(valid_transactions(spark, tables_dir), corrections)

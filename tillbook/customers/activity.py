@@ -1,4 +1,4 @@
-"""When customers are active: cohorts, rolling counts and sessions.
+"""When customers are active: cohorts, comings and goings, rolling counts and sessions.
 
 Rows are first reduced to one per customer and calendar period. The windows that follow therefore
 hold no more rows than there are periods, however much a single customer buys.
@@ -11,15 +11,13 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import cents
 from tillbook.functions.times import MINUTE, event_month, period_number
+from tillbook.operators.dates import beside_previous_month
 
 
 def cohort_retention(sales: DataFrame) -> DataFrame:
     """For the customers who first bought in each month, how many return later and for how much."""
-    active = sales.groupBy("customer_id", event_month()).agg(F.sum(cents()).alias("cents"))
     cohorts = (
-        active.withColumn(
-            "cohort_month", F.min("event_month").over(Window.partitionBy("customer_id"))
-        )
+        _customer_months(sales)
         .groupBy("cohort_month", "event_month")
         .agg(F.count("*").alias("active_customers"), F.sum("cents").alias("cents"))
     )
@@ -36,6 +34,37 @@ def cohort_retention(sales: DataFrame) -> DataFrame:
     )
 
 
+def revenue_movements(sales: DataFrame) -> DataFrame:
+    """How customers turn the revenue of the month before into that of each month with sales.
+
+    `previous_revenue`, plus what new and returning customers bring and what others spend more,
+    less what some spend less and what lapsed customers had spent, is `net_revenue`.
+    """
+    months = _customer_months(sales).withColumn("is_first", F.expr("event_month = cohort_month"))
+    movements = {
+        "previous_revenue": "nvl(previous_cents, 0)",
+        "new_revenue": "if(is_first, cents, 0)",
+        "returned_revenue": "if(NOT is_first AND previous_cents IS NULL, cents, 0)",
+        "increased_revenue": "greatest(cents - previous_cents, 0)",
+        "decreased_revenue": "greatest(previous_cents - cents, 0)",
+        "lapsed_revenue": "if(cents IS NULL, previous_cents, 0)",
+        "net_revenue": "cents",
+    }
+    return (
+        beside_previous_month(months, ["customer_id"], ["cents", "is_first"])
+        .groupBy("event_month")
+        .agg(*(F.expr(f"sum({movement}) / 100 AS {name}") for name, movement in movements.items()))
+        .where("net_revenue IS NOT NULL")
+    )
+
+
+def _customer_months(sales: DataFrame) -> DataFrame:
+    """The `cents` that each customer spent per month, and `cohort_month`, the first of those."""
+    months = sales.groupBy("customer_id", event_month()).agg(F.sum(cents()).alias("cents"))
+    first_month = F.min("event_month").over(Window.partitionBy("customer_id"))
+    return months.withColumn("cohort_month", first_month)
+
+
 def rolling_customers(transactions: DataFrame, spans: Sequence[int] = (7, 30)) -> DataFrame:
     """Exact distinct customers per region on each day with sales, and in the days up to it.
 

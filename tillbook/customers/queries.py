@@ -30,6 +30,11 @@ def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.cohort_retention(finite_sales(spark, tables_dir))
 
 
+def customer_revenue_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each month's change in revenue, split by customers who came, returned, changed or lapsed."""
+    return activity.revenue_movements(finite_sales(spark, tables_dir))
+
+
 def rolling_unique_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact distinct customers per region over one, seven and thirty days."""
     return activity.rolling_customers(valid_transactions(spark, tables_dir))

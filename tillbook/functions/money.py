@@ -13,8 +13,14 @@ _LARGEST_SPLIT_AMOUNT = 2.0**43
 
 
 def round_to_cents(amount: Column) -> Column:
-    """Round half up on the shortest decimal form of the double, so that 1.005 gives 1.01."""
-    return F.round(amount, 2)
+    """Round half up on the shortest decimal form of the double, so that 1.005 gives 1.01.
+
+    Spark's `round` does that by way of text. Plain arithmetic is several times faster, and gives
+    the same for every amount that is neither enormous nor close to a half cent.
+    """
+    nearest = F.rint(amount * 100)
+    is_clear = (F.abs(amount * 100 - nearest) < 0.499) & nearest.between(1, 1e11)
+    return F.when(is_clear, nearest / 100).otherwise(F.round(amount, 2))
 
 
 def cents(column: str = "net_amount") -> Column:

@@ -1,5 +1,7 @@
 """The six rules that a feed record must pass to be counted."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -40,6 +42,6 @@ def has_fault(fault: str) -> Column:
     return F.expr(f"({RULES[fault]}) IS NOT TRUE")
 
 
-def first_fault() -> Column:
-    """The name of the first rule that a record breaks, or null if it is valid."""
-    return F.coalesce(*(F.when(has_fault(fault), fault) for fault in RULES))
+def first_fault(faults: Iterable[str] = tuple(RULES)) -> Column:
+    """The first of the faults that a record has, or null if it has none of them."""
+    return F.coalesce(*(F.when(has_fault(fault), fault) for fault in faults))

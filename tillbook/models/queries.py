@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.corrections.entries import latest_transactions
+from tillbook.models.arrivals import estimate_open_days
 from tillbook.models.discounts import discount_slopes
 from tillbook.models.forecast import forecast_revenue
 from tillbook.models.recommendations import recommend_products
@@ -35,6 +36,11 @@ def revenue_forecast(spark: SparkSession, tables_dir: str, cutoff: date = CUTOFF
     return forecast_revenue(finite_sales(spark, tables_dir), markets, cutoff)
 
 
+def open_day_estimates(spark: SparkSession, tables_dir: str, as_of: date = CUTOFF) -> DataFrame:
+    """What each of the last six weeks' days should come to once its late records have arrived."""
+    return estimate_open_days(finite_sales(spark, tables_dir), as_of)
+
+
 def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five customer segments by frequency, spending per transaction and discount taken."""
     return segment_customers(finite_sales(spark, tables_dir))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import is_finite, round_to_cents
 from tillbook.functions.rules import is_valid
+from tillbook.functions.times import read_as_utc
 from tillbook.schema import CLEAN_COLUMNS, CORRUPT_RECORD
 
 
@@ -22,7 +23,7 @@ def clean_transactions(records: DataFrame) -> DataFrame:
 def enrich(records: DataFrame) -> DataFrame:
     """Add `event_time` (read as UTC), `event_date` and both amounts. Safe on invalid records."""
     times = {
-        "event_time": F.expr("try_cast(concat(event_ts, 'Z') AS timestamp_ltz)"),
+        "event_time": read_as_utc("event_ts"),
         "event_date": F.expr("try_cast(event_ts AS date)"),
     }
     return records.withColumns(times | amounts())

@@ -5,35 +5,30 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.baskets import Baskets
 from tillbook.operators.joins import broadcast_if_small
-from tillbook.operators.overlap import overlapping_sets
+from tillbook.operators.pairs import item_pairs
 from tillbook.workspace import checkpoint
 
 
-def frequent_itemsets(contents: DataFrame, min_count: int) -> DataFrame:
+def frequent_itemsets(baskets: Baskets, min_count: int) -> DataFrame:
     """Every set of two or more items that at least `min_count` baskets contain.
 
-    `contents` holds distinct (`basket`, `item`) rows without nulls, and should be checkpointed.
     The result has `items`, in ascending order, and `baskets`.
-
-    A basket is only ever listed with its frequent items. There can be no more of those than the
-    rows of `contents` divided by `min_count`, however large a basket is.
     """
-    members = contents.selectExpr("item AS set_id", "basket AS element")
-    pairs = overlapping_sets(members, lambda size: F.lit(min_count))
+    pairs = item_pairs(baskets, lambda count: F.lit(min_count))
     level = checkpoint(
-        pairs.selectExpr("array(set_a) AS prefix", "set_b AS item", "shared AS baskets")
+        pairs.selectExpr("array(item_a) AS prefix", "item_b AS item", "shared AS baskets")
     )
 
-    paired_items = level.select(F.explode(F.array_append("prefix", F.col("item"))).alias("item"))
-    projections = (
-        contents.join(broadcast_if_small(paired_items.distinct()), "item", "left_semi")
-        .groupBy("basket")
-        .agg(F.sort_array(F.collect_list("item")).alias("tail"))
-        .selectExpr("slice(tail, 1, 0) AS prefix", "tail", "1L AS baskets")
-        .where("size(tail) > 2")
+    bundles = baskets.bundles
+    if baskets.overflow is not None:
+        bundles = bundles.unionByName(_list_paired_items(baskets.overflow, level))
+    projections = _lengthen_prefixes(
+        bundles.where("size(items) > 2").selectExpr(
+            "slice(items, 1, 0) AS prefix", "items AS tail", "baskets"
+        )
     )
-    projections = _lengthen_prefixes(projections)
 
     levels = [level]
     while not level.isEmpty():
@@ -46,6 +41,21 @@ def frequent_itemsets(contents: DataFrame, min_count: int) -> DataFrame:
     return found.select(F.array_append("prefix", F.col("item")).alias("items"), "baskets")
 
 
+def _list_paired_items(contents: DataFrame, pairs: DataFrame) -> DataFrame:
+    """List large baskets with only those of their items that occur in a frequent pair.
+
+    However large a basket is, there are no more such items than all baskets' contents divided by
+    the minimum count.
+    """
+    paired = pairs.select(F.explode(F.array_append("prefix", F.col("item"))).alias("item"))
+    return (
+        contents.join(broadcast_if_small(paired.distinct()), "item", "left_semi")
+        .groupBy("basket")
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+        .selectExpr("items", "1L AS baskets")
+    )
+
+
 def _lengthen_prefixes(projections: DataFrame) -> DataFrame:
     """Move each item of a tail but the last into the prefix, keeping the items after it."""
     candidates = F.expr("slice(tail, 1, size(tail) - 1)")
@@ -66,7 +76,7 @@ def _keep_frequent_extensions(projections: DataFrame, level: DataFrame) -> DataF
     return (
         projections.where("size(tail) > 1")
         .join(broadcast_if_small(extensions), "prefix")
-        .select("prefix", F.sort_array(F.array_intersect("frequent", "tail")).alias("tail"), "baskets")
+        .selectExpr("prefix", "sort_array(array_intersect(frequent, tail)) AS tail", "baskets")
     )
 
 

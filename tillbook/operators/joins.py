@@ -23,10 +23,14 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 def hint_by_size(stored: DataFrame) -> DataFrame:
     """`broadcast_if_small` for rows that are stored already, and so are cheap to read twice."""
-    row_bytes = F.octet_length(F.to_json(F.struct("*")))
-    count, size = stored.agg(F.count("*"), F.sum(row_bytes)).first()
-    small = count <= BROADCAST_ROWS and (size or 0) <= BROADCAST_BYTES
-    return F.broadcast(stored) if small else stored.hint("merge")
+    return stored.hint(join_strategy(stored))
+
+
+def join_strategy(stored: DataFrame) -> str:
+    """The join hint that the measured size of stored rows allows: "broadcast" or "merge"."""
+    row_bytes = " + ".join(_value_bytes(name, kind) for name, kind in stored.dtypes)
+    count, size = stored.selectExpr("count(*)", f"nvl(sum({row_bytes}), 0)").first()
+    return "broadcast" if count <= BROADCAST_ROWS and size <= BROADCAST_BYTES else "merge"
 
 
 def join_null_safe(
@@ -42,3 +46,9 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) ->
     """Add aggregates over each row's group, without gathering the group in one task."""
     stored = checkpoint(rows)
     return join_null_safe(stored, broadcast_if_small(stored.groupBy(*keys).agg(*totals)), keys)
+
+
+def _value_bytes(column: str, kind: str) -> str:
+    if kind.startswith(("array", "map", "struct")):
+        return f"8 + nvl(octet_length(to_json(`{column}`)), 0)"
+    return f"8 + nvl(octet_length(`{column}`), 0)" if kind in ("string", "binary") else "8"

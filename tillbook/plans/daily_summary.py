@@ -12,7 +12,7 @@ from tillbook.operators.summary import summarize
 from tillbook.schema import FIELDS
 from tillbook.sources.csv_feed import read_transactions
 from tillbook.sources.published import publish_summary
-from tillbook.workspace import checkpoint
+from tillbook.workspace import check_apart, checkpoint
 
 logger = logging.getLogger(__name__)
 
@@ -26,6 +26,7 @@ class RecordCounts(NamedTuple):
 
 def run_daily_summary(spark: SparkSession, input_path: str, output_path: str) -> RecordCounts:
     """Summarize the CSV files at `input_path` and replace everything at `output_path`."""
+    check_apart(spark, input_path, output_path)
     summary, counts = summarize_and_count(read_transactions(spark, input_path))
     publish_summary(summary, output_path)
     return counts

@@ -4,75 +4,82 @@ Distinct customers can't be added up, so each delivery leaves per-customer talli
 dates that a delivery touches are recomputed from those; earlier transactions are not read again.
 """
 
-from datetime import UTC, date, datetime, time, timedelta
+from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.times import utc_date
-from tillbook.operators.dates import on_dates_of
 from tillbook.operators.cleaning import clean_transactions
+from tillbook.operators.dates import on_dates_of
 from tillbook.operators.summary import TALLY_TYPES, summarize_tallies, tally
-from tillbook.schema import SUMMARY_TYPES
+from tillbook.schema import SUMMARY_KEYS, SUMMARY_TYPES, ddl
 from tillbook.sources.batches import BatchFolder, empty_frame
 from tillbook.sources.published import read_summary, replace_dates
 
-
-class TallyStore:
-    """The per-customer tallies of every batch of records received so far."""
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._batches = BatchFolder(spark, path, TALLY_TYPES)
-
-    def add(self, records: DataFrame, number: int) -> DataFrame:
-        """Validate and tally batch `number`, unless that is done already; return its tallies."""
-        # Sorted by date, the files can be skipped page by page when few dates are wanted.
-        tallies = tally(clean_transactions(records)).sortWithinPartitions("event_date")
-        self._batches.append(tallies, number)
-        return self._batches.read([number])
-
-    def sharing_dates_with(self, tallies: DataFrame) -> DataFrame:
-        """The tallies of all batches on the dates that occur in `tallies`."""
-        return self._batches.read().where(on_dates_of(tallies))
+_DELIVERY_TYPE = {"delivery": "date"}
 
 
 class IncrementalSummary:
-    """A summary published at `<folder>/summary`, with the state that maintains it beside it."""
+    """A summary published at `<folder>/summary`, with the state that maintains it beside it.
+
+    A delivery is named by a date. It is recorded as loaded last of all and every earlier step can
+    be repeated, so after a stop it is enough to load it again.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._summary_path = f"{folder}/summary"
-        self._tallies = TallyStore(spark, f"{folder}/tallies")
-        self._loaded = BatchFolder(spark, f"{folder}/loaded", {"delivery": "date"})
+        self._tallies_path = f"{folder}/tallies"
+        self._receipts = BatchFolder(spark, f"{folder}/loaded", _DELIVERY_TYPE)
 
     def load(self, records: DataFrame, delivery: date) -> bool:
-        """Load the delivery named by a date, and return False if it was loaded before.
-
-        A delivery is recorded as loaded last of all and every earlier step can be repeated, so
-        after a stop it is enough to load it again.
-        """
-        number = int(f"{delivery:%Y%m%d}")
-        if number in self._loaded.completed():
-            return False
-        touched = self._tallies.sharing_dates_with(self._tallies.add(records, number))
-        summary = summarize_tallies(touched).withColumn("last_delivery", F.lit(delivery))
-        replace_dates(summary, self._summary_path)
-        receipt = self._spark.range(1, numPartitions=1).select(F.lit(delivery).alias("delivery"))
-        self._loaded.append(receipt, number)
-        return True
-
-    def load_by_month(self, records: DataFrame) -> None:
-        """Load each calendar month of `received_at` as one whole delivery, oldest first."""
-        months = records.select(F.trunc(utc_date("received_at"), "month")).distinct().collect()
-        for (month,) in sorted(months):
-            start = datetime.combine(month, time(), UTC)
-            end = (start + timedelta(days=31)).replace(day=1)
-            received = F.col("received_at")
-            self.load(records.where((received >= start) & (received < end)), month)
+        """Load one delivery, and return False if it was loaded before."""
+        return bool(self._load(records.withColumn("delivery", F.lit(delivery)), [delivery]))
+
+    def load_by_month(self, records: DataFrame) -> list[date]:
+        """Load each calendar month of `received_at` as one whole delivery; return the new ones."""
+        named = records.withColumn("delivery", F.trunc(utc_date("received_at"), "month"))
+        months = named.select("delivery").distinct().collect()
+        return self._load(named, [month for (month,) in months])
+
+    def loaded(self) -> list[date]:
+        """The deliveries that the summary covers, oldest first."""
+        return [date.fromisoformat(f"{number:08d}") for number in self._receipts.completed()]
 
     def read(self) -> DataFrame:
         """The summary, with `last_delivery`: the delivery that last rewrote each row's date."""
         types = SUMMARY_TYPES | {"last_delivery": "date"}
-        if not self._loaded.completed():
+        if not self.loaded():
             return empty_frame(self._spark, types)
         return read_summary(self._spark, self._summary_path, types)
+
+    def _load(self, records: DataFrame, deliveries: Collection[date]) -> list[date]:
+        pending = sorted(set(deliveries) - set(self.loaded()))
+        if pending:
+            tallies = self._store_tallies(records.where(F.col("delivery").isin(pending)))
+            for delivery in pending:
+                self._publish(tallies, delivery)
+        return pending
+
+    def _store_tallies(self, records: DataFrame) -> DataFrame:
+        """Validate and tally deliveries in one pass over their records; return all tallies."""
+        # Sorted by date, the files can be skipped page by page when few dates are wanted.
+        (
+            tally(clean_transactions(records), ("delivery", *SUMMARY_KEYS))
+            .sortWithinPartitions("delivery", "event_date")
+            .write.option("partitionOverwriteMode", "dynamic")
+            .parquet(self._tallies_path, mode="overwrite", partitionBy="delivery")
+        )
+        reader = self._spark.read.schema(ddl(TALLY_TYPES | _DELIVERY_TYPE))
+        return reader.parquet(self._tallies_path)
+
+    def _publish(self, tallies: DataFrame, delivery: date) -> None:
+        """Rewrite the dates that a delivery touches, and record it as loaded."""
+        touched = on_dates_of(tallies.where(F.col("delivery") == delivery))
+        so_far = F.col("delivery").isin([*self.loaded(), delivery])
+        summary = summarize_tallies(tallies.where(so_far & touched))
+        replace_dates(summary.withColumn("last_delivery", F.lit(delivery)), self._summary_path)
+        receipt = self._spark.range(1, numPartitions=1).select(F.lit(delivery).alias("delivery"))
+        self._receipts.append(receipt, int(f"{delivery:%Y%m%d}"))

@@ -9,6 +9,7 @@ from tillbook.operators import summary
 from tillbook.plans.backfill import backfill_dates
 from tillbook.plans.daily_summary import count_records, run_daily_summary, summarize_and_count
 from tillbook.plans.incremental import IncrementalSummary
+from tillbook.plans.reconcile import stale_dates
 from tillbook.schema import CLEAN_COLUMNS, FIELDS, SUMMARY_KEYS, ddl
 from tillbook.sources import sample
 from tillbook.sources.csv_feed import read_transactions, write_transactions
@@ -17,6 +18,8 @@ from tillbook.sources.published import publish_summary, read_summary
 from tillbook.sources.tables import raw_transactions, read_table, valid_transactions
 from tillbook.workspace import scratch_folder
 
+PUBLISHED_AT = datetime(2024, 4, 1, tzinfo=UTC)
+
 
 def read_transactions_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every record of the landed files as the CSV reader sees it, malformed ones included."""
@@ -92,18 +95,31 @@ def incremental_summary_refresh(spark: SparkSession, tables_dir: str) -> DataFra
 def backfill_summary_dates(
     spark: SparkSession,
     tables_dir: str,
-    published_at: datetime = datetime(2024, 4, 1, tzinfo=UTC),
+    published_at: datetime = PUBLISHED_AT,
     first_date: date = date(2024, 3, 25),
     last_date: date = date(2024, 4, 30),
 ) -> DataFrame:
     """The summary as once published, with a range of dates rebuilt from all that came since."""
-    output = scratch_folder(spark, "summary")
-    known = valid_transactions(spark, tables_dir).where(F.col("received_at") < published_at)
-    publish_summary(summary.summarize(known), output)
+    output = _published_at(spark, tables_dir, published_at)
     backfill_dates(raw_transactions(spark, tables_dir), output, first_date, last_date)
     return read_summary(spark, output)
 
 
+def stale_summary_dates(
+    spark: SparkSession, tables_dir: str, published_at: datetime = PUBLISHED_AT
+) -> DataFrame:
+    """The dates of the summary as once published that no longer agree with the feed."""
+    published = read_summary(spark, _published_at(spark, tables_dir, published_at))
+    return stale_dates(published, valid_transactions(spark, tables_dir))
+
+
+def _published_at(spark: SparkSession, tables_dir: str, moment: datetime) -> str:
+    folder = scratch_folder(spark, "summary")
+    known = valid_transactions(spark, tables_dir).where(F.col("received_at") < moment)
+    publish_summary(summary.summarize(known), folder)
+    return folder
+
+
 def _restored(lines: DataFrame) -> str:
     folder = scratch_folder(lines.sparkSession, "landing") + "/files"
     restore_files(lines, folder)

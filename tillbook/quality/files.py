@@ -4,24 +4,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.rules import first_fault, has_fault, is_valid
-from tillbook.operators.cleaning import enrich
-from tillbook.operators.overlap import overlapping_sets
-from tillbook.schema import HEADER
+from tillbook.operators.baskets import Baskets
+from tillbook.operators.cleaning import clean_transactions, enrich
+from tillbook.operators.joins import hint_by_size
+from tillbook.operators.pairs import item_pairs
+from tillbook.schema import CLEAN_COLUMNS, HEADER
+from tillbook.sources.batches import BATCH, BatchFolder
+from tillbook.sources.csv_feed import parse_lines
 from tillbook.sources.landing import file_headers, landed_records
 from tillbook.workspace import checkpoint
 
+QUARANTINE_TYPES = {
+    "file_name": "string",
+    "line_no": "bigint",
+    "line_text": "string",
+    "reason": "string",
+}
+
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Each record that validation drops: its file, line number, text and first fault."""
     judged = landed_records(lines).withColumn("reason", first_fault())
-    return judged.where("reason IS NOT NULL").select("file_name", "line_no", "line_text", "reason")
+    return judged.where("reason IS NOT NULL").select(*QUARANTINE_TYPES)
 
 
 def quarantine(lines: DataFrame, path: str) -> DataFrame:
-    """Replace the quarantine at `path` with the rejected lines, and return what it now holds."""
-    rejected = rejected_lines(lines)
-    rejected.write.parquet(path, mode="overwrite")
-    return lines.sparkSession.read.schema(rejected.schema).parquet(path)
+    """Add the rejected lines that the quarantine at `path` lacks, and return all that it holds."""
+    store = BatchFolder(lines.sparkSession, path, QUARANTINE_TYPES)
+    runs = store.completed()
+    new = rejected_lines(lines).join(store.read(runs), ["file_name", "line_no"], "left_anti")
+    store.append(new, max(runs, default=0) + 1)
+    return store.read().drop(BATCH)
 
 
 def audit_files(lines: DataFrame, min_valid_percent: int = 90) -> DataFrame:
@@ -49,14 +62,32 @@ def audit_files(lines: DataFrame, min_valid_percent: int = 90) -> DataFrame:
     )
 
 
+def recover_records(lines: DataFrame) -> DataFrame:
+    """Clean the sound records that the job loses to a `fault` in the layout of their file.
+
+    A file without a header loses its first record unnoticed. One whose first line is separated by
+    semicolons instead of commas loses them all.
+    """
+    openings = checkpoint(file_headers(lines).where("line_no IS NOT NULL"))
+    has_semicolons = F.expr("contains(line_text, ';') AND NOT contains(line_text, ',')")
+    their_names = hint_by_size(openings.where(has_semicolons).select("file_name"))
+    their_lines = lines.join(their_names, "file_name", "left_semi").select(*openings.columns)
+
+    skipped = parse_lines(openings).withColumn("fault", F.lit("missing_header"))
+    misread = parse_lines(their_lines, ";").withColumn("fault", F.lit("semicolons"))
+    recovered = clean_transactions(skipped.unionByName(misread))
+    return recovered.select("file_name", "line_no", "fault", *CLEAN_COLUMNS)
+
+
 def resent_files(lines: DataFrame) -> DataFrame:
     """Pairs of files that share at least half of the distinct valid lines of the smaller one."""
-    digest = F.unhex(F.sha2("line_text", 256))
-    contents = landed_records(lines).where(is_valid()).select("file_name", digest).distinct()
-    pairs = overlapping_sets(checkpoint(contents.toDF("set_id", "element")), lambda size: size / 2)
+    # Each distinct line, known by its digest, is a basket of the files that hold it.
+    valid = landed_records(lines).where(is_valid())
+    holders = valid.selectExpr("unhex(sha2(line_text, 256)) AS basket", "file_name AS item")
+    pairs = item_pairs(Baskets(holders), lambda line_count: line_count / 2)
     relation = (
-        F.when(F.expr("shared = greatest(size_a, size_b)"), "identical")
-        .when(F.expr("shared = least(size_a, size_b)"), "contained")
+        F.when(F.expr("shared = greatest(baskets_a, baskets_b)"), "identical")
+        .when(F.expr("shared = least(baskets_a, baskets_b)"), "contained")
         .otherwise("overlapping")
     )
     return pairs.withColumn("relation", relation).toDF(

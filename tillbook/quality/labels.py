@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.times import event_month
 from tillbook.operators.dates import beside_previous_month
-from tillbook.operators.joins import hint_by_size, with_group_totals
+from tillbook.operators.joins import broadcast_if_small, hint_by_size, with_group_totals
+from tillbook.workspace import checkpoint
 
 LABELS = ("region", "country", "product_id", "product_category", "payment_method", "status")
 
@@ -45,6 +46,26 @@ def conform_labels(transactions: DataFrame, markets: DataFrame, catalog: DataFra
     )
 
 
+def id_variants(transactions: DataFrame) -> DataFrame:
+    """Customer ids that differ from a more usual one only in ASCII case or outer spaces.
+
+    The summary counts each spelling as a customer of its own. The usual spelling is the one with
+    the most rows, and of those the least.
+    """
+    tidy_id = _tidy("customer_id", ascii_lowercase, ascii_uppercase).alias("tidy_id")
+    spellings = checkpoint(transactions.groupBy("customer_id").count().select("*", tidy_id))
+    customers = spellings.groupBy("tidy_id").agg(
+        F.expr("min_by(customer_id, struct(-count, customer_id)) AS usual_id"),
+        F.max("count").alias("usual_count"),
+        F.count("*").alias("spellings"),
+    )
+    return (
+        spellings.join(broadcast_if_small(customers.where("spellings > 1")), "tidy_id")
+        .where("customer_id != usual_id")
+        .selectExpr("customer_id", "count AS transaction_count", "usual_id", "usual_count")
+    )
+
+
 def label_drift(transactions: DataFrame, labels: Sequence[str] = LABELS) -> DataFrame:
     """How far each label's mix moves from one month to the next, as total variation distance."""
     counts = (

@@ -19,6 +19,11 @@ def landing_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return files.audit_files(read_table(spark, tables_dir, "landing_lines"))
 
 
+def recover_misformatted_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sound records that were lost because their file has no header or uses semicolons."""
+    return files.recover_records(read_table(spark, tables_dir, "landing_lines"))
+
+
 def resent_file_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files that were sent again under another name, whole or in part, and would count twice."""
     return files.resent_files(read_table(spark, tables_dir, "landing_lines"))
@@ -59,6 +64,11 @@ def conformed_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summarize(labels.conform_labels(*_with_master_lists(spark, tables_dir)))
 
 
+def customer_id_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer ids that are another spelling of a known one, and so inflate customer counts."""
+    return labels.id_variants(valid_transactions(spark, tables_dir))
+
+
 def monthly_label_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much the mix of each label changes from month to month."""
     return labels.label_drift(valid_transactions(spark, tables_dir))

@@ -53,3 +53,4 @@ SUMMARY_TYPES = SUMMARY_KEY_TYPES | {
     "net_revenue": "double",
 }
 SUMMARY_KEYS = tuple(SUMMARY_KEY_TYPES)
+SUMMARY_METRICS = tuple(name for name in SUMMARY_TYPES if name not in SUMMARY_KEYS)

@@ -1,6 +1,6 @@
 """The CSV form of the feed: UTF-8, a header line, then twelve fields bound by position."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.schema import CORRUPT_RECORD, FIELDS, RECORD_TYPES, ddl
@@ -37,9 +37,11 @@ def stream_transactions(spark: SparkSession, path: str, files_per_batch: int) ->
     return _always_parse_numbers(reader.option("maxFilesPerTrigger", files_per_batch).csv(path))
 
 
-def parse_line(line: Column | str) -> Column:
-    """One line of text as a record struct, by the same rules as `read_transactions`."""
-    return F.from_csv(line, _RECORD_SCHEMA, _LINE_OPTIONS)
+def parse_lines(lines: DataFrame, separator: str = ",") -> DataFrame:
+    """Add the record that each `line_text` holds, by the same rules as `read_transactions`."""
+    record = F.from_csv("line_text", _RECORD_SCHEMA, _LINE_OPTIONS | {"sep": separator})
+    # Filters can't move below a generator, so each line is parsed once, not once per condition.
+    return lines.select("*", F.inline(F.array(record)))
 
 
 def write_transactions(transactions: DataFrame, path: str) -> None:

@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import join_null_safe
-from tillbook.operators.selection import greatest_per_key
+from tillbook.operators.joins import hint_by_size, join_null_safe
 from tillbook.sources.batches import BATCH, BatchFolder
 
 DELETED = "deleted"
@@ -67,9 +66,30 @@ class KeyedTable:
         if not pending:
             return rows
         changes = self._changes.read(pending)
-        untouched = join_null_safe(rows, changes.select(*self._keys), self._keys, "left_anti")
-        newest = greatest_per_key(changes, self._keys, [BATCH]) if len(pending) > 1 else changes
-        return untouched.unionByName(newest.where(~F.col(DELETED)).select(*self._columns))
+        if not snapshot:
+            return self._newest(changes)
+        changed_keys = hint_by_size(changes.select(*self._keys))
+        untouched = join_null_safe(rows, changed_keys, self._keys, "left_anti")
+        return untouched.unionByName(self._newest(changes))
+
+    def lookup(self, wanted: DataFrame, version: int) -> DataFrame:
+        """The rows at `version` for the keys of the stored rows `wanted`.
+
+        All other rows are dropped as they are scanned, before any versions are compared.
+        """
+        snapshot, pending = self._batches_of(version)
+        rows = self._snapshots.read(snapshot).withColumn(DELETED, F.lit(False))
+        history = rows.unionByName(self._changes.read(pending))
+        keys = hint_by_size(wanted.select(*self._keys))
+        return self._newest(join_null_safe(history, keys, self._keys, "left_semi"))
+
+    def _newest(self, history: DataFrame) -> DataFrame:
+        """The newest row of each key, unless that row deletes it."""
+        values = [name for name in (*self._columns, DELETED) if name not in self._keys]
+        newest = history.groupBy(*self._keys).agg(
+            *(F.max_by(name, BATCH).alias(name) for name in values)
+        )
+        return newest.where(~F.col(DELETED)).select(*self._columns)
 
     def _batches_of(self, version: int) -> tuple[list[int], list[int]]:
         """The snapshot, if any, and the later changes that make up a version."""

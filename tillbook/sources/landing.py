@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.joins import broadcast_if_small
 from tillbook.schema import HEADER
-from tillbook.sources.csv_feed import parse_line
+from tillbook.sources.csv_feed import parse_lines
 
-LINES_PER_PIECE = 1_000_000
+MIN_LINES_PER_PIECE = 50_000
+MAX_LINES_PER_TASK = 10_000_000
+PIECES_PER_TASK = 4
 
 
 def has_text() -> Column:
@@ -26,8 +28,7 @@ def landed_records(lines: DataFrame) -> DataFrame:
     filled = lines.where(has_text()).select("file_name", "line_no", "line_text")
     headers = filled.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
     body = filled.join(broadcast_if_small(headers), ["file_name", "line_no"], "left_anti")
-    # Filters can't move below a generator, so each line is parsed once, not once per condition.
-    return body.select("*", F.inline(F.array(parse_line("line_text"))))
+    return parse_lines(body)
 
 
 def with_landing_time(lines: DataFrame) -> DataFrame:
@@ -36,35 +37,43 @@ def with_landing_time(lines: DataFrame) -> DataFrame:
     return lines.join(broadcast_if_small(times), "file_name")
 
 
-def restore_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
+def restore_files(lines: DataFrame, folder: str, lines_per_piece: int | None = None) -> None:
     """Write archived lines back out as CSV files, each in a subfolder of its own.
 
-    A file longer than `lines_per_piece` is written by several tasks, as several files. Each
+    A file that would hold up the job is written by several tasks, as several files. Each
     continuation opens with a header, so that together they yield exactly the original's records.
     """
-    pieces = lines.select(
-        "file_name",
-        F.floor((F.col("line_no") - 1) / lines_per_piece).alias("piece"),
-        "line_no",
-        "line_text",
-    )
-    continuation_headers = (
-        pieces.where(has_text())
-        .select("file_name", "piece")
-        .distinct()
-        .withColumn("opening", F.min("piece").over(Window.partitionBy("file_name")))
-        .where("piece > opening")
-        .select("file_name", "piece", F.lit(HEADER).alias("line_text"))
-    )
+    count, lowest, highest = lines.selectExpr(
+        "count(*)", "nvl(min(line_no), 0)", "nvl(max(line_no), 0)"
+    ).first()
+    tasks = max(lines.sparkSession.sparkContext.defaultParallelism, count // MAX_LINES_PER_TASK)
+    if lines_per_piece is None:
+        lines_per_piece = max(count // (tasks * PIECES_PER_TASK), MIN_LINES_PER_PIECE)
+
+    piece = f"(line_no - {lowest}) div {lines_per_piece} AS piece"
+    pieces = lines.selectExpr("file_name", piece, "line_no", "line_text")
+    if highest - lowest >= lines_per_piece:
+        pieces = pieces.unionByName(_continuation_headers(pieces), allowMissingColumns=True)
     # Senders choose the file names, so a digest stands in for them in paths.
     subfolder = F.concat_ws("-", F.md5("file_name"), "piece").alias("file")
     (
-        pieces.unionByName(continuation_headers, allowMissingColumns=True)
-        .select(subfolder, "line_no", "line_text")
-        .repartition(lines.sparkSession.sparkContext.defaultParallelism, "file")
+        pieces.select(subfolder, "line_no", "line_text")
+        .repartition(tasks, "file")
         .sortWithinPartitions("file", F.asc_nulls_first("line_no"))
         .drop("line_no")
         .write.partitionBy("file")
         .option("maxRecordsPerFile", 0)
         .text(folder)
     )
+
+
+def _continuation_headers(pieces: DataFrame) -> DataFrame:
+    """A header line for each piece with text that follows the piece with its file's own header."""
+    return (
+        pieces.where(has_text())
+        .select("file_name", "piece")
+        .distinct()
+        .withColumn("opening", F.min("piece").over(Window.partitionBy("file_name")))
+        .where("piece > opening")
+        .select("file_name", "piece", F.lit(HEADER).alias("line_text"))
+    )

@@ -4,10 +4,13 @@ Schemas are fixed, so no file is opened to plan a query. Stored times carry no z
 declaring them as `timestamp` reads them as that instant in any session.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators.cleaning import clean_transactions, with_finite_amounts
 from tillbook.schema import FIELD_TYPES, RECORD_TYPES, ddl
+from tillbook.workspace import scratch_folder
 
 SCHEMAS = {
     "raw_transactions": f"{ddl(RECORD_TYPES)}, received_at timestamp",
@@ -30,6 +33,28 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
+def stream_table(
+    spark: SparkSession, tables_dir: str, name: str, files_per_batch: int
+) -> DataFrame:
+    """A table that is stored as a folder, as a stream of the files that it has and gains."""
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(table_path(tables_dir, name))
+
+
+def replay_table(spark: SparkSession, tables_dir: str, name: str, batches: int) -> DataFrame:
+    """A whole table as a stream of about `batches` batches.
+
+    A table of many files is streamed where it lies. One of few files is first split into more.
+    """
+    table = read_table(spark, tables_dir, name)
+    files = len(table.inputFiles())
+    if files < batches:
+        tables_dir = scratch_folder(spark, "replay")
+        files = batches * spark.sparkContext.defaultParallelism
+        table.repartition(files).write.parquet(table_path(tables_dir, name))
+    return stream_table(spark, tables_dir, name, math.ceil(files / batches))
+
+
 def raw_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every delivered record, before validation."""
     return read_table(spark, tables_dir, "raw_transactions")

@@ -1,6 +1,5 @@
-"""Starting streams, and feeding them from stored tables."""
+"""What all streams share: how they start, where they keep their progress and how they resume."""
 
-import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -8,8 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillbook.sources.keyed_table import KeyedTable
-from tillbook.sources.tables import SCHEMAS, read_table, table_path
-from tillbook.workspace import scratch_folder
 
 
 class StreamJob:
@@ -52,26 +49,12 @@ class StreamJob:
         return self._launch_batches(aggregates, upsert)
 
 
-def replay_table(spark: SparkSession, tables_dir: str, name: str, batches: int) -> DataFrame:
-    """A stored table as a stream of about `batches` batches.
-
-    A table of many files is streamed where it lies. One of few files is first split into more.
-    """
-    table, path = read_table(spark, tables_dir, name), table_path(tables_dir, name)
-    files = len(table.inputFiles())
-    if files < batches:
-        path = f"{scratch_folder(spark, 'replay')}/{name}"
-        files = batches * spark.sparkContext.defaultParallelism
-        table.repartition(files).write.parquet(path)
-    reader = spark.readStream.schema(SCHEMAS[name])
-    return reader.option("maxFilesPerTrigger", math.ceil(files / batches)).parquet(path)
-
-
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """While a stream starts and copies the session's settings, fill in those left unset.
 
-    State that never expires must live on disk, and only its changes should be uploaded.
+    State that never expires must live on disk, and only its changes should be uploaded. Counting
+    its rows would cost one more lookup for each that is written.
     """
     defaults = {
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
@@ -79,6 +62,7 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     }
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:

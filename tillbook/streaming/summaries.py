@@ -5,16 +5,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.corrections.ledger import Ledger
+from tillbook.operators.cleaning import clean_transactions
 from tillbook.operators.dates import on_dates_of
-from tillbook.operators.joins import hint_by_size, join_null_safe
-from tillbook.operators.summary import metrics, summarize
-from tillbook.plans.incremental import TallyStore
+from tillbook.operators.joins import hint_by_size
+from tillbook.operators.summary import MEASURE_TYPES, measures, metrics, summarize
 from tillbook.schema import SUMMARY_KEYS, SUMMARY_TYPES
-from tillbook.sources.batches import BATCH
 from tillbook.sources.keyed_table import DELETED, KeyedTable
+from tillbook.streaming.intake import drop_copies
 from tillbook.streaming.runner import StreamJob
 from tillbook.workspace import checkpoint
 
+# A customer within a summary group: what `unique_customers` counts.
+_VISIT = (*SUMMARY_KEYS, "customer_id")
+
 
 class _SummaryJob(StreamJob):
     def read(self) -> DataFrame:
@@ -28,27 +31,25 @@ class _SummaryJob(StreamJob):
 class LandingSummary(_SummaryJob):
     """The exact daily summary of all records that have arrived, however late.
 
-    A group's customers are kept as stored tallies, not as one value in Spark's state, so a group
-    can grow to any size.
+    Spark's state holds the totals of each group and one small entry per customer in a group. So a
+    batch costs what its own records cost, and a group can grow to any size.
     """
 
     def start(self, records: DataFrame) -> StreamingQuery:
         """Keep the summary current from a stream of parsed records."""
-        return self._launch_batches(records, self._add)
-
-    def _add(self, records: DataFrame, number: int) -> None:
-        store = TallyStore(self.spark, f"{self.folder}/tallies")
-        tallies = store.sharing_dates_with(store.add(records, number))
-        changed = F.bool_or(F.col(BATCH) == number).alias("changed")
-        groups = tallies.groupBy(*SUMMARY_KEYS).agg(*metrics(), changed)
-        self._summary().upsert(groups.where("changed"), number)
+        sales = measures(clean_transactions(records))
+        first_visits = drop_copies(sales.select(*_VISIT), _VISIT)
+        both = sales.drop("customer_id").unionByName(first_visits, allowMissingColumns=True)
+        groups = both.groupBy(*SUMMARY_KEYS).agg(*metrics(customers=F.count("customer_id")))
+        return self._launch_upserts(groups, self._summary())
 
 
 class CorrectedSummary(_SummaryJob):
     """The daily summary of the transactions that stand after all corrections so far.
 
-    A group that a correction leaves or enters is counted anew from the ledger. Subtracting the old
-    version would not do: neither a distinct count nor a NaN can be taken back.
+    The amounts of a group that a correction leaves or enters are added up anew from the ledger,
+    because a NaN can't be taken back by subtraction. Its customers are not counted anew: only
+    those whom the batch moves are looked at, so the others never need to be shuffled.
     """
 
     def start(self, transactions: DataFrame, corrections: DataFrame) -> StreamingQuery:
@@ -60,12 +61,46 @@ class CorrectedSummary(_SummaryJob):
     def _apply(self, corrections: DataFrame, version: int) -> None:
         ledger = self._ledger()
         ledger.merge(corrections, version)
-        groups = checkpoint(ledger.affected_by(version).select(*SUMMARY_KEYS).distinct())
-        on_those_dates = ledger.transactions(version).where(on_dates_of(groups))
-        members = join_null_safe(on_those_dates, hint_by_size(groups), SUMMARY_KEYS, "left_semi")
-        recounted = join_null_safe(groups, summarize(members), SUMMARY_KEYS, "left")
+        moves = checkpoint(ledger.moves(version).groupBy(*_VISIT).agg(F.sum("step").alias("step")))
+        touched = on_dates_of(moves)
+        groups = _revised_groups(
+            self._summary().read(version - 1).where(touched),
+            ledger.transactions(version).where(touched),
+            moves,
+        )
         emptied = F.col("transaction_count").isNull()
-        self._summary().upsert(recounted.withColumn(DELETED, emptied), version)
+        self._summary().upsert(groups.withColumn(DELETED, emptied), version)
 
     def _ledger(self) -> Ledger:
         return Ledger(self.spark, f"{self.folder}/ledger")
+
+
+def _revised_groups(previous: DataFrame, transactions: DataFrame, moves: DataFrame) -> DataFrame:
+    """The new metrics of the groups that `moves` touch; null counts for a group left empty.
+
+    `previous` is the summary before the moves, and `transactions` are those that stand after them.
+    Each of the `moves` says by what `step` a customer's transactions in a group have changed.
+    """
+    # Customers who have not moved are pooled. A digest that matches by chance only unpools one.
+    digest = F.xxhash64(*_VISIT).alias("digest")
+    moved = hint_by_size(moves.select(digest, F.lit(True).alias("moved")).distinct())
+    tallies = (
+        measures(transactions)
+        .select("*", digest)
+        .join(moved, "digest", "left")
+        .withColumn("customer_id", F.when(F.col("moved"), F.col("customer_id")))
+    )
+    visits = (
+        tallies.unionByName(moves, allowMissingColumns=True)
+        .groupBy(*_VISIT)
+        .agg(*(F.sum(name).alias(name) for name in (*MEASURE_TYPES, "step")))
+    )
+    gained = F.expr("int(nvl(transactions, 0) > 0) - int(nvl(transactions, 0) - step > 0)")
+    counted_before = previous.select(*SUMMARY_KEYS, "unique_customers")
+    return (
+        visits.withColumn("unique_customers", gained)
+        .unionByName(counted_before, allowMissingColumns=True)
+        .groupBy(*SUMMARY_KEYS)
+        .agg(*metrics(customers=F.sum("unique_customers")), F.count("step").alias("moves"))
+        .where("moves > 0")
+    )

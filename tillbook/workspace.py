@@ -47,6 +47,17 @@ def list_matches(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
 
+def check_apart(spark: SparkSession, input_path: str, output_path: str) -> None:
+    """Refuse an output that would replace the input, or be read as input by the next run."""
+    folders = []
+    for location in (input_path, output_path):
+        file_system, path = _resolve(spark, location)
+        folders.append(file_system.makeQualified(path).toString().rstrip("/") + "/")
+    outer, inner = sorted(folders, key=len)
+    if inner.startswith(outer):
+        raise ValueError(f"the output {output_path} overlaps the input {input_path}")
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

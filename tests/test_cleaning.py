@@ -105,7 +105,11 @@ def test_non_finite_amounts_and_large_quantities_carry_into_their_group(spark):
     summary = summarize_transactions(cleaned(spark, rows))
     assert_same_rows(
         summary.select("status", "units_sold", "gross_revenue", "net_revenue"),
-        [("a", 2, math.nan, math.nan), ("b", 2, math.inf, math.inf), ("c", 2**31, math.inf, math.nan)],
+        [
+            ("a", 2, math.nan, math.nan),
+            ("b", 2, math.inf, math.inf),
+            ("c", 2**31, math.inf, math.nan),
+        ],
     )
 
 

@@ -57,8 +57,8 @@ def test_fields_are_taken_as_written(spark, tmp_path):
 
 
 def test_every_value_survives_writing_and_reading(spark, tmp_path):
-    texts = [" a ", " ", "a,b", '"', '""', 'a"b', '"a",', "\\", '\\"', "#a", "NA", "null", "\t", None]
-    texts += ["é😀", "x" * 20_000]
+    texts = [" a ", " ", "a,b", '"', '""', 'a"b', '"a",', "\\", '\\"', "#a", "NA", "null"]
+    texts += ["\t", None, "é😀", "x" * 20_000]
     prices = [0.1 + 0.2, 1e-7, 1e21, 5e-324, math.nan, math.inf, -math.inf, None]
     rows = [record(transaction_id=text, country=text, status=text) for text in texts]
     records = frame(spark, rows + [record(unit_price=price) for price in prices])

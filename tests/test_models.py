@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from datetime import date, timedelta
+from datetime import timedelta
 
 import numpy as np
 import pytest
@@ -41,7 +41,8 @@ def test_refund_risk_beats_the_constant_without_seeing_scored_statuses(transacti
 
     flipped = F.when((F.col("event_date") >= CUTOFF) & (F.col("status") == "completed"), "refunded")
     altered = refund_risk(sales.withColumn("status", flipped.otherwise(F.col("status"))), CUTOFF)
-    assert_same_rows(altered.predictions.drop("refunded"), result.predictions.drop("refunded"), 1e-6)
+    chances = [backtest.predictions.drop("refunded") for backtest in (altered, result)]
+    assert_same_rows(*chances, tolerance=1e-6)
 
 
 @pytest.mark.parametrize("statuses", [[], ["refunded"], ["refunded", "completed"]])
@@ -58,7 +59,8 @@ def test_repeat_purchases_beat_the_constant_without_seeing_the_future(transactio
     result = repeat_purchases(transactions, CUTOFF)
     scored = result.predictions.toPandas()
     assert result.model == pytest.approx(log_loss(scored.bought_again, scored.repeat_probability))
-    assert result.baseline == pytest.approx(log_loss(scored.bought_again, scored.bought_again.mean()))
+    true_share = scored.bought_again.mean()
+    assert result.baseline == pytest.approx(log_loss(scored.bought_again, true_share))
     assert result.model <= 0.9 * result.baseline
 
     blind = repeat_purchases(transactions.where(F.col("event_date") < CUTOFF), CUTOFF).predictions

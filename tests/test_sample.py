@@ -6,7 +6,7 @@ from tests.support import assert_same_table
 from tillbook import clean_transactions, generate_transactions, read_transactions, write_sample
 from tillbook.plans.daily_summary import summarize_and_count
 from tillbook.schema import FIELDS, HEADER
-from tillbook.sources.sample import MAX_ROW_COUNT, sample_records
+from tillbook.sources.sample import RECORDS_PER_CALENDAR, sample_records
 
 
 def test_the_default_sample_has_its_known_lines_and_totals(spark, tmp_path):
@@ -44,13 +44,15 @@ def test_typed_records_equal_those_read_from_replaced_files(spark, tmp_path):
     assert_same_table(generate_transactions(spark, 500), from_files)
 
 
-def test_the_largest_sample_still_ends_in_a_valid_record(spark):
-    last = sample_records(spark.range(MAX_ROW_COUNT, MAX_ROW_COUNT + 1))
-    row = clean_transactions(last).select("transaction_id", "event_ts").first()
-    assert row == ("tx-381249557", "9999-12-31T23:56:00")
+def test_records_stay_valid_when_the_calendar_runs_out(spark):
+    records = sample_records(spark.range(RECORDS_PER_CALENDAR, RECORDS_PER_CALENDAR + 2))
+    assert clean_transactions(records).select("transaction_id", "event_ts").collect() == [
+        ("tx-381249557", "9999-12-31T23:56:00"),
+        ("tx-381249558", "2026-05-01T00:00:00"),
+    ]
 
 
-@pytest.mark.parametrize("row_count", [0, -1, 2.5, "7", True, MAX_ROW_COUNT + 1])
+@pytest.mark.parametrize("row_count", [0, -1, 2.5, "7", True])
 def test_impossible_row_counts_are_refused_before_anything_is_written(spark, tmp_path, row_count):
     with pytest.raises(ValueError, match="whole number"):
         write_sample(spark, str(tmp_path / "feed"), row_count)

@@ -9,10 +9,12 @@ from tillbook.corrections.entries import (
     delivered_entries,
     last_corrections,
 )
-from tillbook.schema import CLEAN_COLUMNS
+from tillbook.schema import CLEAN_COLUMNS, SUMMARY_KEYS
 from tillbook.sources.keyed_table import KeyedTable
 from tillbook.workspace import checkpoint
 
+_PLACE = (*SUMMARY_KEYS, "customer_id", "voided")
+
 
 class Ledger:
     """Holds the entry in force for each transaction id.
@@ -29,26 +31,27 @@ class Ledger:
         """Start from the latest valid record of each id, unless the ledger already exists."""
         self._table.create(delivered_entries(transactions).sortWithinPartitions("event_date"))
 
-    def merge(self, corrections: DataFrame, version: int | None = None) -> None:
-        """Validate corrections and apply them as `version`, by default the next one."""
+    def merge(self, corrections: DataFrame, version: int | None = None) -> DataFrame:
+        """Validate corrections and apply them as `version`, by default the next one.
+
+        Returns the summary keys and customer of each transaction that was taken out, with a `step`
+        of -1, or put in, with +1. Repeating a version changes nothing and returns the same.
+        """
         version = self._table.version() + 1 if version is None else version
         offers = checkpoint(last_corrections(corrections))
         position = F.struct(*ENTRY_ORDER)
-        held = self._table.lookup(offers, version - 1)
-        compared = offers.join(
-            held.select("transaction_id", position.alias("held")), "transaction_id", "left"
+        held = self._table.lookup(offers, version - 1).select(
+            "transaction_id", position.alias("held_position"), F.struct(*_PLACE).alias("held")
         )
-        is_later = F.col("held").isNull() | (position > F.col("held"))
-        self._table.upsert(compared.where(is_later), version)
+        is_later = F.col("held").isNull() | (position > F.col("held_position"))
+        accepted = checkpoint(offers.join(held, "transaction_id", "left").where(is_later))
+        self._table.upsert(accepted, version)
+
+        put_in = accepted.selectExpr(*_PLACE, "1 AS step")
+        taken_out = accepted.selectExpr("held.*", "-1 AS step")
+        return put_in.unionByName(taken_out).where("NOT voided").drop("voided")
 
     def transactions(self, version: int | None = None) -> DataFrame:
         """The transactions that stand, each with the `correction_id` that gave it its values."""
         standing = self._table.read(version).where("NOT voided")
         return standing.select(*CLEAN_COLUMNS, "correction_id")
-
-    def moves(self, version: int) -> DataFrame:
-        """The transactions that a merge took out, with a `step` of -1, and put in, with +1."""
-        entered = self._table.changed_in(version)
-        displaced = self._table.lookup(entered, version - 1)
-        steps = entered.selectExpr("*", "1 AS step").union(displaced.selectExpr("*", "-1 AS step"))
-        return steps.where("NOT voided").select(*CLEAN_COLUMNS, "step")

@@ -13,7 +13,7 @@ from tillbook.functions.money import cents, total
 from tillbook.operators.ordered import nearest_rank, order_statistics, scan_in_order
 from tillbook.workspace import checkpoint
 
-# A customer is in the first tier whose share of revenue, in per cent, those before have not used up.
+# A customer is in the first tier whose percentage of revenue those before have not used up.
 TIER_LIMITS = {"A": 80, "B": 95}
 LAST_TIER = "C"
 

@@ -27,8 +27,8 @@ def approximate_summary(transactions: DataFrame) -> DataFrame:
 
 def write_digests(transactions: DataFrame, path: str) -> None:
     """Replace `path` with one mergeable digest of the customers of each day and region."""
-    digests = transactions.groupBy("event_date", "region").agg(_customer_sketch().alias("customers"))
-    digests.write.parquet(path, mode="overwrite")
+    digest = _customer_sketch().alias("customers")
+    transactions.groupBy("event_date", "region").agg(digest).write.parquet(path, mode="overwrite")
 
 
 def read_digests(spark: SparkSession, path: str) -> DataFrame:
@@ -70,7 +70,8 @@ def category_overlap(transactions: DataFrame, catalog: DataFrame) -> DataFrame:
         .where("number_b > 1")
         .withColumn("number_a", F.expr("explode(sequence(1, number_b - 1))"))
     )
-    pairs = with_predecessors.join(numbered.toDF("category_a", "customers_a", "number_a"), "number_a")
+    predecessors = numbered.toDF("category_a", "customers_a", "number_a")
+    pairs = with_predecessors.join(predecessors, "number_a")
     either = F.hll_sketch_estimate(F.hll_union("customers_a", "customers_b"))
     both = F.hll_sketch_estimate("customers_a") + F.hll_sketch_estimate("customers_b") - either
     return pairs.select(

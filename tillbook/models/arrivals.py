@@ -16,8 +16,9 @@ def estimate_open_days(
     """Scale up the sales of each of the `open_days` before `as_of` by how complete they should be.
 
     Only records delivered before `as_of` are used. The `learning_days` before the open ones count
-    as closed, and show what share of a day's records has usually arrived by each age. Without
-    closed days nothing is expected.
+    as closed, and show what share of a day's records has arrived by each age. Their median share
+    is taken, so that a past outage doesn't pass for the rule. Without closed days the estimates
+    are null.
     """
     span = open_days + learning_days
     day, delivered = F.col("event_date"), utc_date("received_at")
@@ -32,8 +33,10 @@ def estimate_open_days(
     curve = (
         arrivals.where(~is_open)
         .withColumn("age", F.explode(F.sequence(F.lit(1), F.lit(open_days))))
+        .groupBy("age", "event_date")
+        .agg(F.expr("sum(if(delay < age, count, 0)) / sum(count) AS share"))
         .groupBy("age")
-        .agg(F.expr("sum(if(delay < age, count, 0)) / sum(count) AS completeness"))
+        .agg(F.median("share").alias("completeness"))
     )
     known = arrivals.where(is_open).groupBy("event_date", "age")
     known = known.agg(F.sum("count").alias("count"), F.expr("sum(cents) / 100 AS revenue"))

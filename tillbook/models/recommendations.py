@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.models.logistic import Backtest
-from tillbook.operators.joins import broadcast_if_small, hint_by_size
+from tillbook.operators.joins import broadcast_if_small, join_strategy
 from tillbook.operators.ordered import number_in_order
 from tillbook.operators.selection import top_per_key
 from tillbook.workspace import checkpoint
@@ -34,20 +34,15 @@ def recommend_products(
     everyone the products with the most buyers.
     """
     past = F.col("event_date") < cutoff
+    # In ranges, a customer's rows are summed where they lie, yet a large customer is still split.
     purchases = checkpoint(
         transactions.where("product_id IS NOT NULL")
         .groupBy("customer_id", "product_id")
         .agg(F.count_if(past).alias("times"), F.bool_or(~past).alias("bought_later"))
+        .repartitionByRange("customer_id", "product_id")
     )
     history = purchases.where("times > 0").drop("bought_later")
-
-    customers = history.groupBy("customer_id").agg(F.count("*").alias("owned"))
-    customers = checkpoint(customers.selectExpr("*", f"pmod(hash(customer_id), {tastes}) AS taste"))
-    for _ in range(passes):
-        mixes = _product_mixes(history, customers, tastes, weight="times")
-        customers = checkpoint(_likeliest_tastes(history, mixes, tastes))
-
-    mixes = _product_mixes(history, customers, tastes, weight="1")
+    customers, mixes = _learn_tastes(history, tastes, passes)
     appeal = mixes.select("product_id", F.posexplode("log_shares").alias("taste", "appeal"))
     offers = checkpoint(_best_new_products(history, customers, appeal, count))
 
@@ -64,37 +59,47 @@ def recommend_products(
     return Backtest(offers, hits, popular_hits)
 
 
+def _learn_tastes(history: DataFrame, tastes: int, passes: int) -> tuple[DataFrame, DataFrame]:
+    """Each customer's taste, and each taste's mix of products by their number of buyers."""
+    customers = history.groupBy("customer_id").agg(F.count("*").alias("owned"))
+    customers = checkpoint(customers.selectExpr("*", f"pmod(hash(customer_id), {tastes}) AS taste"))
+    # Passes change the values in these tables but not their size, so each is measured only once.
+    by_customer, by_product = join_strategy(customers), None
+    for _ in range(passes):
+        mixes = checkpoint(_product_mixes(history, customers.hint(by_customer), tastes, "times"))
+        by_product = by_product or join_strategy(mixes)
+        customers = checkpoint(_likeliest_tastes(history, mixes.hint(by_product), tastes))
+    return customers, _product_mixes(history, customers.hint(by_customer), tastes, weight="1")
+
+
 def _product_mixes(history: DataFrame, customers: DataFrame, tastes: int, weight: str) -> DataFrame:
     """Per product, `log_shares`: the logarithm of its share of each taste group's purchases."""
     counts = checkpoint(
-        history.join(hint_by_size(customers.select("customer_id", "taste")), "customer_id")
+        history.join(customers, "customer_id")
         .groupBy("product_id", "taste")
         .agg(F.expr(f"sum({weight}) AS bought"))
     )
     totals = dict(counts.groupBy("taste").sum("bought").collect())
-    prior = f"everywhere * {PRIOR_PURCHASES}D / {max(sum(totals.values()), 1)}"
-    shares = (
-        f"ln((nvl(by_taste[{taste}], 0) + {prior}) / {totals.get(taste, 0) + PRIOR_PURCHASES})"
-        for taste in range(tastes)
-    )
+    prior = F.sum("bought") * (PRIOR_PURCHASES / max(sum(totals.values()), 1))
+    by_taste = F.map_from_entries(F.collect_list(F.struct("taste", "bought")))
+    sizes = ", ".join(f"{totals.get(taste, 0) + PRIOR_PURCHASES}D" for taste in range(tastes))
+    log_share = "(size, taste) -> ln((nvl(by_taste[taste], 0) + prior) / size)"
     return (
         counts.groupBy("product_id")
-        .agg(
-            F.expr("map_from_entries(collect_list(struct(taste, bought))) AS by_taste"),
-            F.sum("bought").alias("everywhere"),
-        )
-        .selectExpr("product_id", f"array({', '.join(shares)}) AS log_shares")
+        .agg(by_taste.alias("by_taste"), prior.alias("prior"))
+        .selectExpr("product_id", f"transform(array({sizes}), {log_share}) AS log_shares")
     )
 
 
 def _likeliest_tastes(history: DataFrame, mixes: DataFrame, tastes: int) -> DataFrame:
     """Per customer, the number of products `owned` and the `taste` that explains them best."""
     fits = ", ".join(f"sum(times * log_shares[{taste}])" for taste in range(tastes))
+    best_fit = "int(array_position(fits, array_max(fits)) - 1)"
     return (
-        history.join(broadcast_if_small(mixes), "product_id")
+        history.join(mixes, "product_id")
         .groupBy("customer_id")
         .agg(F.count("*").alias("owned"), F.expr(f"array({fits}) AS fits"))
-        .selectExpr("customer_id", "owned", "int(array_position(fits, array_max(fits)) - 1) AS taste")
+        .selectExpr("customer_id", "owned", f"{best_fit} AS taste")
     )
 
 

@@ -9,7 +9,12 @@ WITH known AS (
     GROUP BY ALL
 ), judged AS (
     SELECT * EXCLUDE (age), (
-        SELECT avg((delay < open_days.age)::INTEGER) FROM known WHERE known.age BETWEEN 43 AND 98
+        SELECT median(share) FROM (
+            SELECT avg((delay < open_days.age)::INTEGER) AS share
+            FROM known
+            WHERE known.age BETWEEN 43 AND 98
+            GROUP BY known.event_date
+        )
     ) AS completeness
     FROM open_days
 )

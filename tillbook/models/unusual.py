@@ -35,7 +35,7 @@ SCORE = (
 
 
 def score_transactions(transactions: DataFrame) -> DataFrame:
-    """Give each transaction a `score`, the value of every signal and the strongest as `main_reason`.
+    """Give each transaction a `score`, every signal's value and the strongest as `main_reason`.
 
     A histogram of each trait is learned per context. A signal is the logarithm of how much more
     common the context's usual trait is than the transaction's, so a typical transaction scores 0.

@@ -14,7 +14,7 @@ def statements() -> dict[str, str]:
     templates = {file.stem: Template(file.read_text(encoding="utf-8")) for file in files}
 
     def filled(name: str) -> str:
-        template = templates[name]
-        return template.substitute({part: f"\n{filled(part)}" for part in template.get_identifiers()})
+        parts = templates[name].get_identifiers()
+        return templates[name].substitute({part: f"\n{filled(part)}" for part in parts})
 
     return {name: filled(name) for name in sorted(templates)}

@@ -10,8 +10,9 @@ from tillbook.plans.backfill import backfill_dates
 from tillbook.plans.daily_summary import count_records, run_daily_summary, summarize_and_count
 from tillbook.plans.incremental import IncrementalSummary
 from tillbook.plans.reconcile import stale_dates
-from tillbook.schema import CLEAN_COLUMNS, FIELDS, SUMMARY_KEYS, ddl
+from tillbook.schema import CLEAN_COLUMNS, FIELD_TYPES, FIELDS, SUMMARY_KEYS, ddl
 from tillbook.sources import sample
+from tillbook.sources.batches import empty_frame
 from tillbook.sources.csv_feed import read_transactions, write_transactions
 from tillbook.sources.landing import restore_files, with_landing_time
 from tillbook.sources.published import publish_summary, read_summary
@@ -69,7 +70,8 @@ def export_clean_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def generate_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed sample records, as many as the real feed has, for load tests that need no files."""
-    return sample.generate_transactions(spark, raw_transactions(spark, tables_dir).count())
+    count = raw_transactions(spark, tables_dir).count()
+    return sample.generate_transactions(spark, count) if count else empty_frame(spark, FIELD_TYPES)
 
 
 def generate_sample_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,5 +130,6 @@ def _restored(lines: DataFrame) -> str:
 
 def _sample_like_feed(spark: SparkSession, tables_dir: str) -> str:
     folder = scratch_folder(spark, "sample")
-    sample.write_sample(spark, folder, raw_transactions(spark, tables_dir).count())
+    if count := raw_transactions(spark, tables_dir).count():
+        sample.write_sample(spark, folder, count)
     return folder

@@ -69,7 +69,7 @@ def daily_trend(sales: DataFrame) -> DataFrame:
         (F.col("cents") / 100).alias("net_revenue"),
         (revenue.over(by_day.rangeBetween(-6, 0)) / 100 / 7).alias("average_7d"),
         (revenue.over(in_month) / 100).alias("month_to_date"),
-        (F.coalesce(revenue.over(by_day.rangeBetween(-7, -7)), F.lit(0)) / 100).alias("week_before"),
+        (F.zeroifnull(revenue.over(by_day.rangeBetween(-7, -7))) / 100).alias("week_before"),
     ).withColumn("week_ratio", F.try_divide("net_revenue", "week_before"))
 
 

@@ -43,7 +43,8 @@ def top_products(sales: DataFrame, count: int = 10) -> DataFrame:
             F.count_distinct("customer_id").alias("unique_customers"),
         )
     )
-    best = top_per_key(products, market, [F.desc("net_revenue"), "product_id"], count, "revenue_rank")
+    best_first = [F.desc("net_revenue"), "product_id"]
+    best = top_per_key(products, market, best_first, count, "revenue_rank")
     return best.select(*market, "revenue_rank", *products.columns[len(market) :])
 
 

@@ -66,11 +66,9 @@ class KeyedTable:
         if not pending:
             return rows
         changes = self._changes.read(pending)
-        if not snapshot:
-            return self._newest(changes)
-        changed_keys = hint_by_size(changes.select(*self._keys))
-        untouched = join_null_safe(rows, changed_keys, self._keys, "left_anti")
-        return untouched.unionByName(self._newest(changes))
+        changed = self._standing(self._newest(changes) if len(pending) > 1 else changes)
+        untouched = join_null_safe(rows, changes.select(*self._keys), self._keys, "left_anti")
+        return untouched.unionByName(changed)
 
     def lookup(self, wanted: DataFrame, version: int) -> DataFrame:
         """The rows at `version` for the keys of the stored rows `wanted`.
@@ -81,18 +79,20 @@ class KeyedTable:
         rows = self._snapshots.read(snapshot).withColumn(DELETED, F.lit(False))
         history = rows.unionByName(self._changes.read(pending))
         keys = hint_by_size(wanted.select(*self._keys))
-        return self._newest(join_null_safe(history, keys, self._keys, "left_semi"))
+        return self._standing(self._newest(join_null_safe(history, keys, self._keys, "left_semi")))
 
     def _newest(self, history: DataFrame) -> DataFrame:
-        """The newest row of each key, unless that row deletes it."""
+        """Each key's newest row, picked column by column so that unused ones are never read."""
         values = [name for name in (*self._columns, DELETED) if name not in self._keys]
-        newest = history.groupBy(*self._keys).agg(
-            *(F.max_by(name, BATCH).alias(name) for name in values)
-        )
+        newest = (F.max_by(name, BATCH).alias(name) for name in values)
+        return history.groupBy(*self._keys).agg(*newest)
+
+    def _standing(self, newest: DataFrame) -> DataFrame:
         return newest.where(~F.col(DELETED)).select(*self._columns)
 
     def _batches_of(self, version: int) -> tuple[list[int], list[int]]:
         """The snapshot, if any, and the later changes that make up a version."""
         snapshot = [number for number in self._snapshots.completed() if number <= version][-1:]
         base = max(snapshot, default=-1)
-        return snapshot, [number for number in self._changes.completed() if base < number <= version]
+        pending = [number for number in self._changes.completed() if base < number <= version]
+        return snapshot, pending

@@ -1,5 +1,6 @@
 """A deterministic sample feed for proving a cluster: each record follows from its number alone."""
 
+import logging
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
@@ -9,7 +10,10 @@ from pyspark.sql import functions as F
 from tillbook.schema import FIELD_TYPES
 from tillbook.sources.csv_feed import write_transactions
 
+logger = logging.getLogger(__name__)
+
 DEFAULT_ROW_COUNT = 100_000
+MAX_ROWS_PER_TASK = 5_000_000
 
 # The values that sample records cycle through.
 MARKETS = (
@@ -36,8 +40,8 @@ CUSTOMER_COUNT = 5000
 FIRST_SALE = datetime(2026, 5, 1)
 MINUTES_APART = 11
 
-# Later records would be dated after the year 9999, which the feed's timestamps can't express.
-MAX_ROW_COUNT = (datetime.max - FIRST_SALE) // timedelta(minutes=MINUTES_APART) + 1
+# The feed's timestamps end with the year 9999. After this many records the clock starts over.
+RECORDS_PER_CALENDAR = (datetime.max - FIRST_SALE) // timedelta(minutes=MINUTES_APART) + 1
 
 
 def generate_transactions(spark: SparkSession, row_count: int = DEFAULT_ROW_COUNT) -> DataFrame:
@@ -49,6 +53,7 @@ def generate_transactions(spark: SparkSession, row_count: int = DEFAULT_ROW_COUN
 def write_sample(spark: SparkSession, path: str, row_count: int = DEFAULT_ROW_COUNT) -> int:
     """Replace `path` with the sample as headed CSV files, and return the number of records."""
     write_transactions(sample_records(_record_numbers(spark, row_count)), path)
+    logger.info("%d sample records written", row_count)
     return row_count
 
 
@@ -60,7 +65,7 @@ def sample_records(numbers: DataFrame) -> DataFrame:
     return numbers.select(
         _padded("tx-", n, 6).alias("transaction_id"),
         _padded("cust-", n % CUSTOMER_COUNT + 1, 5).alias("customer_id"),
-        _clock_text((n - 1) * MINUTES_APART).alias("event_ts"),
+        _clock_text((n - 1) % RECORDS_PER_CALENDAR * MINUTES_APART).alias("event_ts"),
         _cycle(regions, n - 1).alias("region"),
         _cycle(countries, n - 1).alias("country"),
         _cycle(product_ids, n).alias("product_id"),
@@ -74,17 +79,16 @@ def sample_records(numbers: DataFrame) -> DataFrame:
 
 
 def check_row_count(row_count: int) -> int:
-    """Return `row_count` if a sample of that size exists, and raise `ValueError` otherwise."""
-    whole = isinstance(row_count, int) and not isinstance(row_count, bool)
-    if not whole or not 1 <= row_count <= MAX_ROW_COUNT:
-        raise ValueError(
-            f"the row count must be a whole number from 1 to {MAX_ROW_COUNT}, not {row_count!r}"
-        )
+    """Return `row_count` if it is a positive whole number, and raise `ValueError` otherwise."""
+    if isinstance(row_count, bool) or not isinstance(row_count, int) or row_count < 1:
+        raise ValueError(f"the row count must be a positive whole number, not {row_count!r}")
     return row_count
 
 
 def _record_numbers(spark: SparkSession, row_count: int) -> DataFrame:
-    return spark.range(1, check_row_count(row_count) + 1)
+    check_row_count(row_count)
+    tasks = max(spark.sparkContext.defaultParallelism, row_count // MAX_ROWS_PER_TASK)
+    return spark.range(1, row_count + 1, numPartitions=tasks)
 
 
 def _cycle(values: Sequence, position: Column) -> Column:

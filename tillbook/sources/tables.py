@@ -7,6 +7,7 @@ declaring them as `timestamp` reads them as that instant in any session.
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.operators.cleaning import clean_transactions, with_finite_amounts
 from tillbook.schema import FIELD_TYPES, RECORD_TYPES, ddl
@@ -44,14 +45,17 @@ def stream_table(
 def replay_table(spark: SparkSession, tables_dir: str, name: str, batches: int) -> DataFrame:
     """A whole table as a stream of about `batches` batches.
 
-    A table of many files is streamed where it lies. One of few files is first split into more.
+    A table of many files is streamed where it lies. One of few files is first cut into more, each
+    a run of neighbouring rows, as deliveries would be.
     """
     table = read_table(spark, tables_dir, name)
     files = len(table.inputFiles())
     if files < batches:
         tables_dir = scratch_folder(spark, "replay")
-        files = batches * spark.sparkContext.defaultParallelism
-        table.repartition(files).write.parquet(table_path(tables_dir, name))
+        runs = batches * spark.sparkContext.defaultParallelism
+        run = F.expr(f"int(_metadata.row_index * {runs * files} div {max(table.count(), 1)})")
+        table.repartitionById(runs, run).write.parquet(table_path(tables_dir, name))
+        files = len(read_table(spark, tables_dir, name).inputFiles())
     return stream_table(spark, tables_dir, name, math.ceil(files / batches))
 
 

@@ -42,12 +42,8 @@ class Router(StreamJob):
         return accepted.union(late).unionByName(rejected, allowMissingColumns=True)
 
     def _deliver(self, routed: DataFrame, number: int) -> None:
-        routed.persist()
-        try:
-            for name in DESTINATIONS:
-                self.store(name).append(routed.where(F.col("destination") == name), number)
-        finally:
-            routed.unpersist()
+        for name in DESTINATIONS:
+            self.store(name).append(routed.where(F.col("destination") == name), number)
 
 
 class Deduplicator(StreamJob):
@@ -64,7 +60,8 @@ class Deduplicator(StreamJob):
             for name, kind in FIELD_TYPES.items()
         )
         digest = f"unhex(sha2(to_json(struct({', '.join(comparable)})), 256)) AS digest"
-        first_copies = drop_copies(clean_transactions(records).selectExpr(*FIELDS, digest), ["digest"])
+        digested = clean_transactions(records).selectExpr(*FIELDS, digest)
+        first_copies = drop_copies(digested, ["digest"])
         writer = enrich(first_copies.drop("digest")).writeStream.format("parquet")
         return self._launch(writer.option("path", f"{self.folder}/records"))
 

@@ -7,13 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tillbook.corrections.ledger import Ledger
 from tillbook.operators.cleaning import clean_transactions
 from tillbook.operators.dates import on_dates_of
-from tillbook.operators.joins import hint_by_size
+from tillbook.operators.joins import join_strategy
 from tillbook.operators.summary import MEASURE_TYPES, measures, metrics, summarize
 from tillbook.schema import SUMMARY_KEYS, SUMMARY_TYPES
 from tillbook.sources.keyed_table import DELETED, KeyedTable
 from tillbook.streaming.intake import drop_copies
 from tillbook.streaming.runner import StreamJob
-from tillbook.workspace import checkpoint
 
 # A customer within a summary group: what `unique_customers` counts.
 _VISIT = (*SUMMARY_KEYS, "customer_id")
@@ -60,8 +59,7 @@ class CorrectedSummary(_SummaryJob):
 
     def _apply(self, corrections: DataFrame, version: int) -> None:
         ledger = self._ledger()
-        ledger.merge(corrections, version)
-        moves = checkpoint(ledger.moves(version).groupBy(*_VISIT).agg(F.sum("step").alias("step")))
+        moves = ledger.merge(corrections, version)
         touched = on_dates_of(moves)
         groups = _revised_groups(
             self._summary().read(version - 1).where(touched),
@@ -79,15 +77,15 @@ def _revised_groups(previous: DataFrame, transactions: DataFrame, moves: DataFra
     """The new metrics of the groups that `moves` touch; null counts for a group left empty.
 
     `previous` is the summary before the moves, and `transactions` are those that stand after them.
-    Each of the `moves` says by what `step` a customer's transactions in a group have changed.
+    Each of the `moves` changes a customer's number of transactions in a group by its `step`.
     """
     # Customers who have not moved are pooled. A digest that matches by chance only unpools one.
     digest = F.xxhash64(*_VISIT).alias("digest")
-    moved = hint_by_size(moves.select(digest, F.lit(True).alias("moved")).distinct())
+    moved = moves.select(digest, F.lit(True).alias("moved"))
     tallies = (
         measures(transactions)
         .select("*", digest)
-        .join(moved, "digest", "left")
+        .join(moved.distinct().hint(join_strategy(moved)), "digest", "left")
         .withColumn("customer_id", F.when(F.col("moved"), F.col("customer_id")))
     )
     visits = (

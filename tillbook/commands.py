@@ -20,7 +20,8 @@ from tillbook.sources.published import read_summary
 from tillbook.sources.sample import write_sample
 from tillbook.sources.tables import read_table, stream_table, valid_transactions
 from tillbook.streaming.intake import Deduplicator, Router
-from tillbook.streaming.monitors import RefundMatcher, SlidingRevenue, VelocityAlerts
+from tillbook.streaming.monitors import SlidingRevenue, VelocityAlerts
+from tillbook.streaming.refunds import RefundMatcher
 from tillbook.streaming.summaries import CorrectedSummary, LandingSummary
 from tillbook.workspace import check_apart
 

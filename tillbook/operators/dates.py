@@ -25,12 +25,12 @@ def beside_previous_month(
     )
 
 
-def on_dates_of(rows: DataFrame) -> Column:
-    """A filter for the event dates that occur in `rows`.
+def on_dates_of(rows: DataFrame, column: str = "event_date") -> Column:
+    """A filter for the dates that occur in a column of `rows`.
 
     The calendar bounds their number. As a list of constants they reach the file scan, which then
     skips the parts of a table that hold other dates; a join would have to read those.
     """
-    days = rows.select("event_date").distinct().selectExpr("string(event_date)").collect()
+    days = rows.select(column).distinct().selectExpr(f"string({column})").collect()
     listed = ", ".join(f"DATE '{day}'" for (day,) in sorted(days))
-    return F.expr(f"event_date IN ({listed})") if days else F.lit(False)
+    return F.expr(f"{column} IN ({listed})") if days else F.lit(False)

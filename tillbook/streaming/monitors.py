@@ -1,23 +1,13 @@
-"""Live figures in event time: sliding revenue, rapid checkouts and time to refund."""
+"""Live figures in event time: sliding revenue and rapid checkouts."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.functions.money import total
-from tillbook.functions.times import (
-    DAY,
-    MICROS_PER_SECOND,
-    MINUTE,
-    arrived_late,
-    micros_between,
-    period_number,
-    seconds_since_event,
-)
+from tillbook.functions.times import MINUTE, arrived_late
 from tillbook.operators.cleaning import clean_transactions, with_finite_amounts
-from tillbook.schema import ddl
 from tillbook.sources.keyed_table import KeyedTable
-from tillbook.streaming.intake import drop_copies
 from tillbook.streaming.runner import StreamJob
 
 
@@ -98,48 +88,3 @@ class VelocityAlerts(StreamJob):
     def _table(self) -> KeyedTable:
         keys = ["customer_id", "window_start"]
         return KeyedTable(self.spark, f"{self.folder}/alerts", self.TYPES, keys)
-
-
-class RefundMatcher(StreamJob):
-    """Matches refund notices to completed purchases, whichever of the two arrives first.
-
-    The streams are joined on the id and the week of the purchase. An id that many sales share,
-    such as a placeholder, is thus spread over tasks, with at most one purchase per second.
-    """
-
-    TYPES = {
-        "correction_id": "bigint",
-        "transaction_id": "string",
-        "event_time": "timestamp",
-        "corrected_at": "timestamp",
-        "seconds_to_refund": "bigint",
-    }
-
-    def start(
-        self, records: DataFrame, corrections: DataFrame, within_days: int = 30
-    ) -> StreamingQuery:
-        """Store each match once, from streams of delivered records and of corrections."""
-        week, reach = 7 * DAY, within_days * DAY
-        completed = clean_transactions(records).where("status = 'completed'")
-        purchases = completed.select("transaction_id", "event_time")
-        purchases = drop_copies(purchases, purchases.columns)
-
-        refunds = corrections.where("change_type = 'restate' AND status = 'refunded'")
-        notices = refunds.select("correction_id", "transaction_id", "corrected_at")
-        notices = drop_copies(notices, ["correction_id"])
-        earliest = F.timestamp_seconds(F.unix_seconds("corrected_at") - reach)
-        weeks = F.sequence(period_number(earliest, week), period_number("corrected_at", week))
-
-        wait = micros_between("event_time", "corrected_at")
-        matches = (
-            purchases.withColumn("week", period_number("event_time", week))
-            .join(notices.withColumn("week", F.explode(weeks)), ["transaction_id", "week"])
-            .where(wait.between(0, reach * MICROS_PER_SECOND))
-            .withColumn("seconds_to_refund", seconds_since_event("corrected_at"))
-        )
-        writer = matches.select(*self.TYPES).writeStream.format("parquet")
-        return self._launch(writer.option("path", f"{self.folder}/matches"))
-
-    def read(self) -> DataFrame:
-        """The matches found so far."""
-        return self.spark.read.schema(ddl(self.TYPES)).parquet(f"{self.folder}/matches")

@@ -8,7 +8,8 @@ from tillbook.sources.csv_feed import read_transactions, stream_transactions
 from tillbook.sources.landing import restore_files
 from tillbook.sources.tables import read_table, replay_table, valid_transactions
 from tillbook.streaming.intake import Deduplicator, Router
-from tillbook.streaming.monitors import RefundMatcher, SlidingRevenue, VelocityAlerts
+from tillbook.streaming.monitors import SlidingRevenue, VelocityAlerts
+from tillbook.streaming.refunds import RefundMatcher
 from tillbook.streaming.summaries import CorrectedSummary, LandingSummary
 from tillbook.workspace import scratch_folder
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import archive, correction, csv_line, record, write_parquet, write_tables
+from tests.support import archive, correction, csv_line, record, utc, write_parquet, write_tables
 from tillbook import read_summary, read_transactions
 from tillbook.cli import build_parser, main
 from tillbook.commands import STREAMS
@@ -112,6 +112,23 @@ def test_merge_creates_and_corrects_the_ledger(spark, tmp_path):
     main(["merge", tables, f"{tmp_path}/ledger"])
     assert Ledger(spark, f"{tmp_path}/ledger").transactions().first().quantity == 7
 
+    deliveries = [
+        record(quantity=8, received_at=utc("2024-01-20")),
+        record(transaction_id="new", quantity=2, received_at=utc("2024-01-20")),
+        record(transaction_id="skipped"),
+    ]
+    write_tables(tmp_path, raw_transactions=deliveries)
+    main(["merge", tables, f"{tmp_path}/ledger", "--received-from", "2024-01-20"])
+    standing = Ledger(spark, f"{tmp_path}/ledger").transactions().collect()
+    assert sorted(row.quantity for row in standing) == [2, 7]
+
+
+def test_restored_files_can_be_summarized(spark, tmp_path, capsys):
+    tables = write_tables(tmp_path, landing_lines=archive({"a.csv": ["header", csv_line(), "a,b"]}))
+    main(["restore", tables, f"{tmp_path}/files"])
+    main(["summarize", f"{tmp_path}/files", f"{tmp_path}/out"])
+    assert "2 records read" in capsys.readouterr().out
+
 
 def test_named_queries_are_listed_and_take_parameters(spark, tmp_path, capsys):
     main(["list"])

@@ -49,6 +49,13 @@ def test_blank_lines_and_the_first_line_are_not_records(spark, tmp_path, line_en
     assert [(row.quantity, row.status) for row in rows] == [(2, "completed")]
 
 
+def test_a_file_without_line_ends_is_one_malformed_record(spark, tmp_path):
+    lines = [HEADER, csv_line() * 5000]
+    archived = landed_records(frame(spark, archive({"feed.csv": lines}), "landing_lines"))
+    for records in (read_lines(spark, tmp_path, lines), archived):
+        assert_same_rows(records.select(CORRUPT_RECORD), [(lines[1],)])
+
+
 def test_fields_are_taken_as_written(spark, tmp_path):
     line = '"",  ,null,NA,"Korea, South","a\\", x ,+3, 1e2,NaN,,"say ""hi"""'
     expected = (None, "  ", "null", "NA", "Korea, South", "a\\", " x ", 3, 100.0, math.nan)

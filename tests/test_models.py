@@ -125,6 +125,11 @@ def test_customers_who_are_all_alike_share_one_segment(spark):
     assert_same_rows(segments, [(name, 1, 10.0, 0.0, 0) for name in "abc"])
 
 
+def test_a_customer_whose_total_overflows_gets_a_segment_of_their_own(spark):
+    rows = [record(customer_id="a"), *[record(customer_id="b", unit_price=1e308)] * 2]
+    assert segment_customers(cleaned(spark, rows)).select("segment").distinct().count() == 2
+
+
 def test_recommendations_are_new_complete_and_beat_popularity(transactions):
     history, later = defaultdict(set), set()
     purchases = transactions.select("customer_id", "product_id", "event_date").dropna()

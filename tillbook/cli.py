@@ -77,7 +77,9 @@ def build_parser() -> ArgumentParser:
     refresh = command(commands.refresh, feed=feed, folder="holds the summary and its state")
     refresh.add_argument("delivery", type=date.fromisoformat, help="date that names the delivery")
     command(commands.quarantine, tables=tables, folder="holds the quarantine")
-    command(commands.merge, tables=tables, folder="holds the ledger")
+    command(commands.restore, tables=tables, output="new folder for the files")
+    merge = command(commands.merge, tables=tables, folder="holds the ledger")
+    merge.add_argument("--received-from", type=date.fromisoformat, help="skip earlier deliveries")
 
     resumable = "holds the output and the stream's progress"
     watch = command(commands.watch, landing="folder in which CSV files land", folder=resumable)

@@ -1,4 +1,4 @@
-"""What each command does. The first line of a docstring is the command's help text."""
+"""What each command does. A function's docstring is its command's help text."""
 
 import inspect
 from collections.abc import Sequence
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.catalog import named_queries
 from tillbook.corrections.ledger import Ledger
+from tillbook.functions.times import utc_date
 from tillbook.operators.cleaning import clean_transactions
 from tillbook.plans.backfill import backfill_dates
 from tillbook.plans.daily_summary import run_daily_summary
@@ -16,6 +17,7 @@ from tillbook.plans.reconcile import stale_dates
 from tillbook.quality import files
 from tillbook.revenue.periods import monthly_report
 from tillbook.sources.csv_feed import read_transactions, stream_transactions, write_transactions
+from tillbook.sources.landing import restore_files
 from tillbook.sources.published import read_summary
 from tillbook.sources.sample import write_sample
 from tillbook.sources.tables import read_table, stream_table, valid_transactions
@@ -88,16 +90,24 @@ def refresh(spark: SparkSession, feed: str, folder: str, delivery: date) -> None
     print(f"delivery {delivery} {'loaded' if is_new else 'was loaded before'}")
 
 
+def restore(spark: SparkSession, tables: str, output: str) -> None:
+    """Write the archived lines back out as CSV files, so that a job can be run on them again."""
+    restore_files(read_table(spark, tables, "landing_lines"), output)
+
+
 def quarantine(spark: SparkSession, tables: str, folder: str) -> None:
     """Add the landed lines that validation rejects to a quarantine."""
     held = files.quarantine(read_table(spark, tables, "landing_lines"), folder)
     print(f"{held.count()} lines held in {folder}")
 
 
-def merge(spark: SparkSession, tables: str, folder: str) -> None:
-    """Merge corrections into the ledger of current transactions, creating it if need be."""
+def merge(spark: SparkSession, tables: str, folder: str, received_from: date | None) -> None:
+    """Merge deliveries and corrections into the ledger of current transactions."""
+    delivered = valid_transactions(spark, tables)
+    if received_from:
+        delivered = delivered.where(utc_date("received_at") >= received_from)
     ledger = Ledger(spark, folder)
-    ledger.open(valid_transactions(spark, tables))
+    ledger.receive(delivered)
     ledger.merge(read_table(spark, tables, _CORRECTIONS))
 
 

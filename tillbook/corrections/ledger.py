@@ -31,14 +31,29 @@ class Ledger:
         """Start from the latest valid record of each id, unless the ledger already exists."""
         self._table.create(delivered_entries(transactions).sortWithinPartitions("event_date"))
 
+    def receive(self, transactions: DataFrame) -> None:
+        """Take in delivered records. Each counts if it is later than all that its id has so far."""
+        if self._table.version() < 0:
+            self.open(transactions)
+        else:
+            self._apply(delivered_entries(transactions))
+
     def merge(self, corrections: DataFrame, version: int | None = None) -> DataFrame:
         """Validate corrections and apply them as `version`, by default the next one.
 
         Returns the summary keys and customer of each transaction that was taken out, with a `step`
         of -1, or put in, with +1. Repeating a version changes nothing and returns the same.
         """
+        return self._apply(last_corrections(corrections), version)
+
+    def transactions(self, version: int | None = None) -> DataFrame:
+        """The transactions that stand, each with the `correction_id` that gave it its values."""
+        standing = self._table.read(version).where("NOT voided")
+        return standing.select(*CLEAN_COLUMNS, "correction_id")
+
+    def _apply(self, entries: DataFrame, version: int | None = None) -> DataFrame:
         version = self._table.version() + 1 if version is None else version
-        offers = checkpoint(last_corrections(corrections))
+        offers = checkpoint(entries)
         position = F.struct(*ENTRY_ORDER)
         held = self._table.lookup(offers, version - 1).select(
             "transaction_id", position.alias("held_position"), F.struct(*_PLACE).alias("held")
@@ -50,8 +65,3 @@ class Ledger:
         put_in = accepted.selectExpr(*_PLACE, "1 AS step")
         taken_out = accepted.selectExpr("held.*", "-1 AS step")
         return put_in.unionByName(taken_out).where("NOT voided").drop("voided")
-
-    def transactions(self, version: int | None = None) -> DataFrame:
-        """The transactions that stand, each with the `correction_id` that gave it its values."""
-        standing = self._table.read(version).where("NOT voided")
-        return standing.select(*CLEAN_COLUMNS, "correction_id")

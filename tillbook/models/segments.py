@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import total
 from tillbook.workspace import checkpoint
 
-AXES = ("ln(transaction_count)", "ln(1 + mean_amount)", "mean_discount")
+# Finite amounts can still add up to infinity, which k-means would refuse.
+AXES = ("ln(transaction_count)", "ln(1 + least(mean_amount, 1e308))", "mean_discount")
 
 
 def segment_customers(sales: DataFrame, segments: int = 5, starts: int = 3) -> DataFrame:

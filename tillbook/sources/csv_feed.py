@@ -9,7 +9,14 @@ _RECORD_SCHEMA = ddl(RECORD_TYPES)
 
 # Quotes are escaped by doubling them, as in RFC 4180, so a backslash is ordinary text.
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-_LINE_OPTIONS = _DIALECT | {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_RECORD}
+
+# The parser fails outright on a line with more fields than `maxColumns`. A file that has lost its
+# line ends is such a line, and soon exceeds Spark's default.
+_LINE_OPTIONS = _DIALECT | {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": CORRUPT_RECORD,
+    "maxColumns": "1000000",
+}
 
 # With column pruning the parser no longer counts fields, and lets 11 or 13 of them through.
 _FILE_OPTIONS = _LINE_OPTIONS | {

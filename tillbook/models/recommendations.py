@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.models.logistic import Backtest
-from tillbook.operators.joins import broadcast_if_small, join_strategy
+from tillbook.operators.joins import broadcast_if_small, hint_by_size, join_strategy
 from tillbook.operators.ordered import number_in_order
 from tillbook.operators.selection import top_per_key
 from tillbook.workspace import checkpoint
@@ -108,14 +108,30 @@ def _best_new_products(
 ) -> DataFrame:
     """The products of most `appeal` to each customer's taste that they don't have yet.
 
-    Someone who owns n products finds enough new ones in the first n + `count` places of the list.
+    Someone who owns n products finds enough new ones in the first n + `count` places of their
+    taste's list, so what they own further down doesn't matter.
     """
     listed = appeal.selectExpr("taste", "-appeal AS best_first", "product_id")
     places = number_in_order(listed, ["taste"], ["best_first", "product_id"], "place")
-    candidates = (
-        customers.withColumn("place", F.expr(f"explode(sequence(1, owned + {count}))"))
-        .join(broadcast_if_small(places.drop("best_first")), ["taste", "place"])
-        .join(history, ["customer_id", "product_id"], "left_anti")
+    places = broadcast_if_small(places.drop("best_first"))
+    taken = (
+        history.join(hint_by_size(customers), "customer_id")
+        .join(places, ["taste", "product_id"])
+        .where(F.col("place") <= F.col("owned") + count)
+    )
+    offers = _first_free_places(customers, taken, count).join(places, ["taste", "place"])
+    return offers.select("customer_id", "recommendation_rank", "product_id")
+
+
+def _first_free_places(customers: DataFrame, taken: DataFrame, count: int) -> DataFrame:
+    """Each customer's first `count` places that are not taken, found in the gaps between those."""
+    starts = customers.selectExpr("customer_id", "taste", "0L AS place", "0 AS taken")
+    posts = starts.unionByName(taken.selectExpr("customer_id", "taste", "place", "1 AS taken"))
+    ranks = F.sequence(F.expr("int(place - running_taken) + 1"), F.lit(count))
+    return (
+        scan_in_order(posts, ["customer_id"], ["place"], summed=["taken"], followed=["place"])
+        .where(F.expr("place - running_taken") < count)
+        .withColumn("recommendation_rank", F.explode(ranks))
+        .withColumn("place", F.expr("recommendation_rank + running_taken"))
+        .where("next_place IS NULL OR place < next_place")
     )
-    best = top_per_key(candidates, ["customer_id"], ["place"], count, "recommendation_rank")
-    return best.select("customer_id", "recommendation_rank", "product_id")

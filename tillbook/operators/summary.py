@@ -42,8 +42,12 @@ def summarize_tallies(tallies: DataFrame) -> DataFrame:
 
 def tally(transactions: DataFrame, keys: Sequence[str] = SUMMARY_KEYS) -> DataFrame:
     """Measures per keys and customer: the least from which exact metrics can be merged later."""
-    grouped = measures(transactions, keys).groupBy(*keys, "customer_id")
-    return grouped.agg(*(F.sum(name).alias(name) for name in MEASURE_TYPES))
+    return measures(transactions, keys).groupBy(*keys, "customer_id").agg(*summed_measures())
+
+
+def summed_measures() -> list[Column]:
+    """Aggregates that merge tallies into one."""
+    return [F.sum(name).alias(name) for name in MEASURE_TYPES]
 
 
 def measures(transactions: DataFrame, keys: Sequence[str] = SUMMARY_KEYS) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import cents, is_finite, round_to_cents, total
 from tillbook.functions.times import event_month
 from tillbook.operators.ordered import order_statistics
-from tillbook.operators.summary import measures, metrics, tally
+from tillbook.operators.summary import measures, metrics, summed_measures, tally
 
 # The payment methods that get a column of their own.
 PAYMENT_METHODS = ("credit", "debit", "mobile", "bank_transfer", "on_account", "voucher")
@@ -47,10 +47,27 @@ def rollup(sales: DataFrame) -> DataFrame:
     """The five metrics by month, region, country and category, with subtotals and a grand total.
 
     `rollup_level` counts the keys in use, which tells a subtotal from a null label.
+
+    A distinct count inside the rollup would shuffle each customer once per level. Instead each of
+    a customer's tallies is marked with the levels at which it brings them into a group, so that
+    customers simply add up. No customer has more tallies than the report has rows.
     """
+    in_order = Window.partitionBy("customer_id").orderBy(*ROLLUP_KEYS)
+    changes = [~F.col(key).eqNullSafe(F.lag(key).over(in_order)) for key in ROLLUP_KEYS]
+    is_new = [F.row_number().over(in_order) == 1, *changes]
+    new_from = F.coalesce(*(F.when(condition, level) for level, condition in enumerate(is_new)))
+    cells = (
+        tally(sales.select("*", event_month()), ROLLUP_KEYS)
+        .withColumn("new_from", new_from)
+        .groupBy(*ROLLUP_KEYS, "new_from")
+        .agg(*summed_measures(), F.count("*").alias("customers"))
+    )
+
     level = len(ROLLUP_KEYS) - F.bit_count(F.grouping_id())
-    tallies = tally(sales.select("*", event_month()), ROLLUP_KEYS)
-    totals = tallies.rollup(*ROLLUP_KEYS).agg(*metrics(), level.alias("rollup_level"))
+    per_level = (F.expr(f"sum(if(new_from <= {n}, customers, 0))") for n in range(len(is_new)))
+    totals = cells.rollup(*ROLLUP_KEYS).agg(
+        *metrics(customers=F.get(F.array(*per_level), level)), level.alias("rollup_level")
+    )
     return totals.select("rollup_level", *totals.columns[:-1])
 
 

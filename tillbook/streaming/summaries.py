@@ -8,7 +8,7 @@ from tillbook.corrections.ledger import Ledger
 from tillbook.operators.cleaning import clean_transactions
 from tillbook.operators.dates import on_dates_of
 from tillbook.operators.joins import join_strategy
-from tillbook.operators.summary import MEASURE_TYPES, measures, metrics, summarize
+from tillbook.operators.summary import measures, metrics, summarize, summed_measures
 from tillbook.schema import SUMMARY_KEYS, SUMMARY_TYPES
 from tillbook.sources.keyed_table import DELETED, KeyedTable
 from tillbook.streaming.intake import drop_copies
@@ -91,7 +91,7 @@ def _revised_groups(previous: DataFrame, transactions: DataFrame, moves: DataFra
     visits = (
         tallies.unionByName(moves, allowMissingColumns=True)
         .groupBy(*_VISIT)
-        .agg(*(F.sum(name).alias(name) for name in (*MEASURE_TYPES, "step")))
+        .agg(*summed_measures(), F.sum("step").alias("step"))
     )
     gained = F.expr("int(nvl(transactions, 0) > 0) - int(nvl(transactions, 0) - step > 0)")
     counted_before = previous.select(*SUMMARY_KEYS, "unique_customers")

@@ -29,13 +29,16 @@ def late_arrivals(sales: DataFrame) -> DataFrame:
     )
 
 
-def outages(records: DataFrame, min_hours: int) -> DataFrame:
-    """Runs of `min_hours` or more clock hours without a delivery, between two that had one.
+def outages(records: DataFrame, min_hours: int, trickle_percent: int = 10) -> DataFrame:
+    """Runs of `min_hours` or more silent clock hours, between two in which the feed was live.
 
-    `backlog` counts the records, valid or not, of the hour in which deliveries resumed.
+    A few records get through even then, so an hour is silent if it has less than `trickle_percent`
+    of the median hour with deliveries. `backlog` counts the records of the hour that ends the run.
     """
-    hours = records.groupBy(period_number("received_at", HOUR).alias("hour")).count()
-    silences = scan_in_order(hours, [], ["hour"], followed=["hour", "count"]).selectExpr(
+    hours = checkpoint(records.groupBy(period_number("received_at", HOUR).alias("hour")).count())
+    usual = hours.agg(F.median("count")).first()[0] or 0
+    live = hours.where(F.col("count") * 100 >= usual * trickle_percent)
+    silences = scan_in_order(live, [], ["hour"], followed=["hour", "count"]).selectExpr(
         f"timestamp_seconds((hour + 1) * {HOUR}) AS silent_from",
         f"timestamp_seconds(next_hour * {HOUR}) AS resumed_at",
         "next_hour - hour - 1 AS silent_hours",

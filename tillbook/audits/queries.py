@@ -13,7 +13,7 @@ def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def delivery_outages(spark: SparkSession, tables_dir: str, min_hours: int = 6) -> DataFrame:
-    """Periods in which the feed delivered nothing, and the backlog that followed each."""
+    """Periods in which the feed delivered next to nothing, and the backlog that followed each."""
     return days.outages(raw_transactions(spark, tables_dir), min_hours)
 
 

@@ -6,6 +6,7 @@ WITH hours AS (
     SELECT lag(hour) OVER (ORDER BY hour) + INTERVAL 1 HOUR AS silent_from, hour AS resumed_at,
         records
     FROM hours
+    WHERE records * 10 >= (SELECT median(records) FROM hours)
 )
 SELECT silent_from, resumed_at, date_diff('hour', silent_from, resumed_at) AS silent_hours,
     records AS backlog

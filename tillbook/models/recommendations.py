@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from tillbook.models.logistic import Backtest
 from tillbook.operators.joins import broadcast_if_small, hint_by_size, join_strategy
-from tillbook.operators.ordered import number_in_order
-from tillbook.operators.selection import top_per_key
+from tillbook.operators.ordered import number_in_order, scan_in_order
 from tillbook.workspace import checkpoint
 
 logger = logging.getLogger(__name__)

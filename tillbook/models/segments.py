@@ -27,10 +27,9 @@ def segment_customers(sales: DataFrame, segments: int = 5, starts: int = 3) -> D
     if customers.isEmpty():
         return customers.withColumn("segment", F.lit(0))
     points = customers.withColumn("features", _standardized_point(customers))
-    models = (
-        KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment").fit(points)
-        for seed in range(starts)
-    )
+    # The default solver fails on fewer distinct points than segments.
+    kmeans = KMeans(k=segments, maxIter=100, tol=0.01, solver="row", predictionCol="segment")
+    models = (kmeans.fit(points, {kmeans.seed: seed}) for seed in range(starts))
     return min(models, key=_badness).transform(points).drop("features")
 
 

@@ -42,6 +42,7 @@ class Router(StreamJob):
         return accepted.union(late).unionByName(rejected, allowMissingColumns=True)
 
     def _deliver(self, routed: DataFrame, number: int) -> None:
+        # Reading the batch's files once per store costs no more than caching them would.
         for name in DESTINATIONS:
             self.store(name).append(routed.where(F.col("destination") == name), number)
 

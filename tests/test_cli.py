@@ -1,9 +1,12 @@
 """The command line, from arguments to files."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.support import archive, correction, csv_line, record, utc, write_parquet, write_tables
 from tillbook import read_summary, read_transactions
+from tillbook.catalog import named_queries
 from tillbook.cli import build_parser, main
 from tillbook.commands import STREAMS
 from tillbook.corrections.ledger import Ledger
@@ -130,6 +133,11 @@ def test_restored_files_can_be_summarized(spark, tmp_path, capsys):
     assert "2 records read" in capsys.readouterr().out
 
 
+def test_the_readme_names_every_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in named_queries() if f"`{name}`" not in readme] == []
+
+
 def test_named_queries_are_listed_and_take_parameters(spark, tmp_path, capsys):
     main(["list"])
     assert "customer_rfm_scores: Each customer's scores" in capsys.readouterr().out

@@ -55,7 +55,11 @@ def scan_in_order(
         carried[f"_after_{name}"] = F.lead(f"_first_{name}").over(by_slice)
         results[f"next_{name}"] = F.coalesce(F.lead(name).over(in_slice), f"_after_{name}")
 
-    joined = sliced.join(summaries.withColumns(carried), ["_group", "_slice"])
+    # Each slice gets a task of its own; hashing would pile several onto one.
+    slices = max(sliced.rdd.getNumPartitions(), 1)
+    joined = sliced.repartitionById(slices, "_slice").join(
+        summaries.withColumns(carried).repartitionById(slices, "_slice"), ["_group", "_slice"]
+    )
     return joined.withColumns(results).select(*rows.columns, *results)
 
 

@@ -13,6 +13,7 @@ from tillbook.schema import CLEAN_COLUMNS, SUMMARY_KEYS
 from tillbook.sources.keyed_table import KeyedTable
 from tillbook.workspace import checkpoint
 
+# Where an entry counts in the daily summary, if it counts at all.
 _PLACE = (*SUMMARY_KEYS, "customer_id", "voided")
 
 

@@ -15,7 +15,7 @@ LATE_AFTER = 48 * HOUR
 def read_as_utc(text: str) -> Column:
     """The instant that a column of zoneless times means in UTC, or null.
 
-    Naming the zone in each row triples the cost, so it is left out where the session implies it.
+    Naming the zone in each row doubles the cost, so it is left out where the session implies it.
     """
     zoned = f"if(current_timezone() IN ('UTC', 'Etc/UTC'), {text}, concat({text}, 'Z'))"
     return F.expr(f"try_cast({zoned} AS timestamp_ltz)")

@@ -18,7 +18,7 @@ from tillbook.streaming.runner import StreamJob
 
 REFUND_DAYS = 30
 
-# `week` is the Monday before a purchase. A notice is stored once for each week that it reaches.
+# `week` is the Monday of a purchase's week. A notice is stored once for each week that it reaches.
 _PURCHASE_TYPES = {"transaction_id": "string", "event_time": "timestamp", "week": "date"}
 _NOTICE_TYPES = {
     "correction_id": "bigint",

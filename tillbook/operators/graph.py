@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import broadcast_if_small
+from tillbook.operators.joins import broadcast_if_small, lookup
 from tillbook.workspace import checkpoint
 
 STEPS_PER_CHECKPOINT = 6
@@ -34,14 +34,14 @@ def _forms_stars(links: DataFrame) -> bool:
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's higher neighbours over to its lowest neighbour."""
     lowest = links.groupBy("high").agg(F.min("low")).toDF("low", "lowest")
-    moved = links.join(broadcast_if_small(lowest), "low", "left")
+    moved = lookup(links, lowest, ["low"], "left")
     return moved.select("high", F.coalesce("lowest", "low").alias("low")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its lower neighbours to the lowest of them."""
     lowest = links.groupBy("high").agg(F.min("low").alias("lowest"))
-    moved = links.join(broadcast_if_small(lowest), "high")
+    moved = lookup(links, lowest, ["high"])
     return moved.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low").distinct()
 
 

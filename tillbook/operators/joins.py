@@ -10,13 +10,57 @@ from tillbook.workspace import checkpoint
 BROADCAST_ROWS = 500_000
 BROADCAST_BYTES = 32 * 2**20
 
+DOMINANT_KEYS = 2_000
+DOMINANT_KEY_ROWS = 100
+DOMINANT_MATCH_BYTES = 256 * 2**20
+
+
+def lookup(
+    rows: DataFrame,
+    figures: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    nulls_match: bool = False,
+) -> DataFrame:
+    """Join `rows` to `figures`, which have few rows per key, without any key flooding a task.
+
+    The figures are stored and measured. Small ones are broadcast. Of large ones, only the matches
+    of the most frequent keys are, so that those keys' rows stay where they are while the others
+    are shuffled. `rows` are then read three times, so store them if they are costly or can vary.
+    `how` is "inner", "left", "left_semi" or "left_anti".
+    """
+    return lookup_stored(rows, checkpoint(figures), keys, how, nulls_match)
+
+
+def lookup_stored(
+    rows: DataFrame,
+    stored: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    nulls_match: bool = False,
+) -> DataFrame:
+    """`lookup` for figures that are stored already, and so are cheap to read again."""
+
+    def join(left: DataFrame, right: DataFrame) -> DataFrame:
+        if nulls_match:
+            return join_null_safe(left, right, keys, how)
+        return left.join(right, list(keys), how)
+
+    if join_strategy(stored) == "broadcast":
+        return join(rows, stored.hint("broadcast"))
+    dominant = _has_dominant_key(rows, keys)
+    matches = stored.where(dominant)
+    strategy = "broadcast" if _measure(matches)[1] <= DOMINANT_MATCH_BYTES else "merge"
+    shuffled = join(rows.where(~dominant), stored.where(~dominant).hint("merge"))
+    return shuffled.unionByName(join(rows.where(dominant), matches.hint(strategy)))
+
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Store `rows`, measure them, and mark them for broadcast only if they prove to be small.
 
     Spark learns the size of an aggregate only after it has also shuffled the other side of the
     join. Measuring first spares the large side that shuffle. Anything larger is joined by
-    shuffle, where adaptive execution splits the partitions of dominant keys.
+    shuffle; where one key may dominate the other side, use `lookup` instead.
     """
     return hint_by_size(checkpoint(rows))
 
@@ -28,15 +72,14 @@ def hint_by_size(stored: DataFrame) -> DataFrame:
 
 def join_strategy(stored: DataFrame) -> str:
     """The join hint that the measured size of stored rows allows: "broadcast" or "merge"."""
-    row_bytes = " + ".join(_value_bytes(name, kind) for name, kind in stored.dtypes)
-    count, size = stored.selectExpr("count(*)", f"nvl(sum({row_bytes}), 0)").first()
+    count, size = _measure(stored)
     return "broadcast" if count <= BROADCAST_ROWS and size <= BROADCAST_BYTES else "merge"
 
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join on equal keys in which null matches null."""
+    """An inner, left, semi or anti join on equal keys in which null matches null."""
     aliases = {key: f"_right_{key}" for key in keys}
     condition = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
@@ -45,7 +88,21 @@ def join_null_safe(
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
     """Add aggregates over each row's group, without gathering the group in one task."""
     stored = checkpoint(rows)
-    return join_null_safe(stored, broadcast_if_small(stored.groupBy(*keys).agg(*totals)), keys)
+    return lookup(stored, stored.groupBy(*keys).agg(*totals), keys, nulls_match=True)
+
+
+def _has_dominant_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A test for the most frequent keys. Any other has few rows, or under 1/`DOMINANT_KEYS`."""
+    digest = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    counts = rows.groupBy(F.expr(digest).alias("digest")).count()
+    frequent = counts.where(F.col("count") >= DOMINANT_KEY_ROWS).orderBy(F.desc("count"))
+    digests = ", ".join(f"{row.digest}L" for row in frequent.take(DOMINANT_KEYS))
+    return F.expr(f"{digest} IN ({digests})") if digests else F.lit(False)
+
+
+def _measure(stored: DataFrame) -> tuple[int, int]:
+    row_bytes = " + ".join(_value_bytes(name, kind) for name, kind in stored.dtypes)
+    return tuple(stored.selectExpr("count(*)", f"nvl(sum({row_bytes}), 0)").first())
 
 
 def _value_bytes(column: str, kind: str) -> str:

@@ -13,7 +13,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.selection import keep_survivors, text_hash
+from tillbook.llm.selection import ROW_KEY, keep_survivors, text_hash
 from tillbook.operators.joins import lookup, lookup_stored
 from tillbook.workspace import checkpoint
 
@@ -33,19 +33,19 @@ def exact_duplicates(
     neither on that nor on `hash_bits`, since chunks whose hashes collide are told apart.
 
     A null text counts as empty, and long texts are compared whole. A repeated row counts each time
-    and gets the same result each time. A null id is smaller than any other. Other columns are
-    ignored, and no rows give no rows.
+    and gets the same result each time. A null id is smaller than any other, and the text's hash
+    breaks a tie of ids. Other columns are ignored, and no rows give no rows.
     """
     chunked = _with_chunks(documents, chunk_bytes, hash_bits)
     recipes = checkpoint(_verified_recipes(chunked))
     groups = recipes.groupBy("recipe").agg(
-        F.max("doc_id").alias("last_id"), F.count("*").alias("copies")
+        F.max(F.struct(*ROW_KEY)).alias("last"), F.count("*").alias("copies")
     )
     return lookup(recipes, groups.where("copies > 1"), ["recipe"], "left").selectExpr(
         "doc_id",
-        "coalesce(last_id, doc_id) AS keep_id",
+        "coalesce(last.doc_id, doc_id) AS keep_id",
         "coalesce(copies, 1) AS group_size",
-        "doc_id <=> coalesce(last_id, doc_id) AS kept",
+        "last IS NULL OR last = struct(doc_id, text_hash) AS kept",
         "text_sha256",
         "text_hash",
     )

@@ -137,8 +137,8 @@ class _LineParser(HTMLParser):
         self._open[tag] += 1
 
     def _is_marked_as_furniture(self, tag: str, attributes: dict[str, str]) -> bool:
-        # The names on headings and in code describe their content, such as a comment in a listing.
-        if tag in HEADINGS or self._open["pre"] or self._open["code"]:
+        # The names on these and in code describe their content, such as a comment in a listing.
+        if tag in ("html", "body", "main", *HEADINGS) or self._open["pre"] or self._open["code"]:
             return False
         words = {
             word.lower()

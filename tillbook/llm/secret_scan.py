@@ -32,7 +32,7 @@ _TOKEN = re.compile(r"(?<![\w-])(e[wy][\w-]++)\.([\w-]*+)\.([\w-]{22,})", re.ASC
 # Every finding holds one of these, so a text without any needs no closer look.
 _ANY_CANDIDATE = r"(?i:password|passwd|secret|token|api_?key)|[A-Za-z0-9+/_-]{20}"
 
-_LINE_BREAK = re.compile(r"(?:\s|\\[rn])++")
+_LINE_BREAK = re.compile(r"\s++")
 _PRINTABLE = re.compile(rb"[\t\n\r -~]*")
 _HEAD_CHARACTERS = 20
 
@@ -97,8 +97,10 @@ def find_secrets(text: str) -> list[Secret]:
         if len(match[1]) >= min_length
     ]
     secrets += _signed_tokens(text)
+    # Escaped line breaks and the dashes of armour lines are no part of a run. Offsets stay the same.
+    bare = text.replace("\\n", "  ").replace("\\r", "  ").replace("-----", ".....")
     for encoding in _ENCODINGS:
-        secrets += _encoded_secrets(text, encoding)
+        secrets += _encoded_secrets(bare, encoding)
     return sorted(secrets, key=lambda secret: (secret.start, KINDS.index(secret.kind)))
 
 

@@ -206,7 +206,7 @@ def _examples(
 ) -> Iterator[tuple[str | None, list[int]]]:
     """Pairs of class and words."""
     draw = random.Random(0)
-    leads = features.term_lists([*GRANTS, LABELS[1]])
+    leads = [t for t in features.term_lists([*GRANTS, *LABELS]) if t not in notices[UNKNOWN]]
     names = features.term_lists([name for family in FAMILIES.values() for name in family.names])
     endings = features.term_lists(["", "license", "public license", "software license"])
 
@@ -254,10 +254,10 @@ def _fit(features: NgramFeatures, examples: list[tuple]) -> tuple[np.ndarray, np
     def gradients(weights: np.ndarray, bias: np.ndarray) -> list[np.ndarray]:
         errors = softmax(_sum_rows(rows, columns, weights, count) + bias) - targets
         errors[held_out] = 0
-        return [_sum_rows(*transposed, errors, len(weights)) + 0.3 * weights, errors.sum(axis=0)]
+        return [_sum_rows(*transposed, errors, len(weights)) + 0.1 * weights, errors.sum(axis=0)]
 
     start = [np.zeros((len(features.codes), len(CLASSES))), np.zeros(len(CLASSES))]
-    weights, bias = minimize(gradients, start, steps=80, learning_rate=0.15)
+    weights, bias = minimize(gradients, start, steps=100, learning_rate=0.15)
 
     logits = (_sum_rows(rows, columns, weights, count) + bias)[held_out]
     temperature = min(

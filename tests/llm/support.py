@@ -14,6 +14,11 @@ SYLLABLES = {
     "zy": "зы жи да ду во ве гы ги пу пе фы фа".split(),
 }
 
+# Column names that the operators use themselves.
+CLASHING = """_ends _segments _slice bytes chunks component copies count digest document fingerprint
+    first hash ids kept lang_pred leaks length lowered notices position predicted recipe score
+    secrets task text_hash words""".split()
+
 
 def prose(seed, words, language="ka"):
     """Sentences of made-up words, always the same for one seed."""

@@ -1,11 +1,12 @@
 """The pipeline, on a made-up corpus in which each stage has something to remove."""
 
+from itertools import chain
+
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.support import prose, write_corpus
-from tests.llm.test_odd_tables import CLASHING
+from tests.llm.support import CLASHING, prose, write_corpus
 from tillbook.llm.tables import read_table
 
 ITEM = prose(500, 40)
@@ -26,7 +27,7 @@ def ids(rows):
 
 @pytest.fixture(scope="module")
 def tables_dir(tmp_path_factory):
-    rows = CLEAN + [row for removed in REMOVED.values() for row in removed]
+    rows = list(chain(CLEAN, *REMOVED.values()))
     return write_corpus(tmp_path_factory.mktemp("corpus"), documents=rows, benchmark=[(0, ITEM)])
 
 
@@ -38,7 +39,7 @@ def test_each_stage_removes_just_its_own_and_passes_all_columns_on(spark, tables
         stage(spark, docs, tables_dir).write.parquet(str(tmp_path / name))
         docs = spark.read.parquet(str(tmp_path / name))
         del pending[name]
-        assert ids(docs.collect()) == ids(CLEAN + [row for rows in pending.values() for row in rows])
+        assert ids(docs.collect()) == ids(chain(CLEAN, *pending.values()))
         assert docs.dtypes == columns and set(docs.collect()) <= originals
 
 

@@ -5,7 +5,7 @@ import inspect
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import documents, prose, write_corpus
+from tests.llm.support import CLASHING, documents, prose, write_corpus
 from tests.support import assert_same_rows
 from tillbook.llm import queries
 from tillbook.llm.chats import format_chats
@@ -20,9 +20,6 @@ from tillbook.llm.simhash import near_duplicates
 from tillbook.llm.toxicity import score_toxicity, train_toxicity_model
 
 QUERIES = [f for _, f in inspect.getmembers(queries) if inspect.getmodule(f) is queries]
-CLASHING = """_ends _segments _slice bytes chunks component copies count digest document fingerprint
-    first hash ids kept lang_pred leaks length lowered notices position predicted recipe score
-    secrets task text_hash words""".split()
 
 # The password in it is made up.
 TEXT = f"{prose(0, 30)} token=made-up-1. All rights reserved.".replace("\n", " ")

@@ -30,8 +30,8 @@ AWKWARD = [*"aZs .,'\n\t1é×語😀\xa0\x85\x1c \x00", "  ", "\r\n", "'re", "
 
 def load(name):
     definition = Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
-    tokenizer = Tokenizer.from_str(definition)
-    return TextEncoder(definition), lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+    encode = Tokenizer.from_str(definition).encode
+    return TextEncoder(definition), lambda text: encode(text, add_special_tokens=False).ids
 
 
 @pytest.fixture(scope="module")

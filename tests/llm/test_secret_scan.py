@@ -1,4 +1,4 @@
-"""The secret scan. Every key, token and password here is made up for the tests and opens nothing."""
+"""The secret scan. Every key, token and password here is made up for the tests."""
 
 import base64
 import hashlib
@@ -17,11 +17,8 @@ from tillbook.llm import queries
 from tillbook.llm.key_formats import OPENSSH_MAGIC, PKCS, private_key
 from tillbook.llm.secret_scan import PATTERN_KINDS, find_secrets, scan_secrets
 
-PLAIN_PATTERNS = (
-    (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
-    (r"AKIA[A-Z0-9]+", 0, 20),
-    (r"[0-9a-f]+", 0, 24),
-)
+ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
+PLAIN_PATTERNS = ((ASSIGNMENT, 2, 6), (r"AKIA[A-Z0-9]+", 0, 20), (r"[0-9a-f]+", 0, 24))
 
 
 def noise(size):
@@ -119,8 +116,9 @@ def test_noise_damaged_keys_and_public_keys_are_not_confirmed(data):
 def test_a_token_needs_a_signing_algorithm_and_a_signature():
     signed = token({"typ": "JWT", "alg": "HS256"})
     assert confirmed(f"Bearer {signed}.") == [("signed_token", "HS256", signed)]
-    unsigned = [token({"alg": "none"}), token({"alg": 1}), token({"typ": "JWT"}), f"eyJx{signed[8:]}"]
-    assert confirmed(" ".join([*unsigned, token({"alg": "HS256"}, b"")])) == []
+    unsigned = [token({"alg": "none"}), token({"alg": 1}), token({"typ": "JWT"})]
+    unsigned += [f"eyJx{signed[8:]}", token({"alg": "HS256"}, b"")]
+    assert confirmed(" ".join(unsigned)) == []
 
 
 def test_secrets_inside_encoded_text_are_found():

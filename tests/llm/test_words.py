@@ -14,8 +14,8 @@ from tillbook.llm.words import character_ngrams, expand_ranges, split_words, tex
 
 def test_words_are_lower_case_runs_of_letters_and_digits():
     found = split_words(pa.array([" Été, 2x|l'eau\t", "", "?!", "ÉTÉ"]))
-    spelled = found.vocabulary.take(found.ids).to_pylist()
-    assert list(zip(found.rows, spelled)) == [(0, "été"), (0, "2x"), (0, "l"), (0, "eau"), (3, "été")]
+    assert found.vocabulary.take(found.ids).to_pylist() == ["été", "2x", "l", "eau", "été"]
+    assert found.rows.tolist() == [0, 0, 0, 0, 3]
 
 
 def test_slices_cover_all_rows_once_and_read_null_as_empty(monkeypatch):

@@ -110,8 +110,8 @@ class BenchmarkIndex:
 
         threshold = max(math.ceil(min_share * _FULL_SCORE), 1)
         passages, sections, scores = self._index.search(pairs >> 32, pairs % 2**32, threshold).T
-        hits = np.searchsorted(passage_ends, passages, "right") << 32 | self._section_items[sections]
-        hits, which = np.unique(hits, return_inverse=True)
+        hit_rows = np.searchsorted(passage_ends, passages, "right")
+        hits, which = np.unique(hit_rows << 32 | self._section_items[sections], return_inverse=True)
         best = np.zeros(len(hits))
         np.maximum.at(best, which, np.minimum(scores / _FULL_SCORE, 1))
         return hits >> 32, hits % 2**32, best

@@ -26,7 +26,7 @@ _SEGMENT = r"(?s)[^\n.!?]{0,1023}."
 def exact_duplicates(
     documents: DataFrame, chunk_bytes: int = CHUNK_BYTES, hash_bits: int = 63
 ) -> DataFrame:
-    """For each row of (`doc_id`, `text`), its group of texts that are equal but for the case of A-Z.
+    """For each row of (`doc_id`, `text`), the group of texts that equal it but for ASCII case.
 
     Returns `doc_id`, `keep_id` (the group's largest id), `group_size`, `kept`, `text_sha256` (of
     the lower-cased text) and `text_hash`. Chunks have `chunk_bytes` on average. The result depends

@@ -147,7 +147,8 @@ class _LineParser(HTMLParser):
             if not name.startswith(_QUALIFIERS)
             for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", name)
         }
-        if (tag == "header" or "header" in words) and not self._open["article"] + self._open["main"]:
+        in_article = self._open["article"] or self._open["main"]
+        if (tag == "header" or "header" in words) and not in_article:
             return words.isdisjoint(("article", "entry", "post"))
         return tag in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(words)
 

@@ -115,7 +115,8 @@ def _containers(lines: list[Line], blocks: list[Element]) -> list[Element]:
         settled = outer.tag == "article" or (outer.tag == "main" and block.tag != "article")
         # A division around a single line is a paragraph by another name.
         holds_lines = block.tag != "div" or block.end_line - block.first_line > 1
-        holders[block] = block if block.tag in _CONTAINERS and holds_lines and not settled else outer
+        is_container = block.tag in _CONTAINERS and holds_lines
+        holders[block] = block if is_container and not settled else outer
     return [holders[line.block] for line in lines]
 
 

@@ -90,7 +90,7 @@ class NgramFeatures:
 
 @dataclass(frozen=True)
 class LicenseModel:
-    """Calibrated weights by feature and class, and each family's templates as sets of word pairs."""
+    """Calibrated weights by feature and class, and the word pairs of each family's templates."""
 
     features: NgramFeatures
     weights: np.ndarray
@@ -114,7 +114,8 @@ class LicenseModel:
         return notices
 
     def _probabilities(self, rows: np.ndarray, terms: np.ndarray, count: int) -> np.ndarray:
-        return softmax(_sum_rows(*self.features.present(rows, terms), self.weights, count) + self.bias)
+        present = self.features.present(rows, terms)
+        return softmax(_sum_rows(*present, self.weights, count) + self.bias)
 
     def _notices(self, terms: np.ndarray, paragraph: re.Match) -> Iterator[Notice]:
         """Classify a paragraph, and again without each confirmed notice: it may hold several."""
@@ -136,7 +137,7 @@ class LicenseModel:
 
 
 def train_license_model(
-    documents: DataFrame, background_paragraphs: int = 2000, examples_per_family: int = 250
+    documents: DataFrame, background_paragraphs: int = 2000, examples_per_family: int = 400
 ) -> LicenseModel:
     """Fit the classifier, with ordinary text from the `text` of `documents`, which may be empty.
 

@@ -40,7 +40,7 @@ _SPAN_FIELDS = {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "de
 
 
 class Secret(NamedTuple):
-    """A span in code points, `end` exclusive. `detail` names what a confirmed secret proved to be."""
+    """A span in code points, `end` exclusive. `detail` says what it was confirmed to be."""
 
     kind: str
     start: int
@@ -97,7 +97,7 @@ def find_secrets(text: str) -> list[Secret]:
         if len(match[1]) >= min_length
     ]
     secrets += _signed_tokens(text)
-    # Escaped line breaks and the dashes of armour lines are no part of a run. Offsets stay the same.
+    # Escaped line breaks and the dashes of armour lines are no part of a run. No offset changes.
     bare = text.replace("\\n", "  ").replace("\\r", "  ").replace("-----", ".....")
     for encoding in _ENCODINGS:
         secrets += _encoded_secrets(bare, encoding)

@@ -10,7 +10,7 @@ from tillbook.quality.files import quarantine
 from tillbook.schema import HEADER
 from tillbook.sources.batches import BatchFolder
 from tillbook.sources.keyed_table import KeyedTable
-from tillbook.workspace import scratch_folder, shared_folder
+from tillbook.workspace import scratch_folder, shared_folder, task_width
 
 
 def leave_half_written(folder):
@@ -108,3 +108,12 @@ def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+@pytest.mark.parametrize(("executors", "width"), [("0", 200), ("500", 2000)])
+def test_a_cluster_that_is_still_starting_is_planned_for_at_its_full_width(executors, width):
+    # A stand-in for a session that has no executors yet.
+    context = SimpleNamespace(master="yarn", defaultParallelism=2)
+    settings = {"spark.sql.shuffle.partitions": "200", "spark.executor.cores": "4"}
+    settings["spark.dynamicAllocation.maxExecutors"] = executors
+    assert task_width(SimpleNamespace(conf=settings, sparkContext=context)) == width

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.schema import SUMMARY_KEYS, SUMMARY_TYPES, ddl
 from tillbook.sources.batches import empty_frame
-from tillbook.workspace import list_matches
+from tillbook.workspace import list_matches, task_width
 
 
 def publish_summary(summary: DataFrame, path: str) -> None:
@@ -43,7 +43,7 @@ def read_summary(
 def _write(summary: DataFrame, path: str, overwrite: str) -> None:
     # Ranges over all five keys order the output and keep each date in few files, yet let a heavy
     # date spread over tasks. Their number is stated because the cost is per folder, not per byte.
-    ranges = summary.sparkSession.sparkContext.defaultParallelism
+    ranges = task_width(summary.sparkSession)
     (
         summary.repartitionByRange(ranges, *SUMMARY_KEYS)
         .sortWithinPartitions(*SUMMARY_KEYS)

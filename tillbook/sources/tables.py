@@ -4,13 +4,12 @@ Schemas are fixed, so no file is opened to plan a query. Stored times carry no z
 declaring them as `timestamp` reads them as that instant in any session.
 """
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.cleaning import clean_transactions, with_finite_amounts
 from tillbook.schema import FIELD_TYPES, RECORD_TYPES, ddl
+from tillbook.sources.file_streams import batch_size, every_file
 from tillbook.workspace import scratch_folder
 
 SCHEMAS = {
@@ -38,12 +37,12 @@ def stream_table(
     spark: SparkSession, tables_dir: str, name: str, files_per_batch: int
 ) -> DataFrame:
     """A table that is stored as a folder, as a stream of the files that it has and gains."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    reader = every_file(spark.readStream.schema(SCHEMAS[name]), files_per_batch)
     return reader.parquet(table_path(tables_dir, name))
 
 
 def replay_table(spark: SparkSession, tables_dir: str, name: str, batches: int) -> DataFrame:
-    """A whole table as a stream of about `batches` batches.
+    """A whole table as a stream of about `batches` batches, or of more if it is very large.
 
     A table of many files is streamed where it lies. One of few files is first cut into more, each
     a run of neighbouring rows, as deliveries would be.
@@ -55,8 +54,8 @@ def replay_table(spark: SparkSession, tables_dir: str, name: str, batches: int)
         runs = batches * spark.sparkContext.defaultParallelism
         run = F.expr(f"int(_metadata.row_index * {runs * files} div {max(table.count(), 1)})")
         table.repartitionById(runs, run).write.parquet(table_path(tables_dir, name))
-        files = len(read_table(spark, tables_dir, name).inputFiles())
-    return stream_table(spark, tables_dir, name, math.ceil(files / batches))
+    files_per_batch = batch_size(spark, table_path(tables_dir, name), batches)
+    return stream_table(spark, tables_dir, name, files_per_batch)
 
 
 def raw_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,10 +1,9 @@
 """The streams, fed from a folder of stored tables until these are used up."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.sources.csv_feed import read_transactions, stream_transactions
+from tillbook.sources.csv_feed import stream_transactions
+from tillbook.sources.file_streams import batch_size
 from tillbook.sources.landing import restore_files
 from tillbook.sources.tables import read_table, replay_table, valid_transactions
 from tillbook.streaming.intake import Deduplicator, Router
@@ -20,8 +19,7 @@ def stream_csv_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily summary, updated as CSV files arrive in a landing folder."""
     landing = f"{scratch_folder(spark, 'landing')}/files"
     restore_files(read_table(spark, tables_dir, "landing_lines"), landing)
-    files = len(read_transactions(spark, landing).inputFiles())
-    records = stream_transactions(spark, landing, max(math.ceil(files / BATCHES), 1))
+    records = stream_transactions(spark, landing, batch_size(spark, landing, BATCHES))
     job = LandingSummary(spark, scratch_folder(spark, "landing-summary"))
     job.start(records).awaitTermination()
     return job.read()

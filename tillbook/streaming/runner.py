@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillbook.sources.keyed_table import KeyedTable
+from tillbook.workspace import task_width
 
 
 class StreamJob:
@@ -57,7 +58,7 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
     its rows would cost one more lookup for each that is written.
     """
     defaults = {
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.shuffle.partitions": str(task_width(spark)),
         "spark.sql.streaming.stateStore.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),

@@ -18,7 +18,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not _is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tillbook-"))
     return context.getCheckpointDir()
@@ -47,6 +47,33 @@ def list_matches(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
 
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller has made in this run."""
+    file_system, path = _resolve(spark, folder)
+    if not file_system.delete(path, True):
+        raise OSError(f"{folder} could not be removed")
+
+
+def stored_bytes(spark: SparkSession, location: str) -> int:
+    """The size of a file, or of all files under a folder."""
+    file_system, path = _resolve(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
+def task_width(spark: SparkSession) -> int:
+    """How many tasks to plan for where their number can't follow the data later.
+
+    A cluster that allocates executors on demand may have next to none at this moment, so its
+    settings count as well as its present cores.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if _is_local(spark):
+        return cores
+    executors = min(int(spark.conf.get("spark.dynamicAllocation.maxExecutors", "0")), 2000)
+    planned_cores = executors * int(spark.conf.get("spark.executor.cores", "1"))
+    return max(cores, planned_cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def check_apart(spark: SparkSession, input_path: str, output_path: str) -> None:
     """Refuse an output that would replace the input, or be read as input by the next run."""
     folders = []
@@ -58,6 +85,10 @@ def check_apart(spark: SparkSession, input_path: str, output_path: str) -> None:
         raise ValueError(f"the output {output_path} overlaps the input {input_path}")
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

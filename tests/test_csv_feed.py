@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import archive, assert_same_rows, csv_line, frame, record
-from tillbook import read_transactions, write_transactions
+from tillbook import read_transactions, run_daily_summary, write_transactions
 from tillbook.quality.files import recover_records
 from tillbook.schema import CORRUPT_RECORD, FIELDS, HEADER
 from tillbook.sources.landing import landed_records, restore_files
@@ -49,11 +49,23 @@ def test_blank_lines_and_the_first_line_are_not_records(spark, tmp_path, line_en
     assert [(row.quantity, row.status) for row in rows] == [(2, "completed")]
 
 
-def test_a_file_without_line_ends_is_one_malformed_record(spark, tmp_path):
-    lines = [HEADER, csv_line() * 5000]
+def test_no_line_is_too_wide_to_be_read(spark, tmp_path):
+    commas = "," * 2_000_000
+    wide = [csv_line(quantity=2, country='"a,b"') + commas, csv_line(quantity=3) * 5000, commas]
+    wide.append(csv_line(quantity=4, status=f'"open,"{commas}"'))
+    lines = [HEADER + commas, *wide, csv_line(quantity=5, status=f'"{commas}"')]
     archived = landed_records(frame(spark, archive({"feed.csv": lines}), "landing_lines"))
-    for records in (read_lines(spark, tmp_path, lines), archived):
-        assert_same_rows(records.select(CORRUPT_RECORD), [(lines[1],)])
+    (tmp_path / "feed").mkdir()
+    for records in (read_lines(spark, tmp_path / "feed", lines), archived):
+        found = {row.quantity: row[CORRUPT_RECORD] for row in records.collect()}
+        assert found == dict(zip((2, 3, None, 4, 5), (*wide, None)))
+    assert run_daily_summary(spark, f"{tmp_path}/feed", f"{tmp_path}/summary") == (5, 1)
+
+
+def test_a_file_that_tasks_share_loses_only_its_header(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "4096"})
+    records = read_lines(spark, tmp_path, [HEADER, *(csv_line(quantity=n) for n in range(300))])
+    assert_same_rows(records.select("quantity"), [(n,) for n in range(300)])
 
 
 def test_fields_are_taken_as_written(spark, tmp_path):

@@ -1,54 +1,60 @@
 """The CSV form of the feed: UTF-8, a header line, then twelve fields bound by position."""
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.schema import CORRUPT_RECORD, FIELDS, RECORD_TYPES, ddl
-
-_RECORD_SCHEMA = ddl(RECORD_TYPES)
+from tillbook.sources.file_streams import every_file
 
 # Quotes are escaped by doubling them, as in RFC 4180, so a backslash is ordinary text.
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
-# The parser fails outright on a line with more fields than `maxColumns`. A file that has lost its
-# line ends is such a line, and soon exceeds Spark's default.
-_LINE_OPTIONS = _DIALECT | {
+# The parser fails outright on a line with more fields than this. Shorter lines can't have as many.
+_MAX_FIELDS = 4096
+_RECORD_OPTIONS = _DIALECT | {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": CORRUPT_RECORD,
-    "maxColumns": "1000000",
+    "maxColumns": str(_MAX_FIELDS),
 }
 
-# With column pruning the parser no longer counts fields, and lets 11 or 13 of them through.
-_FILE_OPTIONS = _LINE_OPTIONS | {
+# No line holds a line end, so with these as separator and quote every line is one field. Unlike the
+# text reader, the CSV reader skips each file's header, even where tasks share a file.
+_WHOLE_LINE_OPTIONS = _DIALECT | {
+    "sep": "\r",
+    "quote": "\n",
+    "escape": "\n",
     "header": "true",
-    "columnPruning": "false",
     "recursiveFileLookup": "true",
 }
 
 
 def read_transactions(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV file, or all files under a folder, without failing on bad records.
+    """Read a CSV file, or all files under a folder, without failing on any line.
 
     Blank lines and the first non-blank line of each file are skipped. A record with the wrong
     number of fields or an unreadable number keeps the fields that parse, and its whole line in
     `_corrupt_record`.
     """
-    return _always_parse_numbers(
-        spark.read.schema(_RECORD_SCHEMA).options(**_FILE_OPTIONS).csv(path)
-    )
+    lines = spark.read.schema("line_text string").options(**_WHOLE_LINE_OPTIONS).csv(path)
+    return parse_lines(lines).drop("line_text")
 
 
 def stream_transactions(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
     """Like `read_transactions`, as a stream of the files that arrive under a folder."""
-    reader = spark.readStream.schema(_RECORD_SCHEMA).options(**_FILE_OPTIONS)
-    return _always_parse_numbers(reader.option("maxFilesPerTrigger", files_per_batch).csv(path))
+    reader = spark.readStream.schema("line_text string").options(**_WHOLE_LINE_OPTIONS)
+    return parse_lines(every_file(reader, files_per_batch).csv(path)).drop("line_text")
 
 
 def parse_lines(lines: DataFrame, separator: str = ",") -> DataFrame:
-    """Add the record that each `line_text` holds, by the same rules as `read_transactions`."""
-    record = F.from_csv("line_text", _RECORD_SCHEMA, _LINE_OPTIONS | {"sep": separator})
+    """Add the record that each `line_text` holds."""
+    line, head = F.col("line_text"), _parsable_head(separator)
+    record = F.from_csv(head, ddl(RECORD_TYPES), _RECORD_OPTIONS | {"sep": separator})
+    is_malformed = F.col(CORRUPT_RECORD).isNotNull() | (F.octet_length(head) < F.octet_length(line))
     # Filters can't move below a generator, so each line is parsed once, not once per condition.
-    return lines.select("*", F.inline(F.array(record)))
+    records = lines.select("*", F.inline(F.array(record)))
+    return records.withColumn(CORRUPT_RECORD, F.when(is_malformed, line))
 
 
 def write_transactions(transactions: DataFrame, path: str) -> None:
@@ -58,14 +64,10 @@ def write_transactions(transactions: DataFrame, path: str) -> None:
     fields.write.options(**_DIALECT).csv(path, mode="overwrite", header=True, emptyValue="")
 
 
-def _always_parse_numbers(records: DataFrame) -> DataFrame:
-    """Tie `_corrupt_record` to the numeric fields without changing its value.
-
-    Spark converts only the fields that a query uses, so an unreadable number would otherwise go
-    unnoticed whenever its column is not selected.
-    """
-    suspect = F.expr(
-        f"{CORRUPT_RECORD} IS NOT NULL"
-        " OR quantity IS NULL OR unit_price IS NULL OR discount_pct IS NULL"
-    )
-    return records.withColumn(CORRUPT_RECORD, F.when(suspect, F.col(CORRUPT_RECORD)))
+def _parsable_head(separator: str) -> Column:
+    """A long line up to its first surplus or badly quoted field; any other line whole."""
+    end = re.escape(separator)
+    quoted, plain = r'"(?:[^"]++|"")*+"', f"[^{end}]*+"
+    fields = rf'^(?:(?:{quoted}|(?!"){plain}){end}){{0,{len(FIELDS)}}}+(?:{quoted}\z|{plain})'
+    is_short = F.octet_length("line_text") < _MAX_FIELDS
+    return F.when(is_short, F.col("line_text")).otherwise(F.regexp_extract("line_text", fields, 0))

@@ -1,12 +1,13 @@
 """The deterministic sample feed."""
 
+import numpy as np
 import pytest
 
-from tests.support import assert_same_table
+from tests.support import assert_same_table, frame
 from tillbook import clean_transactions, generate_transactions, read_transactions, write_sample
 from tillbook.plans.daily_summary import summarize_and_count
 from tillbook.schema import FIELDS, HEADER
-from tillbook.sources.sample import RECORDS_PER_CALENDAR, sample_records
+from tillbook.sources.sample import LAST_VALID_RECORD, sample_records
 
 
 def test_the_default_sample_has_its_known_lines_and_totals(spark, tmp_path):
@@ -44,12 +45,20 @@ def test_typed_records_equal_those_read_from_replaced_files(spark, tmp_path):
     assert_same_table(generate_transactions(spark, 500), from_files)
 
 
-def test_records_stay_valid_when_the_calendar_runs_out(spark):
-    records = sample_records(spark.range(RECORDS_PER_CALENDAR, RECORDS_PER_CALENDAR + 2))
-    assert clean_transactions(records).select("transaction_id", "event_ts").collect() == [
+def test_the_clock_runs_on_beyond_the_last_valid_record(spark):
+    records = sample_records(spark.range(LAST_VALID_RECORD, LAST_VALID_RECORD + 2))
+    assert records.select("transaction_id", "event_ts").collect() == [
         ("tx-381249557", "9999-12-31T23:56:00"),
-        ("tx-381249558", "2026-05-01T00:00:00"),
+        ("tx-381249558", "+10000-01-01T00:07:00"),
     ]
+    assert clean_transactions(records).select("transaction_id").collect() == [("tx-381249557",)]
+
+
+def test_the_clock_is_right_at_any_record_number(spark):
+    numbers = [19_125_426, 19_125_427, *(7**power for power in range(17))]
+    times = np.datetime64("2026-05-01T00:00:00") + (np.array(numbers) - 1) * np.timedelta64(11, "m")
+    records = sample_records(frame(spark, [(n,) for n in numbers], "id bigint")).collect()
+    assert [row.event_ts.lstrip("+") for row in records] == list(map(str, times))
 
 
 @pytest.mark.parametrize("row_count", [0, -1, 2.5, "7", True])

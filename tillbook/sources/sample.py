@@ -40,8 +40,11 @@ CUSTOMER_COUNT = 5000
 FIRST_SALE = datetime(2026, 5, 1)
 MINUTES_APART = 11
 
-# The feed's timestamps end with the year 9999. After this many records the clock starts over.
-RECORDS_PER_CALENDAR = (datetime.max - FIRST_SALE) // timedelta(minutes=MINUTES_APART) + 1
+# Later records are dated beyond the year 9999, which the feed's form of timestamp can't express.
+LAST_VALID_RECORD = (datetime.max - FIRST_SALE) // timedelta(minutes=MINUTES_APART) + 1
+
+# The Gregorian calendar repeats itself every 400 years.
+_CYCLE_YEARS, _CYCLE_MINUTES = 400, 146_097 * 24 * 60
 
 
 def generate_transactions(spark: SparkSession, row_count: int = DEFAULT_ROW_COUNT) -> DataFrame:
@@ -65,7 +68,7 @@ def sample_records(numbers: DataFrame) -> DataFrame:
     return numbers.select(
         _padded("tx-", n, 6).alias("transaction_id"),
         _padded("cust-", n % CUSTOMER_COUNT + 1, 5).alias("customer_id"),
-        _clock_text((n - 1) % RECORDS_PER_CALENDAR * MINUTES_APART).alias("event_ts"),
+        _clock_text((n - 1) * MINUTES_APART).alias("event_ts"),
         _cycle(regions, n - 1).alias("region"),
         _cycle(countries, n - 1).alias("country"),
         _cycle(product_ids, n).alias("product_id"),
@@ -86,7 +89,8 @@ def check_row_count(row_count: int) -> int:
 
 
 def _record_numbers(spark: SparkSession, row_count: int) -> DataFrame:
-    check_row_count(row_count)
+    if check_row_count(row_count) > LAST_VALID_RECORD:
+        logger.warning("records beyond number %d will fail validation", LAST_VALID_RECORD)
     tasks = max(spark.sparkContext.defaultParallelism, row_count // MAX_ROWS_PER_TASK)
     return spark.range(1, row_count + 1, numPartitions=tasks)
 
@@ -102,7 +106,13 @@ def _padded(prefix: str, number: Column, width: int) -> Column:
 
 
 def _clock_text(minutes: Column) -> Column:
-    # Casting a zoneless time to text ignores clock changes, which `date_format` would apply.
+    """The time so long after the first sale. Years above 9999 get a sign and all their digits."""
+    in_cycle = minutes % _CYCLE_MINUTES
     start = F.lit(FIRST_SALE.isoformat()).cast("timestamp_ntz")
-    moment = start + minutes * F.expr("INTERVAL 1 MINUTE")
-    return F.overlay(moment.cast("string"), F.lit("T"), 11)
+    moment = start + in_cycle * F.expr("INTERVAL 1 MINUTE")
+    # Casting a zoneless time to text ignores clock changes, which `date_format` would apply.
+    text = F.overlay(moment.cast("string"), F.lit("T"), 11)
+    # Whole cycles are added to the year alone, so the clock outlasts Spark's own timestamps.
+    year = F.year(moment) + ((minutes - in_cycle) / _CYCLE_MINUTES).cast("bigint") * _CYCLE_YEARS
+    later = F.concat_ws("", F.when(year > 9999, "+"), year, F.substring(text, 5, 15))
+    return F.when(minutes < _CYCLE_MINUTES, text).otherwise(later)

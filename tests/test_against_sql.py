@@ -43,5 +43,5 @@ def test_query_returns_what_its_statement_says(spark, tables_dir, name):
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_copes_with_empty_tables(spark, empty_tables, name):
-    fixed_rows = {"row_count_audit": 1, "column_profile": 12}
+    fixed_rows = {"row_count_audit": 1, "column_profile": 12, "open_day_estimates": 42}
     assert len(QUERIES[name](spark, empty_tables).collect()) == fixed_rows.get(name, 0)

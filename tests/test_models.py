@@ -1,8 +1,9 @@
 """The models: accuracy on held-out rows, no use of the future, and thin or odd input."""
 
+import math
 import random
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -99,6 +100,28 @@ def test_the_forecast_follows_weekdays_and_ignores_peaks_strays_and_the_future(s
     )
 
 
+def test_the_forecast_learns_from_all_history_as_far_as_its_weights_reach(spark):
+    # Mondays brought 50 for forty weeks, and like every other day 10 in the twenty weeks since.
+    ages = range(1, 7 * 60)
+    rows = [
+        record(event_ts=f"{CUTOFF - timedelta(age)}T00:00:00", quantity=quantity)
+        for age in ages
+        for quantity in [5 if age % 7 == 0 and age > 140 else 1]
+    ]
+    sales, markets = cleaned(spark, rows), frame(spark, [("US", "NA")], "markets")
+    for half_life_days, monday in ((56, 10), (10_000, 50)):
+        (row,) = forecast_revenue(sales, markets, CUTOFF, 1, half_life_days).collect()
+        assert row.forecast_revenue == monday
+
+
+def test_days_lost_to_an_outage_are_estimated_from_their_weekday(spark, data_dir):
+    final = valid_transactions(spark, f"{data_dir}/sf0.1").groupBy("event_date").count()
+    estimates = queries.open_day_estimates(spark, f"{data_dir}/sf0.1", date(2024, 1, 18))
+    days = estimates.join(final, "event_date").orderBy("event_date").collect()
+    assert [row.stalled for row in days] == [False] * 39 + [True] * 3
+    assert all(row.expected_count == pytest.approx(row["count"], rel=0.3) for row in days)
+
+
 def test_open_day_estimates_come_closer_to_the_final_counts(spark, data_dir):
     final = valid_transactions(spark, f"{data_dir}/sf0.1").groupBy("event_date").count()
     estimates = queries.open_day_estimates(spark, f"{data_dir}/sf0.1")
@@ -125,6 +148,18 @@ def test_customers_who_are_all_alike_share_one_segment(spark):
     assert_same_rows(segments, [(name, 1, 10.0, 0.0, 0) for name in "abc"])
 
 
+def test_a_constant_discount_has_no_say_in_the_segments(spark):
+    def segments(discount):
+        rows = [
+            record(customer_id=str(n), unit_price=n % 7 * 9 / (1 - discount), discount_pct=discount)
+            for n in range(200)
+            for _ in range(n % 8 + 1)
+        ]
+        return segment_customers(cleaned(spark, rows), starts=1).drop("mean_discount")
+
+    assert_same_rows(segments(0.1), segments(0.0))
+
+
 def test_a_customer_whose_total_overflows_gets_a_segment_of_their_own(spark):
     rows = [record(customer_id="a"), *[record(customer_id="b", unit_price=1e308)] * 2]
     assert segment_customers(cleaned(spark, rows)).select("segment").distinct().count() == 2
@@ -177,16 +212,27 @@ def test_planted_oddities_rank_first_with_their_reasons(spark):
         "discount_for_category": {"discount_pct": 0.9},
         "hour_for_region": {"event_ts": "2024-01-10T03:00:00"},
         "country_for_customer": {"country": None},
+        "amount_not_finite": {"unit_price": math.nan, "product_id": "new", "customer_id": "other"},
     }
     rows += [record(transaction_id=reason, **changes) for reason, changes in planted.items()]
     rows.append(record(transaction_id="first visit", customer_id="new", country="IS"))
 
     scores = score_transactions(cleaned(spark, rows))
-    ranked = rank_for_review(scores, times_rarer=1).orderBy("review_rank").collect()
-    assert [row.review_rank for row in ranked] == list(range(1, len(rows) + 1))
+    ranked = rank_for_review(scores).orderBy(F.asc_nulls_last("review_rank")).collect()
+    unusual = sum(row.score > 0 for row in ranked)
+    ranks = [*range(1, unusual + 1), *[None] * (len(rows) - unusual)]
+    assert [row.review_rank for row in ranked] == ranks
     assert [row.score for row in ranked] == sorted((row.score for row in ranked), reverse=True)
     assert all(row.transaction_id == row.main_reason for row in ranked[: len(planted)])
     assert all(row.score < 1 for row in ranked[len(planted) :])
+    assert [row.transaction_id for row in ranked if row.is_extreme] == ["amount_not_finite"]
+
 
-    ranks = [row.review_rank for row in rank_for_review(scores, times_rarer=10).collect()]
-    assert Counter(ranks) == {1: 1, 2: 1, 3: 1, 4: 1, None: len(rows) - len(planted)}
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_the_review_queue_is_filled_at_any_size_and_led_by_non_finite_amounts(
+    spark, data_dir, scale
+):
+    rows = queries.unusual_transaction_scores(spark, f"{data_dir}/{scale}").collect()
+    assert sum(row.review_rank is not None for row in rows) > 50
+    non_finite = sorted(row.review_rank for row in rows if not math.isfinite(row.net_amount))
+    assert non_finite == list(range(1, len(non_finite) + 1))

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import cents, total
+from tillbook.functions.times import sold_before
 from tillbook.operators.ordered import nearest_rank, order_statistics, scan_in_order
 from tillbook.workspace import checkpoint
 
@@ -60,7 +61,7 @@ def rfm_scores(sales: DataFrame, as_of: date) -> DataFrame:
     the number of quintile values the customer beats, so twelve values score everyone.
     """
     customers = checkpoint(
-        sales.where(F.col("event_date") < as_of)
+        sales.where(sold_before(as_of))
         .groupBy("customer_id")
         .agg(
             F.datediff(F.lit(as_of), F.max("event_date")).alias("recency_days"),

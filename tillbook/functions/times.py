@@ -1,5 +1,7 @@
 """Time arithmetic in UTC, whatever zone the Spark session is set to."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,6 +33,15 @@ def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date(period_number(time, DAY).cast("int"))
 
 
+def sold_before(day: date) -> Column:
+    """Whether a valid record is dated before `day`.
+
+    Valid timestamps sort as text, and a condition on the stored text reaches the file scan, which
+    one on the derived date does not.
+    """
+    return F.col("event_ts") < day.isoformat()
+
+
 def event_month() -> Column:
     """The first day of the month of `event_date`."""
     return F.trunc("event_date", "month").alias("event_month")

@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import cents
-from tillbook.functions.times import utc_date
+from tillbook.functions.times import sold_before, utc_date
 from tillbook.workspace import checkpoint
 
+# A day with less than this share of the records that should be in by now is stalled.
+STALLED_SHARE = 0.1
+
 
 def estimate_open_days(
     sales: DataFrame, as_of: date, open_days: int = 42, learning_days: int = 56
@@ -17,34 +20,49 @@ def estimate_open_days(
 
     Only records delivered before `as_of` are used. The `learning_days` before the open ones count
     as closed, and show what share of a day's records has arrived by each age. Their median share
-    is taken, so that a past outage doesn't pass for the rule. Without closed days the estimates
-    are null.
+    is taken, so that a past outage doesn't pass for the rule. A day of which next to nothing has
+    arrived is `stalled`, and expected to come to what its weekday usually does. Every open day has
+    a row; without closed days the estimates are null.
     """
-    span = open_days + learning_days
     day, delivered = F.col("event_date"), utc_date("received_at")
     arrivals = checkpoint(
-        sales.where(day.between(as_of - timedelta(span), as_of - timedelta(1)))
+        sales.where(sold_before(as_of) & ~sold_before(as_of - timedelta(open_days + learning_days)))
         .where(delivered < as_of)
         .groupBy(day, F.greatest(F.datediff(delivered, day), F.lit(0)).alias("delay"))
         .agg(F.count("*").alias("count"), F.sum(cents()).alias("cents"))
         .withColumn("age", F.datediff(F.lit(as_of), day))
     )
-    is_open = F.col("age") <= open_days
+    is_closed = F.col("age") > open_days
     curve = (
-        arrivals.where(~is_open)
+        arrivals.where(is_closed)
         .withColumn("age", F.explode(F.sequence(F.lit(1), F.lit(open_days))))
         .groupBy("age", "event_date")
         .agg(F.expr("sum(if(delay < age, count, 0)) / sum(count) AS share"))
         .groupBy("age")
         .agg(F.median("share").alias("completeness"))
     )
-    known = arrivals.where(is_open).groupBy("event_date", "age")
-    known = known.agg(F.sum("count").alias("count"), F.expr("sum(cents) / 100 AS revenue"))
-    return known.join(curve, "age", "left").selectExpr(
-        "event_date",
-        "count AS known_count",
-        "revenue AS known_revenue",
-        "completeness",
-        "try_divide(count, completeness) AS expected_count",
-        "try_divide(revenue, completeness) AS expected_revenue",
+    known = arrivals.groupBy("age").agg(
+        F.sum("count").alias("count"), F.expr("sum(cents) / 100 AS revenue")
+    )
+    weekday = F.expr("age % 7 AS weekday")
+    usual = known.where(is_closed).groupBy(weekday)
+    usual = usual.agg(*(F.median(name).alias(f"usual_{name}") for name in ("count", "revenue")))
+    return (
+        sales.sparkSession.range(1, open_days + 1, numPartitions=1)
+        .selectExpr("int(id) AS age")
+        .select("age", weekday, F.date_sub(F.lit(as_of), "age").alias("event_date"))
+        .join(known, "age", "left")
+        .join(curve, "age", "left")
+        .join(usual, "weekday", "left")
+        .selectExpr(
+            "event_date",
+            "nvl(count, 0) AS known_count",
+            "nvl(revenue, 0) AS known_revenue",
+            "completeness",
+            f"(known_count <= {STALLED_SHARE}D * completeness * usual_count) IS TRUE AS stalled",
+            *(
+                f"if(stalled, usual_{name}, try_divide(known_{name}, completeness)) expected_{name}"
+                for name in ("count", "revenue")
+            ),
+        )
     )

@@ -6,54 +6,94 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import cents
+from tillbook.functions.times import sold_before
+from tillbook.workspace import checkpoint
 
-PROFILE_DAYS = 16 * 7
 LEVEL_DAYS = 4 * 7
+# After this many days without a sale a region counts as closed, not as selling nothing.
+CLOSED_AFTER_DAYS = 8 * 7
+# Fewer days with sales than this between two closures come from a till with a wrong clock.
+MIN_SEASON_DAYS = 7
 
 
 def forecast_revenue(
-    sales: DataFrame, markets: DataFrame, cutoff: date, horizon_days: int = 28
+    sales: DataFrame,
+    markets: DataFrame,
+    cutoff: date,
+    horizon_days: int = 28,
+    half_life_days: float = 56,
 ) -> DataFrame:
     """Forecast each region's net revenue from `cutoff` on, beside the outcome and a flat baseline.
 
     The forecast is the region's usual revenue on that weekday, times how its latest weeks compare
-    with the usual. Both are medians, so that sale days and holidays don't carry forward. The
-    baseline is the mean of the latest weeks. Each region's windows hold a fixed number of days.
+    with the usual. The usual comes from its whole trading history, in which a day's weight halves
+    every `half_life_days`. Both are medians, so that sale days and holidays don't carry forward.
+    The baseline is the mean of the latest weeks. No window holds more than one row per day.
     """
-    first, last = cutoff - timedelta(PROFILE_DAYS), cutoff + timedelta(horizon_days - 1)
-    day = F.col("event_date")
-    daily = (
-        sales.where(day.between(first, last))
+    day, last = F.col("event_date"), cutoff + timedelta(horizon_days - 1)
+    regions = markets.select("region").distinct()
+    daily = checkpoint(
+        sales.where(sold_before(last + timedelta(1)))
         .groupBy("region", "event_date")
         .agg(F.sum(cents()).alias("cents"))
+        .join(regions, "region", "left_semi")
     )
-    series = (
-        markets.select("region")
-        .distinct()
-        .withColumn("event_date", F.explode(F.sequence(F.lit(first), F.lit(last))))
-        .join(daily, ["region", "event_date"], "left")
-        .fillna(0, ["cents"])
-    )
+    history = _trading_days(daily.where(day < cutoff), cutoff).withColumn("weekday", F.weekday(day))
+    usual = _usual_revenue(history, half_life_days)
 
-    region = Window.partitionBy("region")
-    same_weekday = Window.partitionBy("region", F.weekday(day))
-    revenue = F.col("cents") / 100
-    past = day < cutoff
-    latest = past & (day >= cutoff - timedelta(LEVEL_DAYS))
-    # The days before a region's first sale say nothing about its usual day.
-    trading = past & (day >= F.col("opened"))
-    level = F.median(F.when(trading & latest, F.try_divide(revenue, "usual"))).over(region)
-    forecast = F.coalesce("usual", F.lit(0.0)) * F.coalesce(level, F.lit(1.0))
-    baseline = F.sum(F.when(latest, F.col("cents"))).over(region) / 100 / LEVEL_DAYS
+    latest = day.between(cutoff - timedelta(LEVEL_DAYS), cutoff - timedelta(1))
+    levels = (
+        history.where(latest)
+        .join(usual, ["region", "weekday"])
+        .groupBy("region")
+        .agg(F.expr("median(try_divide(revenue, usual)) AS level"))
+    )
+    baselines = daily.where(latest).groupBy("region").agg(F.sum("cents").alias("latest_cents"))
     return (
-        series.withColumn("opened", F.min(F.when(past & (revenue > 0), day)).over(region))
-        .withColumn("usual", F.median(F.when(trading, revenue)).over(same_weekday))
-        .select(
+        regions.withColumn("event_date", F.explode(F.sequence(F.lit(cutoff), F.lit(last))))
+        .withColumn("weekday", F.weekday(day))
+        .join(daily, ["region", "event_date"], "left")
+        .join(usual, ["region", "weekday"], "left")
+        .join(levels, "region", "left")
+        .join(baselines, "region", "left")
+        .selectExpr(
             "region",
-            day.alias("forecast_date"),
-            revenue.alias("actual_revenue"),
-            baseline.alias("baseline_revenue"),
-            forecast.alias("forecast_revenue"),
+            "event_date AS forecast_date",
+            "nvl(cents, 0) / 100 AS actual_revenue",
+            f"nvl(latest_cents, 0) / 100 / {LEVEL_DAYS} AS baseline_revenue",
+            "nvl(usual * level, 0) AS forecast_revenue",
         )
-        .where(F.col("forecast_date") >= cutoff)
+    )
+
+
+def _trading_days(daily: DataFrame, cutoff: date) -> DataFrame:
+    """The `revenue` of every day on which a region was open, 0 if it sold nothing."""
+    day, in_order = F.col("event_date"), Window.partitionBy("region").orderBy("event_date")
+    closes = F.col("gap") > CLOSED_AFTER_DAYS
+    from_here_on = Window.partitionBy("region").orderBy(day.desc())
+    next_sale = F.coalesce(F.lead(day).over(in_order), F.lit(cutoff))
+    seasons = (
+        daily.withColumn("gap", F.datediff(next_sale, day))
+        .withColumn("seasons_ago", F.count_if(closes).over(from_here_on))
+        .withColumn("days", F.count("*").over(Window.partitionBy("region", "seasons_ago")))
+        .where(f"seasons_ago = 0 OR days >= {MIN_SEASON_DAYS}")
+    )
+    days_on = F.sequence(F.lit(0), F.when(closes, 0).otherwise(F.col("gap") - 1))
+    return seasons.withColumn("days_on", F.explode(days_on)).selectExpr(
+        "region",
+        "date_add(event_date, days_on) AS event_date",
+        "if(days_on = 0, cents / 100, 0) AS revenue",
+    )
+
+
+def _usual_revenue(history: DataFrame, half_life_days: float) -> DataFrame:
+    """Per region and weekday, the median revenue when recent days weigh more."""
+    alike = Window.partitionBy("region", "weekday")
+    age = F.datediff(F.max("event_date").over(alike), "event_date")
+    below = F.sum("weight").over(alike.orderBy("revenue", "event_date"))
+    return (
+        history.withColumn("weight", F.pow(0.5, age / half_life_days))
+        .withColumn("past_half", below * 2 >= F.sum("weight").over(alike))
+        .groupBy("region", "weekday")
+        .agg(F.expr("min(revenue) FILTER (WHERE past_half) AS usual"))
     )

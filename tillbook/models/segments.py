@@ -17,11 +17,14 @@ def segment_customers(sales: DataFrame, segments: int = 5, starts: int = 3) -> D
 
     The outcome of k-means depends on where it starts, so the best of several starts is kept.
     """
+    # The mean of equal values must be that value, which adding them up would not ensure.
+    lowest, highest = F.min("discount_pct"), F.max("discount_pct")
+    mean_discount = F.when(lowest == highest, lowest).otherwise(F.avg("discount_pct"))
     customers = checkpoint(
         sales.groupBy("customer_id").agg(
             F.count("*").alias("transaction_count"),
             (total() / F.count("*")).alias("mean_amount"),
-            F.avg("discount_pct").alias("mean_discount"),
+            mean_discount.alias("mean_discount"),
         )
     )
     if customers.isEmpty():
@@ -35,12 +38,8 @@ def segment_customers(sales: DataFrame, segments: int = 5, starts: int = 3) -> D
 
 def _standardized_point(customers: DataFrame) -> Column:
     # An axis that never varies can still show a rounding error as its deviation.
-    scales = customers.selectExpr(
-        *(
-            f"array(avg({axis}), if(min({axis}) < max({axis}), stddev_pop({axis}), 0))"
-            for axis in AXES
-        )
-    ).first()
+    scale = "array(avg({0}), if(min({0}) < max({0}) * (1 - 1e-12), stddev_pop({0}), 0))"
+    scales = customers.selectExpr(*map(scale.format, AXES)).first()
     coordinates = (
         (F.expr(axis) - mean) / deviation if deviation else F.lit(0.0)
         for axis, (mean, deviation) in zip(AXES, scales)

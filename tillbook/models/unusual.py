@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import hint_by_size, join_null_safe, with_group_totals
+from tillbook.operators.joins import lookup, with_group_totals
 from tillbook.operators.ordered import number_in_order
 from tillbook.workspace import checkpoint
 
@@ -27,9 +27,12 @@ SIGNALS = {
     "country_for_customer": ("customer_id", "country"),
 }
 
-# Two signals judge the same amount, so only the stronger of them counts.
+# A NaN or infinite amount is never right, so it counts as this rare however short the history is.
+NON_FINITE_RARITY = math.log(1e6)
+
+# Three signals judge the same amount, so only the strongest of them counts.
 SCORE = (
-    "greatest(amount_for_product, amount_for_customer)"
+    "greatest(amount_for_product, amount_for_customer, amount_not_finite)"
     " + discount_for_category + hour_for_region + country_for_customer"
 )
 
@@ -46,32 +49,47 @@ def score_transactions(transactions: DataFrame) -> DataFrame:
     scored = checkpoint(transactions.selectExpr("*", *traits).select(*shown, *judged))
 
     rarities = checkpoint(_rare_traits(scored))
-    for signal, (context, trait) in SIGNALS.items():
-        typed_trait = F.col("trait").try_cast(scored.schema[trait].dataType)
-        rare = rarities.where(F.col("signal") == signal).select("context", typed_trait, "rarity")
-        rare = hint_by_size(rare.toDF(context, trait, signal))
-        scored = join_null_safe(scored, rare, [context, trait], "left")
-
-    strongest = ", ".join(f"struct({name} AS value, '{name}' AS name)" for name in SIGNALS)
-    return scored.fillna(0, list(SIGNALS)).selectExpr(
+    # Customers come first: only their figures grow with the table, and may need a shuffle.
+    for context in sorted({context for context, _ in SIGNALS.values()}):
+        scored = _with_signals(scored, rarities, context)
+
+    signals = [*SIGNALS, "amount_not_finite"]
+    not_finite = F.when(F.isnull("amount_band"), NON_FINITE_RARITY).otherwise(0.0)
+    strongest = ", ".join(f"struct({name} AS value, '{name}' AS name)" for name in signals)
+    return scored.withColumn("amount_not_finite", not_finite).selectExpr(
         *shown,
         f"{SCORE} AS score",
         f"if(score > 0, greatest({strongest}).name, NULL) AS main_reason",
-        *SIGNALS,
+        *signals,
     )
 
 
 def rank_for_review(scores: DataFrame, times_rarer: float = 1000) -> DataFrame:
-    """Number the transactions that are `times_rarer` than a typical one, the most unusual first.
+    """Number all transactions that are unusual at all, the most unusual first.
 
-    The others stay, with a null `review_rank`. Transaction ids must be unique.
+    Typical ones stay, with a null `review_rank`. Those that are `times_rarer` than a typical one
+    are marked `is_extreme`. Transaction ids must be unique.
     """
     stored = checkpoint(scores)
-    unusual = F.col("score") >= math.log(times_rarer)
-    queue = stored.where(unusual).withColumn("worst_first", -F.col("score"))
+    queue = stored.where("score > 0").withColumn("worst_first", -F.col("score"))
     ranked = number_in_order(queue, [], ["worst_first", "transaction_id"], "review_rank")
-    everything = ranked.unionByName(stored.where(~unusual), allowMissingColumns=True)
-    return everything.select("review_rank", *scores.columns)
+    everything = ranked.unionByName(stored.where("score = 0"), allowMissingColumns=True)
+    is_extreme = (F.col("score") >= math.log(times_rarer)).alias("is_extreme")
+    return everything.select("review_rank", is_extreme, *scores.columns)
+
+
+def _with_signals(transactions: DataFrame, rarities: DataFrame, context: str) -> DataFrame:
+    """Add all signals of one context in one join, from a map of its rare traits per signal."""
+    traits = {name: trait for name, (within, trait) in SIGNALS.items() if within == context}
+    entries = "collect_list(struct(array(trait), rarity)) FILTER (WHERE signal = '{}')"
+    maps = (
+        rarities.where(F.col("signal").isin(*traits))
+        .groupBy(F.col("context").alias(context))
+        .agg(*(F.map_from_entries(F.expr(entries.format(name))).alias(name) for name in traits))
+    )
+    # A trait may be null, which a map's key may be only inside an array.
+    values = {name: F.expr(f"nvl({name}[array(string({t}))], 0)") for name, t in traits.items()}
+    return lookup(transactions, maps, [context], "left", nulls_match=True).withColumns(values)
 
 
 def _rare_traits(transactions: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """Days that deserve a second look: late business, silent feeds and unusual volume."""
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import cents
@@ -8,6 +10,8 @@ from tillbook.functions.times import HOUR, LATE_AFTER, period_number, seconds_si
 from tillbook.operators.ordered import nearest_rank, scan_in_order
 from tillbook.workspace import checkpoint
 
+WEEK_HOURS = 7 * 24
+
 
 def late_arrivals(sales: DataFrame) -> DataFrame:
     """Per event date, what was delivered late, and the exact 95th percentile of the delay."""
@@ -29,22 +33,65 @@ def late_arrivals(sales: DataFrame) -> DataFrame:
     )
 
 
-def outages(records: DataFrame, min_hours: int, trickle_percent: int = 10) -> DataFrame:
-    """Runs of `min_hours` or more silent clock hours, between two in which the feed was live.
+def outages(
+    records: DataFrame,
+    as_of: datetime,
+    min_hours: int = 6,
+    min_missing: int = 30,
+    trickle_percent: int = 10,
+) -> DataFrame:
+    """Periods before `as_of` in which less than `trickle_percent` of the usual volume arrived.
 
-    A few records get through even then, so an hour is silent if it has less than `trickle_percent`
-    of the median hour with deliveries. `backlog` counts the records of the hour that ends the run.
+    Each clock hour is held against the mean for that hour of the week. Its shortfall from a trickle
+    is added up until deliveries make it good (Page's CUSUM), so a few stray records don't end an
+    outage. A period counts if it lasts `min_hours` and should have brought `min_missing` records,
+    which quiet hours don't. `backlog` counts the records of the hour that ends it. That and
+    `resumed_at` are null while the outage lasts. The windows hold one row per hour of the calendar.
     """
-    hours = checkpoint(records.groupBy(period_number("received_at", HOUR).alias("hour")).count())
-    usual = hours.agg(F.median("count")).first()[0] or 0
-    live = hours.where(F.col("count") * 100 >= usual * trickle_percent)
-    silences = scan_in_order(live, [], ["hour"], followed=["hour", "count"]).selectExpr(
-        f"timestamp_seconds((hour + 1) * {HOUR}) AS silent_from",
-        f"timestamp_seconds(next_hour * {HOUR}) AS resumed_at",
-        "next_hour - hour - 1 AS silent_hours",
-        "next_count AS backlog",
+    end = int(as_of.timestamp()) // HOUR
+    before_end = records.where(F.col("received_at") < F.timestamp_seconds(F.lit(end * HOUR)))
+    hour = period_number("received_at", HOUR).alias("hour")
+    counts = checkpoint(before_end.groupBy(hour).count())
+    start, weeks = counts.selectExpr(
+        f"nvl(min(hour), {end})", f"count(DISTINCT ({end - 1} - hour) div {WEEK_HOURS})"
+    ).first()
+    calendar = records.sparkSession.range(start, end, numPartitions=1).toDF("hour")
+
+    # Volumes are scaled to whole numbers, which add up exactly.
+    so_far, episode = Window.orderBy("hour"), Window.partitionBy("low")
+    same_hour = Window.partitionBy(F.pmod("hour", WEEK_HOURS))
+    balance = F.sum(F.col("usual") * trickle_percent - F.col("count") * 100 * weeks).over(so_far)
+    significant = min_missing * trickle_percent * weeks
+    episodes = (
+        calendar.join(counts, "hour", "left")
+        .fillna(0)
+        .withColumn("usual", F.sum("count").over(same_hour))
+        .withColumns({"balance": balance, "next_count": F.lead("count").over(so_far)})
+        .withColumn("earlier", F.sum("count").over(so_far) - F.col("count"))
+        .withColumn("low", F.min(F.struct("balance", -F.col("hour"))).over(so_far))
+        .withColumn("shortfall", F.expr("balance - low.balance"))
+        .where("shortfall > 0")
+        .withColumn("worst", F.max(F.struct("shortfall", "hour", "next_count")).over(episode))
+        .groupBy("low", "worst")
+        .agg(
+            F.min("hour").alias("first"),
+            F.min("earlier").alias("earlier"),
+            F.expr("sum(usual) FILTER (WHERE hour <= worst.hour) AS usual"),
+            F.expr("sum(count) FILTER (WHERE hour <= worst.hour) AS records"),
+            F.expr(f"max(shortfall) FILTER (WHERE hour = {end - 1}) AS still_short"),
+        )
+        .withColumn("lasts", F.expr(f"(worst.shortfall - still_short < {significant}) IS TRUE"))
     )
-    return silences.where(F.col("silent_hours") >= min_hours)
+    # Before the feed has got going, silence is no outage.
+    judged = episodes.where(f"worst.shortfall >= {significant} AND earlier >= {min_missing}")
+    return judged.selectExpr(
+        f"timestamp_seconds(first * {HOUR}) AS silent_from",
+        f"if(lasts, NULL, timestamp_seconds((worst.hour + 1) * {HOUR})) AS resumed_at",
+        f"if(lasts, {end}, worst.hour + 1) - first AS silent_hours",
+        f"try_divide(usual, {weeks}) AS expected_records",
+        "records",
+        "if(lasts, NULL, worst.next_count) AS backlog",
+    ).where(F.col("silent_hours") >= min_hours)
 
 
 def volume_anomalies(

@@ -1,5 +1,7 @@
 """The audits, run over a folder of stored tables."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.audits import days, transactions
@@ -12,9 +14,14 @@ def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return days.late_arrivals(finite_sales(spark, tables_dir))
 
 
-def delivery_outages(spark: SparkSession, tables_dir: str, min_hours: int = 6) -> DataFrame:
+def delivery_outages(
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: datetime = datetime(2024, 5, 1, tzinfo=UTC),
+    min_hours: int = 6,
+) -> DataFrame:
     """Periods in which the feed delivered next to nothing, and the backlog that followed each."""
-    return days.outages(raw_transactions(spark, tables_dir), min_hours)
+    return days.outages(raw_transactions(spark, tables_dir), as_of, min_hours)
 
 
 def daily_volume_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:

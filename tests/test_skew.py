@@ -1,44 +1,50 @@
-"""No task may be handed a dominant key's rows, judged by what Spark's event log says it read."""
+"""No task may be handed a dominant key's rows, judged by what Spark's event log says it read.
+
+The joins are made to work as they do on tables whose figures are too large to broadcast.
+"""
 
-import json
-import multiprocessing
 import random
-import time
 from collections import defaultdict
-from concurrent.futures import ProcessPoolExecutor
 from datetime import timedelta
 
 import pytest
-from pyspark.sql import SparkSession
 
+from tests.event_log import tasks_by_step
 from tests.support import archive, correction, csv_line, record, utc, write_tables
 from tillbook.catalog import named_queries
+from tillbook.operators import joins
 from tillbook.sources.tables import valid_transactions
 
-THIRD = 12_000
+FLOOD = 12_000
 PARTITIONS = 32
 
 # The queries that order, gather or join rows by a key that the tables below flood.
 EXPOSED = (
     "amount_percentiles",
     "audit_sample",
+    "correction_outcomes",
     "customer_lifetime_summary",
     "double_charges",
     "duplicate_id_report",
+    "erase_expired_customers",
     "late_arrival_report",
+    "month_end_close",
     "price_outliers",
     "products_bought_together",
     "purchase_sessions",
     "resent_file_overlap",
     "revenue_rollup",
+    "stream_corrected_summary",
     "stream_drop_resent_records",
+    "stream_refund_matches",
     "summarize_transactions",
     "transaction_version_history",
+    "unusual_transaction_scores",
 )
 
 
 def write_flooded_tables(folder):
-    """Made-up tables: a third is copies of one record, and a third one customer's single day."""
+    """Made-up tables, flooded with copies of one record, one id's day and one customer's day."""
     rng = random.Random(0)
 
     def sale(seconds, **fields):
@@ -47,14 +53,17 @@ def write_flooded_tables(folder):
         return record(event_ts=f"{moment:%Y-%m-%dT%H:%M:%S}", unit_price=price, **fields)
 
     records = []
-    for n in range(THIRD):
+    for n in range(FLOOD):
         ordinary = sale(10**7, transaction_id=str(n), customer_id=str(n), product_id=f"p{n % 99}")
         records += [record(), sale(86_400, transaction_id="UNKNOWN"), ordinary]
-    lines = [csv_line()] * THIRD + [csv_line(quantity=n) for n in range(THIRD)]
+        records.append(sale(86_400, transaction_id=f"bulk{n}", customer_id="reseller"))
+    refunds = [correction(n, "2024-02-01", status="refunded") for n in range(FLOOD)]
+    refunds.append(correction(FLOOD, "2024-02-01", transaction_id="UNKNOWN", status="refunded"))
+    lines = [csv_line()] * FLOOD + [csv_line(quantity=n) for n in range(FLOOD)]
     return write_tables(
         folder,
         raw_transactions=records,
-        transaction_corrections=[correction(n, "2024-02-01") for n in range(THIRD)],
+        transaction_corrections=refunds,
         landing_lines=archive({"large.csv": lines, "small.csv": lines[:2]}),
     )
 
@@ -65,53 +74,37 @@ def plain_window(spark, tables_dir):
     return valid_transactions(spark, tables_dir).selectExpr(place)
 
 
-def run_with_event_log(folder):
-    """Run the queries in a session of their own, and return when each began and ended."""
-    settings = {
-        "spark.ui.enabled": "false",
-        "spark.checkpoint.dir": str(folder / "shared"),
-        "spark.sql.shuffle.partitions": PARTITIONS,
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.eventLog.enabled": "true",
-        "spark.eventLog.dir": str(folder),
-        "spark.eventLog.compress": "false",
-        "spark.eventLog.rolling.enabled": "false",
-    }
+def exposed_queries(spark, folder):
+    joins.BROADCAST_ROWS = 0
     tables_dir = write_flooded_tables(folder / "tables")
-    periods = {}
-    with SparkSession.builder.master("local[4]").config(map=settings).getOrCreate() as spark:
-        for query in (plain_window, *(named_queries()[name] for name in EXPOSED)):
-            start = time.time()
-            query(spark, tables_dir).write.format("noop").mode("overwrite").save()
-            periods[query.__name__] = (start, time.time())
-    return periods
+    for query in (plain_window, *(named_queries()[name] for name in EXPOSED)):
+        query(spark, tables_dir).write.format("noop").mode("overwrite").save()
+        yield query.__name__
 
 
 @pytest.fixture(scope="module")
 def excess_rows(tmp_path_factory):
     """Per query, the most shuffled rows that a task read beyond an even share of its stage's."""
-    folder = tmp_path_factory.mktemp("skew")
-    with ProcessPoolExecutor(1, multiprocessing.get_context("spawn")) as process:
-        periods = process.submit(run_with_event_log, folder).result()
-
-    (log,) = folder.glob("local-*")
-    events = map(json.loads, log.read_text(encoding="utf-8").splitlines())
-    tasks = [event for event in events if "Task Metrics" in event]
+    settings = {
+        "spark.sql.shuffle.partitions": PARTITIONS,
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+    }
+    steps = tasks_by_step(exposed_queries, tmp_path_factory.mktemp("skew"), settings)
     excess = {}
-    for name, (start, end) in periods.items():
+    for name, tasks in steps.items():
         stages = defaultdict(list)
         for task in tasks:
-            if start <= task["Task Info"]["Launch Time"] / 1000 <= end:
-                read = task["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"]
-                stages[task["Stage ID"]].append(read)
+            read = task["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"]
+            stages[task["Stage ID"]].append(read)
         excess[name] = max(max(reads) - sum(reads) / PARTITIONS for reads in stages.values())
     return excess
 
 
 def test_the_measure_exposes_a_plain_window(excess_rows):
-    assert excess_rows["plain_window"] > THIRD / 2
+    assert excess_rows["plain_window"] > FLOOD / 2
 
 
 @pytest.mark.parametrize("name", EXPOSED)
 def test_a_dominant_key_is_spread_over_tasks(excess_rows, name):
-    assert excess_rows[name] < THIRD / 2
+    assert excess_rows[name] < FLOOD / 2

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.times import DAY, HOUR, MINUTE, event_month, seconds_since_event
-from tillbook.operators.joins import broadcast_if_small, join_null_safe
+from tillbook.operators.joins import join_null_safe, lookup
 from tillbook.operators.ordered import nearest_rank, order_statistics
 from tillbook.operators.selection import top_per_key
 from tillbook.workspace import checkpoint
@@ -25,10 +25,10 @@ def double_charges(sales: DataFrame, within_seconds: int = MINUTE) -> DataFrame:
     charges = checkpoint(_repeated_nearby(charges, within_seconds).distinct())
     # A charge can rule out only its own id, so each second's two least ids are all it may need.
     witnesses = top_per_key(charges, [*PURCHASE, "second"], ["transaction_id"], 2, "rank")
-    repeats = broadcast_if_small(_seconds_with_forerunners(witnesses, within_seconds))
+    repeats = _seconds_with_forerunners(witnesses, within_seconds)
     original = F.expr("array_min(filter(forerunners, earlier -> earlier.id != transaction_id))")
     return (
-        charges.join(repeats, [*PURCHASE, "second"])
+        lookup(charges, repeats, [*PURCHASE, "second"])
         .withColumn("original", original)
         .where("original IS NOT NULL")
         .selectExpr(
@@ -62,8 +62,8 @@ def _repeated_nearby(charges: DataFrame, within_seconds: int) -> DataFrame:
     placed = _in_stretches(charges, within_seconds)
     placed = placed.withColumn("digest", F.xxhash64(*PURCHASE, "stretch"))
     spans = placed.groupBy("digest").agg((F.min("second") < F.max("second")).alias("repeated"))
-    repeated = broadcast_if_small(spans.where("repeated").select("digest"))
-    return placed.join(repeated, "digest", "left_semi").select(*charges.columns)
+    repeated = spans.where("repeated").select("digest")
+    return lookup(placed, repeated, ["digest"], "left_semi").select(*charges.columns)
 
 
 def _seconds_with_forerunners(witnesses: DataFrame, within_seconds: int) -> DataFrame:
@@ -91,7 +91,7 @@ def price_outliers(sales: DataFrame, factor: float = 4, min_rows: int = 10) -> D
     price, median = F.col("unit_price"), F.col("median_price")
     direction = F.when(price > median * factor, "high").when(price < median / factor, "low")
     return (
-        priced.join(broadcast_if_small(medians), "product_id")
+        lookup(priced, medians, ["product_id"])
         .select("transaction_id", "product_id", "event_time", price, median)
         .withColumn("direction", direction)
         .where("direction IS NOT NULL")

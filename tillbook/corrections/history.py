@@ -15,7 +15,7 @@ from tillbook.corrections.entries import (
 )
 from tillbook.functions.money import total
 from tillbook.operators.cleaning import enrich, with_finite_amounts
-from tillbook.operators.joins import broadcast_if_small
+from tillbook.operators.joins import lookup
 from tillbook.operators.ordered import scan_in_order
 from tillbook.operators.selection import greatest_per_key
 from tillbook.schema import CLEAN_COLUMNS, FIELDS, SUMMARY_KEYS
@@ -84,12 +84,10 @@ def outcomes(transactions: DataFrame, corrections: DataFrame) -> DataFrame:
         .otherwise("later_correction")
     )
     shown = ("correction_id", "corrected_at", "change_type", "transaction_id")
-    return (
-        corrections.select(*shown, correction_fault().alias("fault"))
-        .distinct()
-        .join(broadcast_if_small(ids.where("corrections > 0")), "transaction_id", "left")
-        .select(*shown, F.coalesce("fault", standing).alias("outcome"))
-    )
+    judged = checkpoint(corrections.select(*shown, correction_fault().alias("outcome")).distinct())
+    corrected = ids.where("corrections > 0")
+    usable = lookup(judged.where("outcome IS NULL"), corrected, ["transaction_id"])
+    return judged.where("outcome IS NOT NULL").union(usable.select(*shown, standing))
 
 
 def summary_changes(transactions: DataFrame, corrections: DataFrame) -> DataFrame:

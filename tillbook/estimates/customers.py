@@ -6,7 +6,7 @@ Ids are hashed before they are sketched, because the sketches would ignore an em
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import hint_by_size
+from tillbook.operators.joins import lookup_stored
 from tillbook.operators.ordered import number_in_order
 from tillbook.operators.summary import measures, metrics
 from tillbook.schema import SUMMARY_KEYS
@@ -58,9 +58,9 @@ def category_overlap(transactions: DataFrame, catalog: DataFrame) -> DataFrame:
     Customers are reduced to one sketch per category first, so pairing costs one union of two
     sketches per row of the result.
     """
-    categories = hint_by_size(catalog.selectExpr("product_id", "product_category AS category"))
+    categories = catalog.selectExpr("product_id", "product_category AS category")
     sketches = (
-        transactions.join(categories, "product_id")
+        lookup_stored(transactions, categories, ["product_id"])
         .groupBy("category")
         .agg(_customer_sketch().alias("customers"))
     )

@@ -5,7 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import broadcast_if_small
+from tillbook.operators.joins import lookup
 from tillbook.operators.selection import top_per_key
 from tillbook.workspace import checkpoint
 
@@ -51,8 +51,7 @@ class Baskets:
         large = self.lists.where("size(items) = 0").select("basket")
         if not large.count():
             return None
-        contents = self._contents.distinct()
-        return checkpoint(contents.join(broadcast_if_small(large), "basket", "left_semi"))
+        return checkpoint(lookup(self._contents, large, ["basket"], "left_semi").distinct())
 
     def count(self) -> int:
         """The number of baskets."""

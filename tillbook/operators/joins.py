@@ -55,6 +55,15 @@ def lookup_stored(
     return shuffled.unionByName(join(rows.where(dominant), matches.hint(strategy)))
 
 
+def join_many_to_many(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join of two stored tables, in either of which a key may dominate."""
+    if join_strategy(stored) == "broadcast":
+        return rows.join(stored.hint("broadcast"), list(keys))
+    flooded = _has_dominant_key(stored, keys)
+    usual = lookup_stored(rows.where(~flooded), stored.where(~flooded), keys)
+    return usual.unionByName(lookup_stored(stored.where(flooded), rows.where(flooded), keys))
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Store `rows`, measure them, and mark them for broadcast only if they prove to be small.
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.baskets import Baskets
-from tillbook.operators.joins import broadcast_if_small
+from tillbook.operators.joins import hint_by_size, lookup, lookup_stored
 from tillbook.workspace import checkpoint
 
 
@@ -22,13 +22,14 @@ def item_pairs(baskets: Baskets, required: Callable[[Column], Column]) -> DataFr
     The result has `item_a` < `item_b`, their numbers of baskets as `baskets_a` and `baskets_b`,
     and `shared`.
     """
-    counts = broadcast_if_small(baskets.item_counts())
+    counts = checkpoint(baskets.item_counts())
     pairs = _pairs_in_lists(baskets.bundles)
     if baskets.overflow is not None:
         proposed = checkpoint(pairs)
-        large = checkpoint(_merge_alike(baskets.overflow).join(counts, "item"))
+        large = checkpoint(lookup_stored(_merge_alike(baskets.overflow), counts, ["item"]))
         in_large = _pairs_in_large_baskets(large, proposed, required, baskets.list_limit)
         pairs = _add_up(proposed.unionByName(in_large))
+    counts = hint_by_size(counts)
     return (
         pairs.join(counts.toDF("item_a", "baskets_a"), "item_a")
         .join(counts.toDF("item_b", "baskets_b"), "item_b")
@@ -57,7 +58,7 @@ def _merge_alike(contents: DataFrame) -> DataFrame:
     stand_ins = digests.groupBy("size", "high", "low").agg(
         F.min("basket").alias("basket"), F.count("*").alias("weight")
     )
-    return contents.join(broadcast_if_small(stand_ins.drop("high", "low")), "basket")
+    return lookup(contents, stand_ins.drop("high", "low"), ["basket"])
 
 
 def _pairs_in_large_baskets(
@@ -68,7 +69,7 @@ def _pairs_in_large_baskets(
     The rarer item of a pair, which sets the threshold, does the probing.
     """
     totals = contents.groupBy("item").agg(F.sum("weight").alias("large_baskets"))
-    probes = contents.join(broadcast_if_small(totals), "item")
+    probes = lookup(contents, totals, ["item"])
     self_sufficient = F.col("large_baskets") >= required(F.col("baskets"))
     others = contents.selectExpr("basket", "size", "item AS other", "baskets AS other_baskets")
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.rules import first_fault, has_fault, is_valid
 from tillbook.operators.baskets import Baskets
 from tillbook.operators.cleaning import clean_transactions, enrich
-from tillbook.operators.joins import hint_by_size
+from tillbook.operators.joins import lookup_stored
 from tillbook.operators.pairs import item_pairs
 from tillbook.schema import CLEAN_COLUMNS, HEADER
 from tillbook.sources.batches import BATCH, BatchFolder
@@ -70,8 +70,8 @@ def recover_records(lines: DataFrame) -> DataFrame:
     """
     openings = checkpoint(file_headers(lines).where("line_no IS NOT NULL"))
     has_semicolons = F.expr("contains(line_text, ';') AND NOT contains(line_text, ',')")
-    their_names = hint_by_size(openings.where(has_semicolons).select("file_name"))
-    their_lines = lines.join(their_names, "file_name", "left_semi").select(*openings.columns)
+    their_names = openings.where(has_semicolons).select("file_name")
+    their_lines = lookup_stored(lines.select(*openings.columns), their_names, ["file_name"])
 
     skipped = parse_lines(openings).withColumn("fault", F.lit("missing_header"))
     misread = parse_lines(their_lines, ";").withColumn("fault", F.lit("semicolons"))

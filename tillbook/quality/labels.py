@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.times import event_month
 from tillbook.operators.dates import beside_previous_month
-from tillbook.operators.joins import broadcast_if_small, hint_by_size, with_group_totals
+from tillbook.operators.joins import broadcast_if_small, lookup_stored, with_group_totals
 from tillbook.workspace import checkpoint
 
 LABELS = ("region", "country", "product_id", "product_category", "payment_method", "status")
@@ -94,8 +94,8 @@ def label_drift(transactions: DataFrame, labels: Sequence[str] = LABELS) -> Data
 def _with_listed_labels(rows: DataFrame, markets: DataFrame, catalog: DataFrame) -> DataFrame:
     regions = markets.selectExpr("country", "region AS listed_region")
     categories = catalog.selectExpr("product_id", "product_category AS listed_product_category")
-    with_region = rows.join(hint_by_size(regions), "country", "left")
-    return with_region.join(hint_by_size(categories), "product_id", "left")
+    with_region = lookup_stored(rows, regions, ["country"], "left")
+    return lookup_stored(with_region, categories, ["product_id"], "left")
 
 
 def _problem(code: str, label: str, if_unlisted: str, if_listed: str) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import broadcast_if_small
+from tillbook.operators.joins import broadcast_if_small, lookup
 from tillbook.schema import HEADER
 from tillbook.sources.csv_feed import parse_lines
 
@@ -34,7 +34,7 @@ def landed_records(lines: DataFrame) -> DataFrame:
 def with_landing_time(lines: DataFrame) -> DataFrame:
     """Add `landed_at`, the earliest `received_at` in each line's file."""
     times = lines.groupBy("file_name").agg(F.min("received_at").alias("landed_at"))
-    return lines.join(broadcast_if_small(times), "file_name")
+    return lookup(lines, times, ["file_name"])
 
 
 def restore_files(lines: DataFrame, folder: str, lines_per_piece: int | None = None) -> None:

@@ -13,8 +13,9 @@ from tillbook.schema import CLEAN_COLUMNS, SUMMARY_KEYS
 from tillbook.sources.keyed_table import KeyedTable
 from tillbook.workspace import checkpoint
 
-# Where an entry counts in the daily summary, if it counts at all.
-_PLACE = (*SUMMARY_KEYS, "customer_id", "voided")
+# Where and with what a transaction counts in the daily summary.
+CONTRIBUTION = (*SUMMARY_KEYS, "customer_id", "quantity", "gross_amount", "net_amount")
+_PLACE = (*CONTRIBUTION, "voided")
 
 
 class Ledger:
@@ -30,7 +31,7 @@ class Ledger:
 
     def open(self, transactions: DataFrame) -> None:
         """Start from the latest valid record of each id, unless the ledger already exists."""
-        self._table.create(delivered_entries(transactions).sortWithinPartitions("event_date"))
+        self._table.create(delivered_entries(transactions))
 
     def receive(self, transactions: DataFrame) -> None:
         """Take in delivered records. Each counts if it is later than all that its id has so far."""
@@ -42,7 +43,7 @@ class Ledger:
     def merge(self, corrections: DataFrame, version: int | None = None) -> DataFrame:
         """Validate corrections and apply them as `version`, by default the next one.
 
-        Returns the summary keys and customer of each transaction that was taken out, with a `step`
+        Returns the id and `CONTRIBUTION` of each transaction that was taken out, with a `step`
         of -1, or put in, with +1. Repeating a version changes nothing and returns the same.
         """
         return self._apply(last_corrections(corrections), version)
@@ -63,6 +64,6 @@ class Ledger:
         accepted = checkpoint(offers.join(held, "transaction_id", "left").where(is_later))
         self._table.upsert(accepted, version)
 
-        put_in = accepted.selectExpr(*_PLACE, "1 AS step")
-        taken_out = accepted.selectExpr("held.*", "-1 AS step")
+        put_in = accepted.selectExpr("transaction_id", *_PLACE, "1 AS step")
+        taken_out = accepted.selectExpr("transaction_id", "held.*", "-1 AS step")
         return put_in.unionByName(taken_out).where("NOT voided").drop("voided")

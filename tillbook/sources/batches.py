@@ -10,6 +10,9 @@ from tillbook.workspace import list_matches
 
 BATCH = "batch"
 
+# Readers skip the pages whose range of values a filter rules out. Small pages let them skip more.
+PAGE_ROWS = 4096
+
 
 def empty_frame(spark: SparkSession, types: dict[str, str]) -> DataFrame:
     """A DataFrame with the given columns and no rows."""
@@ -38,6 +41,7 @@ class BatchFolder:
         """Store `rows` as batch `number`, unless that batch is already complete."""
         if not list_matches(self.spark, f"{self._subfolder(number)}/_SUCCESS"):
             writer = rows.select(*self.types).write
+            writer = writer.option("parquet.page.row.count.limit", PAGE_ROWS)
             writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             writer.parquet(self._subfolder(number), mode="overwrite")
 

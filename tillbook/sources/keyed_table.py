@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import hint_by_size, join_null_safe
@@ -10,6 +10,7 @@ from tillbook.sources.batches import BATCH, BatchFolder
 
 DELETED = "deleted"
 CHANGES_PER_SNAPSHOT = 20
+LISTED_KEYS = 256
 
 
 class KeyedTable:
@@ -17,6 +18,9 @@ class KeyedTable:
 
     Every write adds a numbered version and leaves the earlier ones as they are, so a job that
     stops halfway loses nothing. Null is a key value like any other. One job writes at a time.
+
+    Rows are stored in the order of their keys. A filter on the first key therefore reads only the
+    files and pages that hold its values, however large the table is.
     """
 
     def __init__(
@@ -40,7 +44,7 @@ class KeyedTable:
     def create(self, rows: DataFrame) -> None:
         """Store the starting rows, unless the table already exists."""
         if self.version() < 0:
-            self._snapshots.append(rows, 0)
+            self._snapshots.append(self._in_ranges(rows), 0)
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Insert or replace rows, one per key, as `version`; repeating a version does nothing.
@@ -50,22 +54,22 @@ class KeyedTable:
         """
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
-        self._changes.append(rows, version)
+        self._changes.append(rows.sortWithinPartitions(self._keys[0]), version)
         _, pending = self._batches_of(version)
         if len(pending) >= self._changes_per_snapshot:
-            self._snapshots.append(self.read(version), version)
+            self._snapshots.append(self._in_ranges(self.read(version)), version)
 
     def changed_in(self, version: int) -> DataFrame:
         """The rows that one call of `upsert` wrote."""
         return self._changes.read([version]).select(*self._columns)
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows as they stood at `version`, by default the newest."""
+    def read(self, version: int | None = None, only: Column | str = "true") -> DataFrame:
+        """The rows as they stood at `version`, by default the newest, whose keys meet `only`."""
         snapshot, pending = self._batches_of(self.version() if version is None else version)
-        rows = self._snapshots.read(snapshot).select(*self._columns)
+        rows = self._snapshots.read(snapshot).where(only).select(*self._columns)
         if not pending:
             return rows
-        changes = self._changes.read(pending)
+        changes = self._changes.read(pending).where(only)
         changed = self._standing(self._newest(changes) if len(pending) > 1 else changes)
         untouched = join_null_safe(rows, changes.select(*self._keys), self._keys, "left_anti")
         return untouched.unionByName(changed)
@@ -73,14 +77,17 @@ class KeyedTable:
     def lookup(self, wanted: DataFrame, version: int) -> DataFrame:
         """The rows at `version` for the keys of the stored rows `wanted`.
 
-        All other rows are dropped as they are scanned, before any versions are compared.
+        Other rows are skipped, or dropped as they are scanned, before any versions are compared.
         """
         snapshot, pending = self._batches_of(version)
         rows = self._snapshots.read(snapshot).withColumn(DELETED, F.lit(False))
-        history = rows.unionByName(self._changes.read(pending))
+        history = rows.unionByName(self._changes.read(pending)).where(_near(wanted, self._keys[0]))
         keys = hint_by_size(wanted.select(*self._keys))
         return self._standing(self._newest(join_null_safe(history, keys, self._keys, "left_semi")))
 
+    def _in_ranges(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionByRange(*self._keys).sortWithinPartitions(self._keys[0])
+
     def _newest(self, history: DataFrame) -> DataFrame:
         """Each key's newest row, picked column by column so that unused ones are never read."""
         values = [name for name in (*self._columns, DELETED) if name not in self._keys]
@@ -96,3 +103,19 @@ class KeyedTable:
         base = max(snapshot, default=-1)
         pending = [number for number in self._changes.completed() if base < number <= version]
         return snapshot, pending
+
+
+def _near(wanted: DataFrame, key: str) -> Column:
+    """A filter that reaches the file scan: for a key's values or, if many, their range."""
+    values = wanted.select(key).take(LISTED_KEYS + 1)
+    if len(values) > LISTED_KEYS:
+        lowest, highest = wanted.agg(F.min(key), F.max(key)).first()
+        return F.col(key).between(lowest, highest) | F.isnull(key)
+    # Parquet skips pages for each equality, whereas a long IN list counts as one range.
+    return _any_of([F.col(key).eqNullSafe(value) for (value,) in values])
+
+
+def _any_of(conditions: list[Column]) -> Column:
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    return _any_of(conditions[::2]) | _any_of(conditions[1::2])

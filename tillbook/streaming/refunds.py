@@ -1,6 +1,8 @@
 """Time to refund: matching the stream of refund notices with the stream of purchases."""
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,9 +14,11 @@ from tillbook.functions.times import (
     utc_date,
 )
 from tillbook.operators.cleaning import clean_transactions
-from tillbook.operators.dates import on_dates_of
-from tillbook.sources.batches import BatchFolder
+from tillbook.operators.joins import hint_by_size, join_many_to_many
+from tillbook.schema import ddl
+from tillbook.sources.batches import BATCH, BatchFolder, empty_frame
 from tillbook.streaming.runner import StreamJob
+from tillbook.workspace import checkpoint, list_matches
 
 REFUND_DAYS = 30
 
@@ -33,7 +37,7 @@ class RefundMatcher(StreamJob):
 
     Either side may have to wait without limit, and a placeholder id may be on any number of rows.
     A join of streams would keep all that on the executors for ever, each id in a single task. So
-    both sides are stored as tables, and a batch is joined with just the weeks that it concerns.
+    both sides are stored by week, and a batch reads just the weeks that it concerns.
     """
 
     def start(self, records: DataFrame, corrections: DataFrame) -> StreamingQuery:
@@ -59,32 +63,58 @@ class RefundMatcher(StreamJob):
         return self._matches().read().select(*shown, wait)
 
     def _match(self, arrivals: DataFrame, number: int) -> None:
-        purchases = BatchFolder(self.spark, f"{self.folder}/purchases", _PURCHASE_TYPES)
-        notices = BatchFolder(self.spark, f"{self.folder}/notices", _NOTICE_TYPES)
+        """Each pair is found in the batch that brings the later of its two sides, so only once."""
+        arrivals = checkpoint(arrivals.where("transaction_id IS NOT NULL").distinct())
         is_notice = F.col("correction_id").isNotNull()
-        purchases.append(arrivals.where(~is_notice).distinct().sortWithinPartitions("week"), number)
-        notices.append(arrivals.where(is_notice).distinct(), number)
-
-        new_purchases, new_notices = purchases.read([number]), notices.read([number])
-        weeks = new_purchases.select("week").union(new_notices.select("week"))
-        concerned = on_dates_of(weeks, "week")
-        for_new_notices = _in_time(purchases.read().where(concerned), new_notices)
-        for_new_purchases = _in_time(new_purchases, notices.read().where(concerned))
-        match_key = ["correction_id", "event_time"]
-        found = for_new_notices.union(for_new_purchases).dropDuplicates(match_key)
+        purchases = _WeeklyStore(self.spark, f"{self.folder}/purchases", _PURCHASE_TYPES)
+        notices = _WeeklyStore(self.spark, f"{self.folder}/notices", _NOTICE_TYPES)
+        new_purchases = purchases.add_unseen(arrivals.where(~is_notice), number)
+        new_notices = notices.add_unseen(arrivals.where(is_notice), number)
 
-        matches = self._matches()
-        known = matches.read().where(concerned)
-        matches.append(found.join(known, match_key, "left_anti"), number)
+        purchases_so_far = purchases.before(number, weeks_of=new_notices).union(new_purchases)
+        earlier_notices = notices.before(number, weeks_of=new_purchases)
+        for_new_notices = _in_time(purchases_so_far, new_notices)
+        for_new_purchases = _in_time(earlier_notices, new_purchases)
+        self._matches().append(for_new_notices.union(for_new_purchases).distinct(), number)
 
     def _matches(self) -> BatchFolder:
         return BatchFolder(self.spark, f"{self.folder}/matches", _PURCHASE_TYPES | _NOTICE_TYPES)
 
 
-def _in_time(purchases: DataFrame, notices: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class _WeeklyStore:
+    """Rows in a folder per week and batch. A batch that is repeated may store its rows twice."""
+
+    spark: SparkSession
+    path: str
+    types: dict[str, str]
+
+    def before(self, number: int, weeks_of: DataFrame) -> DataFrame:
+        """The rows of earlier batches in the weeks that occur in `weeks_of`; no other is listed."""
+        weeks = weeks_of.selectExpr("string(week)").distinct().collect()
+        pattern = f"{self.path}/week={{{','.join(week for (week,) in weeks)}}}"
+        if not (folders := weeks and list_matches(self.spark, pattern)):
+            return empty_frame(self.spark, self.types)
+        reader = self.spark.read.schema(ddl(self.types | {BATCH: "bigint"}))
+        stored = reader.option("basePath", self.path).parquet(*folders)
+        return stored.where(F.col(BATCH) < number).select(*self.types)
+
+    def add_unseen(self, distinct_rows: DataFrame, number: int) -> DataFrame:
+        """Store and return the rows that no earlier batch had."""
+        columns = list(self.types)
+        rows = distinct_rows.select(*columns)
+        seen = self.before(number, rows).join(hint_by_size(rows), columns, "left_semi")
+        unseen = rows.join(seen, columns, "left_anti").select(*columns)
+        unseen = checkpoint(unseen.hint("rebalance", "week"))
+        unseen.withColumn(BATCH, F.lit(number)).write.parquet(self.path, "append", ["week", BATCH])
+        return unseen
+
+
+def _in_time(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """The matches of purchases and notices, of which either may be the new side."""
     wait = micros_between("event_time", "corrected_at")
     return (
-        purchases.join(notices, ["transaction_id", "week"])
+        join_many_to_many(stored, new, ["transaction_id", "week"])
         .where(wait.between(0, REFUND_DAYS * DAY * MICROS_PER_SECOND))
         .select(*(_PURCHASE_TYPES | _NOTICE_TYPES))
     )

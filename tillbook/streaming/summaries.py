@@ -4,18 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.corrections.ledger import Ledger
+from tillbook.corrections.ledger import CONTRIBUTION, Ledger
 from tillbook.operators.cleaning import clean_transactions
 from tillbook.operators.dates import on_dates_of
-from tillbook.operators.joins import join_strategy
+from tillbook.operators.joins import lookup
+from tillbook.operators.selection import greatest_per_key
 from tillbook.operators.summary import measures, metrics, summarize, summed_measures
-from tillbook.schema import SUMMARY_KEYS, SUMMARY_TYPES
+from tillbook.schema import CLEAN_TYPES, SUMMARY_KEYS, SUMMARY_TYPES
 from tillbook.sources.keyed_table import DELETED, KeyedTable
 from tillbook.streaming.intake import drop_copies
 from tillbook.streaming.runner import StreamJob
 
 # A customer within a summary group: what `unique_customers` counts.
 _VISIT = (*SUMMARY_KEYS, "customer_id")
+_DATED_ID = ("event_date", "transaction_id")
 
 
 class _SummaryJob(StreamJob):
@@ -46,25 +48,31 @@ class LandingSummary(_SummaryJob):
 class CorrectedSummary(_SummaryJob):
     """The daily summary of the transactions that stand after all corrections so far.
 
-    The amounts of a group that a correction leaves or enters are added up anew from the ledger,
-    because a NaN can't be taken back by subtraction. Its customers are not counted anew: only
-    those whom the batch moves are looked at, so the others never need to be shuffled.
+    The ledger, ordered by id, tells on which dates a batch's transactions stood. A narrow copy of
+    it is ordered by date, so that a batch reads only its own ids and dates.
+
+    The amounts of a group that a correction leaves or enters are added up anew, because a NaN can't
+    be taken back by subtraction. Its customers are not counted anew: only those whom the batch
+    moves are looked at, so the others never need to be shuffled.
     """
 
     def start(self, transactions: DataFrame, corrections: DataFrame) -> StreamingQuery:
         """Apply a stream of corrections. The cleaned `transactions` are read on the first start."""
         self._ledger().open(transactions)
-        self._summary().create(summarize(self._ledger().transactions(version=0)))
+        self._by_date().create(self._ledger().transactions(version=0))
+        self._summary().create(summarize(self._by_date().read(0)))
         return self._launch_batches(corrections, self._apply)
 
     def _apply(self, corrections: DataFrame, version: int) -> None:
-        ledger = self._ledger()
-        moves = ledger.merge(corrections, version)
+        moves = self._ledger().merge(corrections, version)
+        outcomes = greatest_per_key(moves, _DATED_ID, ["step"])
+        self._by_date().upsert(outcomes.withColumn(DELETED, F.col("step") < 0), version)
+
         touched = on_dates_of(moves)
         groups = _revised_groups(
-            self._summary().read(version - 1).where(touched),
-            ledger.transactions(version).where(touched),
-            moves,
+            self._summary().read(version - 1, only=touched),
+            self._by_date().read(version, only=touched),
+            moves.select(*_VISIT, "step"),
         )
         emptied = F.col("transaction_count").isNull()
         self._summary().upsert(groups.withColumn(DELETED, emptied), version)
@@ -72,6 +80,10 @@ class CorrectedSummary(_SummaryJob):
     def _ledger(self) -> Ledger:
         return Ledger(self.spark, f"{self.folder}/ledger")
 
+    def _by_date(self) -> KeyedTable:
+        types = {name: CLEAN_TYPES[name] for name in ("transaction_id", *CONTRIBUTION)}
+        return KeyedTable(self.spark, f"{self.folder}/by-date", types, _DATED_ID)
+
 
 def _revised_groups(previous: DataFrame, transactions: DataFrame, moves: DataFrame) -> DataFrame:
     """The new metrics of the groups that `moves` touch; null counts for a group left empty.
@@ -81,13 +93,9 @@ def _revised_groups(previous: DataFrame, transactions: DataFrame, moves: DataFra
     """
     # Customers who have not moved are pooled. A digest that matches by chance only unpools one.
     digest = F.xxhash64(*_VISIT).alias("digest")
-    moved = moves.select(digest, F.lit(True).alias("moved"))
-    tallies = (
-        measures(transactions)
-        .select("*", digest)
-        .join(moved.distinct().hint(join_strategy(moved)), "digest", "left")
-        .withColumn("customer_id", F.when(F.col("moved"), F.col("customer_id")))
-    )
+    moved = moves.select(digest, F.lit(True).alias("moved")).distinct()
+    marked = lookup(measures(transactions).select("*", digest), moved, ["digest"], "left")
+    tallies = marked.withColumn("customer_id", F.when(F.col("moved"), F.col("customer_id")))
     visits = (
         tallies.unionByName(moves, allowMissingColumns=True)
         .groupBy(*_VISIT)

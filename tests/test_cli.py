@@ -97,11 +97,17 @@ def test_export_copies_the_valid_records(spark, feed, tmp_path):
     assert read_transactions(spark, f"{tmp_path}/out").count() == 300
 
 
-def test_refresh_recognizes_a_loaded_delivery(spark, feed, tmp_path, capsys):
-    for _ in range(2):
-        main(["refresh", feed, f"{tmp_path}/out", "2026-05-04"])
+def test_the_sample_job_reports_its_counts(spark, tmp_path, caplog):
+    tables = write_tables(tmp_path / "tables", raw_transactions=[record()] * 7)
+    main(["query", "sample_summary_job", tables, f"{tmp_path}/out"])
+    assert "7 records read, 7 of them valid" in caplog.messages
+
+
+def test_refresh_takes_several_deliveries_a_day_and_each_once(spark, feed, tmp_path, capsys):
+    for delivery in ("2026-05-04", "2026-05-04T13:00", "2026-05-04T15:00+02:00"):
+        main(["refresh", feed, f"{tmp_path}/out", delivery])
     assert capsys.readouterr().out.endswith("was loaded before\n")
-    assert transactions_in(read_summary(spark, f"{tmp_path}/out/summary")) == 300
+    assert transactions_in(read_summary(spark, f"{tmp_path}/out/summary")) == 600
 
 
 def test_watch_catches_up_with_the_landing_folder(spark, feed, tmp_path):

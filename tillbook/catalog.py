@@ -11,6 +11,7 @@ QUERY_MODULES = (
     "tillbook.plans.steps",
     "tillbook.quality.queries",
     "tillbook.corrections.queries",
+    "tillbook.warehouse.queries",
     "tillbook.revenue.queries",
     "tillbook.customers.queries",
     "tillbook.audits.queries",

@@ -4,7 +4,7 @@ import inspect
 import logging
 from argparse import ArgumentParser, ArgumentTypeError
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
@@ -12,6 +12,8 @@ from tillbook import commands
 from tillbook.catalog import named_queries
 from tillbook.schema import HEADER
 from tillbook.sources.sample import DEFAULT_ROW_COUNT, check_row_count
+from tillbook.warehouse.closing import CLOSE_DAY
+from tillbook.warehouse.compaction import MAX_ROWS
 
 DEFAULT_FEED = "data/transactions"
 DEFAULT_SUMMARY = "data/daily-summary"
@@ -30,7 +32,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     run, master = options.pop("run"), options.pop("master", None)
     logging.basicConfig(format="%(message)s")
-    logging.getLogger("tillbook.models").setLevel(logging.INFO)
+    logging.getLogger("tillbook").setLevel(logging.INFO)
     if run is None:
         for name, query in named_queries().items():
             print(f"{name}: {inspect.getdoc(query)}")
@@ -75,12 +77,22 @@ def build_parser() -> ArgumentParser:
         ranged.add_argument("last_date", type=date.fromisoformat)
 
     refresh = command(commands.refresh, feed=feed, folder="holds the summary and its state")
-    refresh.add_argument("delivery", type=date.fromisoformat, help="date that names the delivery")
+    refresh.add_argument("delivery", type=datetime.fromisoformat, help="its date or time, in UTC")
     command(commands.quarantine, tables=tables, folder="holds the quarantine")
     command(commands.restore, tables=tables, output="new folder for the files")
     merge = command(commands.merge, tables=tables, folder="holds the ledger")
     merge.add_argument("--received-from", type=date.fromisoformat, help="skip earlier deliveries")
 
+    close = command(commands.close, tables=tables, folder="holds the books")
+    close.add_argument("last_month", type=date.fromisoformat, help="any day of that month")
+    close.add_argument("--close-day", type=int, default=CLOSE_DAY, help="of the following month")
+    command(commands.mart, tables=tables, folder="holds the facts and dimensions")
+    compact = command(commands.compact, folder="holds the store")
+    compact.add_argument("--add", metavar="TABLES", help="first append their valid records")
+    compact.add_argument("--max-rows", type=int, default=MAX_ROWS, help="per file")
+    erase = command(commands.erase, tables="stored on the first run", folder="holds the archive")
+    erase.add_argument("keep_from", type=date.fromisoformat, help="who was seen since then stays")
+
     resumable = "holds the output and the stream's progress"
     watch = command(commands.watch, landing="folder in which CSV files land", folder=resumable)
     stream = command(commands.stream, tables=tables, folder=resumable)

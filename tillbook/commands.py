@@ -2,7 +2,7 @@
 
 import inspect
 from collections.abc import Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,6 +25,10 @@ from tillbook.streaming.intake import Deduplicator, Router
 from tillbook.streaming.monitors import SlidingRevenue, VelocityAlerts
 from tillbook.streaming.refunds import RefundMatcher
 from tillbook.streaming.summaries import CorrectedSummary, LandingSummary
+from tillbook.warehouse.closing import Books
+from tillbook.warehouse.compaction import TransactionStore
+from tillbook.warehouse.erasure import RecordArchive
+from tillbook.warehouse.mart import SalesMart
 from tillbook.workspace import check_apart
 
 _RECORDS, _CORRECTIONS, _STARTING_ROWS = "raw_transactions", "transaction_corrections", None
@@ -83,7 +87,7 @@ def report(
     monthly_report(read_summary(spark, summary), first_date, last_date).write.parquet(output)
 
 
-def refresh(spark: SparkSession, feed: str, folder: str, delivery: date) -> None:
+def refresh(spark: SparkSession, feed: str, folder: str, delivery: datetime) -> None:
     """Add one delivery to a summary, rewriting only the dates that it touches."""
     check_apart(spark, feed, folder)
     is_new = IncrementalSummary(spark, folder).load(read_transactions(spark, feed), delivery)
@@ -111,6 +115,35 @@ def merge(spark: SparkSession, tables: str, folder: str, received_from: date | N
     ledger.merge(read_table(spark, tables, _CORRECTIONS))
 
 
+def close(spark: SparkSession, tables: str, folder: str, last_month: date, close_day: int) -> None:
+    """Close the books of every open month up to the one given."""
+    inputs = (read_table(spark, tables, name) for name in (_RECORDS, _CORRECTIONS))
+    Books(spark, folder, close_day).close(*inputs, last_month)
+
+
+def mart(spark: SparkSession, tables: str, folder: str) -> None:
+    """Load the monthly deliveries that the star schema does not hold yet."""
+    inputs = (read_table(spark, tables, name) for name in (_RECORDS, "product_catalog", "markets"))
+    print(f"{len(SalesMart(spark, folder).load(*inputs))} deliveries loaded")
+
+
+def compact(spark: SparkSession, folder: str, add: str | None, max_rows: int) -> None:
+    """Merge the small files of a transaction store into few, ordered by customer."""
+    store = TransactionStore(spark, folder)
+    if add:
+        store.add(valid_transactions(spark, add))
+    for leftover in store.compact(max_rows).leftovers:
+        print(f"no longer needed: {leftover}")
+
+
+def erase(spark: SparkSession, tables: str, folder: str, keep_from: date) -> None:
+    """Erase long-inactive customers from an archive; fail while old folders still name them."""
+    archive = RecordArchive(spark, folder)
+    archive.open(*(read_table(spark, tables, name) for name in (_RECORDS, _CORRECTIONS)))
+    if leftovers := archive.erase_expired(datetime.combine(keep_from, time(), UTC)).leftovers:
+        raise SystemExit(f"{len(leftovers)} folders of earlier runs must be removed")
+
+
 def watch(
     spark: SparkSession, landing: str, folder: str, interval: str | None, files_per_batch: int
 ) -> None:

@@ -5,7 +5,7 @@ dates that a delivery touches are recomputed from those; earlier transactions ar
 """
 
 from collections.abc import Collection
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,14 +18,17 @@ from tillbook.schema import SUMMARY_KEYS, SUMMARY_TYPES, ddl
 from tillbook.sources.batches import BatchFolder, empty_frame
 from tillbook.sources.published import read_summary, replace_dates
 
-_DELIVERY_TYPE = {"delivery": "date"}
+# A delivery is stored under the digits of its time, from the year to the second.
+_DELIVERY_TYPE = {"delivery": "bigint"}
+_DIGITS = "%Y%m%d%H%M%S"
 
 
 class IncrementalSummary:
     """A summary published at `<folder>/summary`, with the state that maintains it beside it.
 
-    A delivery is named by a date. It is recorded as loaded last of all and every earlier step can
-    be repeated, so after a stop it is enough to load it again.
+    A delivery is named by its time in UTC, to the second; a date stands for its midnight. It is
+    recorded as loaded last of all and every earlier step can be repeated, so after a stop it is
+    enough to load it again.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -34,29 +37,33 @@ class IncrementalSummary:
         self._tallies_path = f"{folder}/tallies"
         self._receipts = BatchFolder(spark, f"{folder}/loaded", _DELIVERY_TYPE)
 
-    def load(self, records: DataFrame, delivery: date) -> bool:
+    def load(self, records: DataFrame, delivery: date | datetime) -> bool:
         """Load one delivery, and return False if it was loaded before."""
-        return bool(self._load(records.withColumn("delivery", F.lit(delivery)), [delivery]))
+        if isinstance(delivery, datetime) and delivery.tzinfo:
+            delivery = delivery.astimezone(UTC)
+        number = int(delivery.strftime(_DIGITS))
+        return bool(self._load(records.withColumn("delivery", F.lit(number)), [number]))
 
     def load_by_month(self, records: DataFrame) -> list[date]:
         """Load each calendar month of `received_at` as one whole delivery; return the new ones."""
-        named = records.withColumn("delivery", F.trunc(utc_date("received_at"), "month"))
-        months = named.select("delivery").distinct().collect()
-        return self._load(named, [month for (month,) in months])
+        number = F.date_format(utc_date("received_at"), "yyyyMM'01000000'").cast("bigint")
+        named = records.withColumn("delivery", number)
+        months = [month for (month,) in named.select("delivery").distinct().collect()]
+        return [_time_of(month).date() for month in self._load(named, months)]
 
-    def loaded(self) -> list[date]:
+    def loaded(self) -> list[datetime]:
         """The deliveries that the summary covers, oldest first."""
-        return [date.fromisoformat(f"{number:08d}") for number in self._receipts.completed()]
+        return list(map(_time_of, self._receipts.completed()))
 
     def read(self) -> DataFrame:
-        """The summary, with `last_delivery`: the delivery that last rewrote each row's date."""
+        """The summary, with `last_delivery`: the day of the delivery that last rewrote each row."""
         types = SUMMARY_TYPES | {"last_delivery": "date"}
         if not self.loaded():
             return empty_frame(self._spark, types)
         return read_summary(self._spark, self._summary_path, types)
 
-    def _load(self, records: DataFrame, deliveries: Collection[date]) -> list[date]:
-        pending = sorted(set(deliveries) - set(self.loaded()))
+    def _load(self, records: DataFrame, deliveries: Collection[int]) -> list[int]:
+        pending = sorted(set(deliveries) - set(self._receipts.completed()))
         if pending:
             tallies = self._store_tallies(records.where(F.col("delivery").isin(pending)))
             for delivery in pending:
@@ -75,11 +82,16 @@ class IncrementalSummary:
         reader = self._spark.read.schema(ddl(TALLY_TYPES | _DELIVERY_TYPE))
         return reader.parquet(self._tallies_path)
 
-    def _publish(self, tallies: DataFrame, delivery: date) -> None:
+    def _publish(self, tallies: DataFrame, delivery: int) -> None:
         """Rewrite the dates that a delivery touches, and record it as loaded."""
         touched = on_dates_of(tallies.where(F.col("delivery") == delivery))
-        so_far = F.col("delivery").isin([*self.loaded(), delivery])
+        so_far = F.col("delivery").isin([*self._receipts.completed(), delivery])
         summary = summarize_tallies(tallies.where(so_far & touched))
-        replace_dates(summary.withColumn("last_delivery", F.lit(delivery)), self._summary_path)
-        receipt = self._spark.range(1, numPartitions=1).select(F.lit(delivery).alias("delivery"))
-        self._receipts.append(receipt, int(f"{delivery:%Y%m%d}"))
+        day = F.lit(_time_of(delivery).date())
+        replace_dates(summary.withColumn("last_delivery", day), self._summary_path)
+        receipt = self._spark.range(delivery, delivery + 1, numPartitions=1).toDF("delivery")
+        self._receipts.append(receipt, delivery)
+
+
+def _time_of(delivery: int) -> datetime:
+    return datetime.strptime(f"{delivery:014d}", _DIGITS).replace(tzinfo=UTC)

@@ -3,14 +3,15 @@
 `sales` are cleaned transactions with finite amounts. Ids and labels are compared exactly.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import cents, is_finite, total
 from tillbook.functions.times import event_month
 from tillbook.operators.dates import beside_previous_month
-from tillbook.operators.joins import hint_by_size, with_group_totals
+from tillbook.operators.joins import lookup_stored, with_group_totals
 from tillbook.operators.selection import top_per_key
+from tillbook.workspace import checkpoint
 
 
 def refund_rates(sales: DataFrame) -> DataFrame:
@@ -75,9 +76,9 @@ def price_volume_bridge(sales: DataFrame) -> DataFrame:
 
 def price_variance(sales: DataFrame, catalog: DataFrame) -> DataFrame:
     """What each catalog product earned against its list price, unsold products included."""
-    list_prices = hint_by_size(catalog.select("product_id", "base_price"))
+    list_prices = catalog.select("product_id", "base_price")
     sold = (
-        sales.join(list_prices, "product_id")
+        lookup_stored(sales, list_prices, ["product_id"])
         .groupBy("product_id")
         .agg(
             F.count("*").alias("transaction_count"),
@@ -96,3 +97,38 @@ def price_variance(sales: DataFrame, catalog: DataFrame) -> DataFrame:
         .withColumn("realization", F.try_divide("net_revenue", "list_revenue"))
         .drop("below_list")
     )
+
+
+def price_history(sales: DataFrame, min_rows: int = 3) -> DataFrame:
+    """The periods in which each product had one going price in a country, as its sales show them.
+
+    A week's going price is the one that most of its rows, and at least `min_rows`, were sold at. A
+    week without one prolongs the period before it. Each window holds one row per week.
+    """
+    offer, week = ["product_id", "country"], F.trunc("event_date", "week").alias("week")
+    prices = checkpoint(sales.dropna(subset=offer).groupBy(*offer, week, "unit_price").count())
+    prevails = f"max(count) >= {min_rows} AND 2 * max(count) > sum(count)"
+    going = F.expr(f"if({prevails}, max_by(unit_price, count), NULL) AS going")
+    weeks = prices.groupBy(*offer, "week").agg(F.sum("count").alias("rows"), going)
+
+    by_week = Window.partitionBy(*offer).orderBy("week")
+    changed_in = F.when(~F.col("unit_price").eqNullSafe(F.col("before")), F.col("week"))
+    by_period = Window.partitionBy(*offer).orderBy("valid_from")
+    return (
+        weeks.withColumn("unit_price", F.last("going", ignorenulls=True).over(by_week))
+        .withColumn("before", F.lag("unit_price").over(by_week))
+        .withColumn("valid_from", F.max(changed_in).over(by_week))
+        .where("valid_from IS NOT NULL")
+        .join(prices, [*offer, "week", "unit_price"], "left")
+        .groupBy(*offer, "valid_from", "unit_price")
+        .agg(F.sum("rows").alias("rows"), F.expr("sum(rows - nvl(count, 0)) AS off_price_count"))
+        .select(
+            *offer,
+            "valid_from",
+            F.lead("valid_from").over(by_period).alias("valid_to"),
+            "unit_price",
+            F.lag("unit_price").over(by_period).alias("previous_price"),
+            F.col("rows").alias("transaction_count"),
+            "off_price_count",
+        )
+    )

@@ -67,3 +67,8 @@ def catalog_price_variance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each catalog product earned compared with its list price."""
     catalog = read_table(spark, tables_dir, "product_catalog")
     return products.price_variance(finite_sales(spark, tables_dir), catalog)
+
+
+def product_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which price each product had in each country and when it changed, as the sales show it."""
+    return products.price_history(finite_sales(spark, tables_dir))

@@ -3,6 +3,9 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.support import assert_same_rows, write_tables
+from tillbook.catalog import named_queries
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -27,6 +30,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir():
     """The folder that holds the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 2)
     return os.environ["TEST_DATA_DIR"]
 
 
@@ -49,3 +54,15 @@ def configure(spark):
 def many_partitions(configure):
     """Keep small inputs in many partitions, as large ones would be."""
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+@pytest.fixture
+def expect(spark, tmp_path_factory):
+    """A function that checks the rows that a named query gives for made-up tables."""
+
+    def check(name, records, expected, columns="*", **tables):
+        folder = write_tables(tmp_path_factory.mktemp(name), raw_transactions=records, **tables)
+        result = named_queries()[name](spark, folder).select(*columns.split())
+        assert_same_rows(result, expected, tolerance=1e-12)
+
+    return check

@@ -46,6 +46,11 @@ def record(**changes):
     } | changes
 
 
+def sold(moment, **changes):
+    """`record` at a time in 2024, given as "01-31" for that midnight or as "01-31T12:30"."""
+    return record(event_ts=datetime.fromisoformat(f"2024-{moment}").isoformat(), **changes)
+
+
 def correction(correction_id, corrected_at, change_type="restate", **changes):
     """A made-up correction that carries the fields of `record`."""
     header = {"correction_id": correction_id, "corrected_at": utc(corrected_at)}

@@ -103,8 +103,8 @@ def write_tables(folder, **tables):
 
 def run_sql(statement, tables_dir):
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{tables_dir}/{name}.parquet'")
+        for table in Path(tables_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         return connection.sql(statement).to_arrow_table()
 
 

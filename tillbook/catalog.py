@@ -3,6 +3,7 @@
 import inspect
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -23,10 +24,15 @@ QUERY_MODULES = (
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of the query modules, by name."""
+    """The queries of all query modules, by name."""
+    modules = map(import_module, QUERY_MODULES)
+    return {name: query for module in modules for name, query in queries_in(module).items()}
+
+
+def queries_in(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that a module defines, by name."""
     return {
         name: function
-        for module in QUERY_MODULES
-        for name, function in vars(import_module(module)).items()
-        if inspect.isfunction(function) and function.__module__ == module and name[0] != "_"
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and inspect.getmodule(function) is module and name[0] != "_"
     }

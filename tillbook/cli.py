@@ -3,7 +3,8 @@
 import inspect
 import logging
 from argparse import ArgumentParser, ArgumentTypeError
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime
 
 from pyspark.sql import SparkSession
@@ -28,7 +29,7 @@ SESSION_SETTINGS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command, in the active Spark session or else in one of its own."""
+    """Run one command."""
     options = vars(build_parser().parse_args(arguments))
     run, master = options.pop("run"), options.pop("master", None)
     logging.basicConfig(format="%(message)s")
@@ -36,12 +37,20 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if run is None:
         for name, query in named_queries().items():
             print(f"{name}: {inspect.getdoc(query)}")
-    elif active := SparkSession.getActiveSession():
-        run(active, **options)
+    else:
+        with session(master) as spark:
+            run(spark, **options)
+
+
+@contextmanager
+def session(master: str | None = None) -> Iterator[SparkSession]:
+    """The active Spark session, or else one that lasts as long as the block."""
+    if active := SparkSession.getActiveSession():
+        yield active
     else:
         builder = SparkSession.builder.appName("tillbook").config(map=SESSION_SETTINGS)
         with (builder.master(master) if master else builder).getOrCreate() as spark:
-            run(spark, **options)
+            yield spark
 
 
 def build_parser() -> ArgumentParser:

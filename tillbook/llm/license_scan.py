@@ -137,7 +137,7 @@ class LicenseModel:
 
 
 def train_license_model(
-    documents: DataFrame, background_paragraphs: int = 2000, examples_per_family: int = 400
+    documents: DataFrame, background_paragraphs: int = 2000, examples_per_family: int = 300
 ) -> LicenseModel:
     """Fit the classifier, with ordinary text from the `text` of `documents`, which may be empty.
 
@@ -258,7 +258,7 @@ def _fit(features: NgramFeatures, examples: list[tuple]) -> tuple[np.ndarray, np
         return [_sum_rows(*transposed, errors, len(weights)) + 0.1 * weights, errors.sum(axis=0)]
 
     start = [np.zeros((len(features.codes), len(CLASSES))), np.zeros(len(CLASSES))]
-    weights, bias = minimize(gradients, start, steps=100, learning_rate=0.15)
+    weights, bias = minimize(gradients, start, 60, learning_rate=0.3, per_entry=True)
 
     logits = (_sum_rows(rows, columns, weights, count) + bias)[held_out]
     temperature = min(

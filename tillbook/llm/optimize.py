@@ -18,11 +18,12 @@ def minimize(
     start: Sequence[np.ndarray],
     steps: int,
     learning_rate: float,
+    per_entry: bool,
 ) -> list[np.ndarray]:
     """The parameters after `steps` of Adam (Kingma and Ba, 2015) at a rate that falls to zero.
 
-    Each array has one step size instead of one per entry. Rare features thus move less than
-    frequent ones, and are not learned by heart.
+    With a step size `per_entry`, rare features are learned as fast as frequent ones. With one per
+    array they move less, which keeps noisy labels from being learned by heart.
     """
     parameters = [np.array(values, float) for values in start]
     directions, squares = [0.0] * len(start), [0.0] * len(start)
@@ -30,8 +31,8 @@ def minimize(
         rate = learning_rate * (1 - (step - 1) / steps)
         rate *= np.sqrt(1 - _MEMORY**step) / (1 - _MOMENTUM**step)
         for i, gradient in enumerate(gradients(*parameters)):
-            mean_square = np.square(gradient).sum() / max(gradient.size, 1)
+            square = gradient**2 if per_entry else (gradient**2).sum() / max(gradient.size, 1)
             directions[i] = _MOMENTUM * directions[i] + (1 - _MOMENTUM) * gradient
-            squares[i] = _MEMORY * squares[i] + (1 - _MEMORY) * mean_square
+            squares[i] = _MEMORY * squares[i] + (1 - _MEMORY) * square
             parameters[i] -= rate * directions[i] / (np.sqrt(squares[i]) + 1e-12)
     return parameters

@@ -249,7 +249,7 @@ def _fit(
         random.normal(0, 0.3, (dimensions, 2)),
         np.zeros(2),
     ]
-    embeddings, weights, bias = minimize(gradients, start, steps=200, learning_rate=0.08)
+    embeddings, weights, bias = minimize(gradients, start, 200, learning_rate=0.08, per_entry=False)
     # A text without any telling subword must not count as toxic.
     bias[1] = min(bias[1], bias[0] - 0.1)
     return ToxicityModel(subwords, embeddings * _SHARE_SCALE, weights, bias)

@@ -5,13 +5,17 @@ All but the last return those documents that they keep, with their columns as th
 letterless texts go in the first stage and repeated rows in the second. No rows give no rows.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.cli import session
 from tillbook.llm.decontamination import drop_contaminated, question_and_answer
 from tillbook.llm.exact_dedup import drop_exact_duplicates
 from tillbook.llm.language import keep_known_languages, train_language_filters
-from tillbook.llm.packing import pack_documents
+from tillbook.llm.packing import assemble_sequences, pack_documents
 from tillbook.llm.simhash import drop_near_duplicates
 from tillbook.llm.tables import held_out, read_table
 from tillbook.workspace import scratch_folder
@@ -60,3 +64,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline and write its padded sequences as Parquet."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="folder that holds the documents and the benchmark")
+    parser.add_argument("output", help="new folder for the sequences")
+    options = parser.parse_args(arguments)
+    with session() as spark:
+        assemble_sequences(run(spark, options.tables)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

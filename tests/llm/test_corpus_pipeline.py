@@ -51,4 +51,5 @@ def test_a_run_packs_every_token_of_the_clean_documents(spark, tables_dir):
 
 
 def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path):
-    assert corpus_pipeline.run(spark, write_corpus(tmp_path)).collect() == []
+    corpus_pipeline.main([write_corpus(tmp_path / "tables"), f"{tmp_path}/sequences"])
+    assert spark.read.parquet(f"{tmp_path}/sequences").isEmpty()

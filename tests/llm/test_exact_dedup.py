@@ -3,11 +3,10 @@
 import hashlib
 from collections import defaultdict
 
-import duckdb
 import pytest
 
 from tests.llm.support import documents, prose
-from tests.support import assert_same_rows, assert_same_table
+from tests.support import assert_same_rows, assert_same_table, run_sql
 from tillbook.llm import exact_dedup, queries
 from tillbook.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, with_content_chunks
 from tillbook.plain_sql import statements
@@ -33,9 +32,7 @@ def compared_directly(rows):
 
 
 def test_the_query_returns_what_its_statement_says(spark, sample_dir):
-    with duckdb.connect() as connection:
-        connection.execute(f"CREATE VIEW documents AS FROM '{sample_dir}/documents.parquet'")
-        expected = connection.sql(statements()["exact_dedup"]).to_arrow_table()
+    expected = run_sql(statements()["exact_dedup"], sample_dir)
     assert_same_table(queries.exact_dedup(spark, sample_dir), expected)
 
 

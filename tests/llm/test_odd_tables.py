@@ -1,13 +1,13 @@
 """Every operator on empty tables, and on nulls, repeats and columns whose names it uses itself."""
 
-import inspect
-
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import CLASHING, documents, prose, write_corpus
 from tests.support import assert_same_rows
+from tillbook.catalog import queries_in
 from tillbook.llm import queries
+from tillbook.llm.__main__ import main
 from tillbook.llm.chats import format_chats
 from tillbook.llm.decontamination import find_leaks
 from tillbook.llm.exact_dedup import exact_duplicates
@@ -19,8 +19,6 @@ from tillbook.llm.secret_scan import scan_secrets
 from tillbook.llm.simhash import near_duplicates
 from tillbook.llm.toxicity import score_toxicity, train_toxicity_model
 
-QUERIES = [f for _, f in inspect.getmembers(queries) if inspect.getmodule(f) is queries]
-
 # The password in it is made up.
 TEXT = f"{prose(0, 30)} token=made-up-1. All rights reserved.".replace("\n", " ")
 ROWS = [(1, TEXT), (1, TEXT), (None, TEXT), (2, None), (3, "")]
@@ -76,6 +74,7 @@ def test_odd_turns_collapse_into_their_distinct_conversations(odd):
     assert_same_rows(formatted, [(1, 1, 2), (2, 1, 2)])
 
 
-@pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
-def test_empty_tables_give_no_rows(spark, tmp_path, query):
-    assert query(spark, write_corpus(tmp_path)).collect() == []
+@pytest.mark.parametrize("name", queries_in(queries))
+def test_empty_tables_give_no_rows(spark, tmp_path, name):
+    main([name, write_corpus(tmp_path / "tables"), f"{tmp_path}/result"])
+    assert spark.read.parquet(f"{tmp_path}/result").isEmpty()

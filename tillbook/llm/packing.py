@@ -159,7 +159,8 @@ def assemble_sequences(
 
     Returns `sequence_id`, `tokens` (without padding), `offsets` (where each piece starts, for
     attention masks) and `ids`. These are padded to `sequence_tokens`, unless their number is a
-    power of two: such sequences can be batched with others of their length.
+    power of two: such sequences can be batched with others of their length. Store the pieces first
+    unless their documents were stored, so that a retried task can't pack them differently.
     """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "ids")))
     sequences = pieces.groupBy("sequence_id").agg(

@@ -26,6 +26,8 @@ LAYOUTS = {
         <aside>{CHATTER}</aside><footer>{CHATTER}</footer>""",
     "named": f"""<div class="cookie-notice">{CHATTER}</div><div id="mainNav">{LINKS}</div>
         <div class="story tag-social">{BODY}</div><div class="reader_comments">{CHATTER}</div>""",
+    "article named like furniture": f"""<article class="post social-media">{BODY}</article>
+        <div class="comments">{CHATTER}</div>""",
     "unnamed": f"""<div>{LINKS}</div><div>Buy now and save</div><div class="a1">{BODY}</div>
         <div class="b2"><b>Ann</b> <i>today</i><p>Nice one</p><b>Bo</b><p>Thanks</p></div>
         <div>Imprint</div>""",

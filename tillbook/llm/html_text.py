@@ -90,7 +90,7 @@ def _furniture(lines: list[Line], blocks: list[Element]) -> np.ndarray:
     """Which lines lie in menus, adverts, comments and the like. Their text counts as markup.
 
     Some sites wrap the whole page in a form, or in an element named after its sidebar. Such a
-    wrapper shows by holding the title and most of the text.
+    wrapper shows by holding the title and most of the text, and an article by the title alone.
     """
     characters = np.cumsum([0, *map(_own_characters, lines)])
     titles = np.cumsum([0, *(line.block.tag == "h1" for line in lines)])
@@ -98,12 +98,9 @@ def _furniture(lines: list[Line], blocks: list[Element]) -> np.ndarray:
     for block in blocks:
         if block.marked_as_furniture:
             start, end = block.first_line, block.end_line
-            wraps_page = (
-                block.tag in _CONTAINERS
-                and titles[end] - titles[start] == titles[-1] > 0
-                and characters[end] - characters[start] > characters[-1] / 2
-            )
-            furniture[start:end] |= not wraps_page
+            has_title = block.tag in _CONTAINERS and titles[end] - titles[start] == titles[-1] > 0
+            has_most = characters[end] - characters[start] > characters[-1] / 2
+            furniture[start:end] |= not (has_title and (has_most or block.tag == "article"))
     return furniture
 
 

@@ -58,6 +58,11 @@ def _fields(rng):
     return {name: rng.choice(pools[rng.random() < 0.06]) for name, pools in _VALUES.items()}
 
 
+def _after_outage(due):
+    start, end = utc("2024-04-08"), utc("2024-04-15")
+    return end if start <= due < end else due
+
+
 def _records(rng):
     records = []
     for _ in range(260):
@@ -74,7 +79,7 @@ def _records(rng):
                 customer_id=customer if rng.random() < 0.98 else rng.choice(odd_customers),
                 event_ts=on_time if rng.random() < 0.95 else rng.choice(_ODD_TIMES),
                 _corrupt_record=None if rng.random() < 0.98 else "a,b",
-                received_at=moment + timedelta(seconds=rng.choice(_DELAYS)),
+                received_at=_after_outage(moment + timedelta(seconds=rng.choice(_DELAYS))),
                 **_fields(rng),
             )
             repeats = [sale, sale | _fields(rng), sale | {"received_at": utc("2024-05-20")}]

@@ -56,11 +56,9 @@ def scan_in_order(
         results[f"next_{name}"] = F.coalesce(F.lead(name).over(in_slice), f"_after_{name}")
 
     # Each slice gets a task of its own; hashing would pile several onto one.
-    summaries = checkpoint(summaries.withColumns(carried))
-    last = summaries.select("_slice").orderBy(F.desc("_slice")).first()
-    slices = last[0] + 1 if last else 1
+    slices = 1 + sum(last for (last,) in sliced.select("_slice").tail(1))
     joined = sliced.repartitionById(slices, "_slice").join(
-        summaries.repartitionById(slices, "_slice"), ["_group", "_slice"]
+        summaries.withColumns(carried).repartitionById(slices, "_slice"), ["_group", "_slice"]
     )
     return joined.withColumns(results).select(*rows.columns, *results)
 

@@ -105,7 +105,8 @@ class _WeeklyStore:
         rows = distinct_rows.select(*columns)
         seen = self.before(number, rows).join(hint_by_size(rows), columns, "left_semi")
         unseen = rows.join(seen, columns, "left_anti").select(*columns)
-        unseen = checkpoint(unseen.hint("rebalance", "week"))
+        # Ranges keep a light week in one file, yet spread a heavy one over tasks.
+        unseen = checkpoint(unseen.repartitionByRange("week", F.xxhash64(*columns)))
         unseen.withColumn(BATCH, F.lit(number)).write.parquet(self.path, "append", ["week", BATCH])
         return unseen
 

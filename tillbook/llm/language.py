@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm.selection import label_counts, sample_per_label
-from tillbook.llm.words import character_ngrams, map_texts, split_words, text_slices
+from tillbook.llm.words import character_ngrams, limit_batches, map_texts, split_words, text_slices
 from tillbook.workspace import checkpoint
 
 UNDETERMINED = "und"
@@ -84,6 +84,7 @@ def train_language_filters(
     does, which keeps quotations and wrong labels out of its filter. Counting is distributed, and
     the driver receives only the filters: `slot_count` bytes for every eight languages.
     """
+    limit_batches(labelled.sparkSession)
     counts = label_counts(labelled, "lang", MAX_LANGUAGES)
     languages, width = tuple(counts), -(-len(counts) // 8)
     sample = sample_per_label(labelled, "lang", counts, documents_per_language)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.tokens import ID_TYPE, TextEncoder
-from tillbook.llm.words import text_slices
+from tillbook.llm.words import limit_batches, text_slices
 
 SEQUENCE_TOKENS = 1024
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -148,6 +148,7 @@ def pack_documents(
                 next_id += len(windows)
         yield _piece_rows(list(packer.drain(min_cut)), next_id)
 
+    limit_batches(documents.sparkSession)
     rows = documents.select("doc_id", "text", F.spark_partition_id().alias("task"))
     return rows.mapInArrow(pack, "".join(f"{name} bigint, " for name in _COUNTS) + "ids binary")
 

@@ -9,8 +9,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 ID_TYPE = np.dtype("<u4")
-CACHED_FRAGMENTS = 500_000
-CACHED_FRAGMENT_BYTES = 64
+CACHE_BYTES = 16 * 2**20
 
 _FRAGMENTS_AT_ONCE = 128
 _SPACES, _STOPS = b" \n", b".,"
@@ -29,7 +28,7 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._cuts_after_words = _never_merges_beyond_words(json.loads(tokenizer_json))
-        self._cache: dict[str, bytes] = {}
+        self._forget()
 
         # A byte-level vocabulary spells each byte as one character.
         vocabulary = self._tokenizer.get_vocab()
@@ -42,20 +41,32 @@ class TextEncoder:
             return [self._ids([text]).tobytes() for text in texts.to_pylist()]
         fragments = _cut_after_words(texts)
         distinct = fragments.values.dictionary_encode()
-        ids = self._remembered(distinct.dictionary.to_numpy(zero_copy_only=False).tolist())
-        in_order = pa.array(ids, pa.large_binary()).take(distinct.indices)
+        positions = self._remember(distinct.dictionary)
+        in_order = self._known_ids.take(positions[distinct.indices])
         lists = pa.LargeListArray.from_arrays(fragments.offsets, in_order)
         return pc.binary_join(lists, pa.scalar(b"", pa.large_binary())).to_pylist()
 
-    def _remembered(self, fragments: list[str]) -> list[bytes]:
-        known = list(map(self._cache.get, fragments))
-        new = self._encode_fragments([f for f, ids in zip(fragments, known) if ids is None])
-        if len(self._cache) + len(new) > CACHED_FRAGMENTS:
-            self._cache.clear()
-        self._cache |= {f: ids for f, ids in new.items() if len(ids) <= CACHED_FRAGMENT_BYTES}
-        return [new[fragment] if ids is None else ids for fragment, ids in zip(fragments, known)]
-
-    def _encode_fragments(self, fragments: list[str]) -> dict[str, bytes]:
+    def _forget(self) -> None:
+        self._known = pa.array([], pa.large_string())
+        self._known_ids = pa.array([], pa.large_binary())
+
+    def _remember(self, fragments: pa.Array) -> np.ndarray:
+        """Add distinct fragments to the known ones, and return their positions among those."""
+        if self._known.nbytes + self._known_ids.nbytes > CACHE_BYTES:
+            self._forget()
+        # Searching this way round keeps the hash table as small as one slice's vocabulary.
+        wanted = pc.index_in(self._known, fragments)
+        positions = np.full(len(fragments), -1)
+        positions[wanted.drop_null()] = pc.indices_nonzero(wanted.is_valid())
+
+        new = fragments.filter(positions < 0)
+        positions[positions < 0] = len(self._known) + np.arange(len(new))
+        new_ids = self._encode_fragments(new.to_numpy(zero_copy_only=False).tolist())
+        self._known = pa.concat_arrays([self._known, new])
+        self._known_ids = pa.concat_arrays([self._known_ids, pa.array(new_ids, pa.large_binary())])
+        return positions
+
+    def _encode_fragments(self, fragments: list[str]) -> list[bytes]:
         """Words that bring their own space stay apart when strung together, which saves calls."""
         words = [f for f in fragments if f[0] in " \n" and not f[-1].isspace()]
         ids = self._ids(["".join(run) for run in batched(words, _FRAGMENTS_AT_ONCE)])
@@ -63,7 +74,7 @@ class TextEncoder:
         ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), word_ends, "right")
         joined, bounds = ids.tobytes(), pairwise((ends * ID_TYPE.itemsize).tolist())
         encoded = {word: joined[start:end] for word, (start, end) in zip(words, bounds)}
-        return encoded | {f: self._ids([f]).tobytes() for f in fragments if f not in encoded}
+        return [encoded.get(fragment) or self._ids([fragment]).tobytes() for fragment in fragments]
 
     def _ids(self, texts: list[str]) -> np.ndarray:
         encode = self._tokenizer.encode_batch_fast

@@ -11,10 +11,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 2 * 2**20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _PUNCTUATION = r"[^\p{L}\p{M}\p{N} \n]+"
 _PUNCTUATION_AND_DIGITS = r"[^\p{L}\p{M} \n]+"
@@ -30,11 +31,22 @@ class Words(NamedTuple):
     rows: np.ndarray
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send Python one slice of text at a time, unless the session sets another size.
+
+    Its default batches of 10,000 rows hold tens of megabytes of text. Each task buffers them
+    several times outside the JVM's heap, where an executor has little room.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, SLICE_BYTES)
+
+
 def text_slices(texts: pa.Array) -> Iterator[tuple[slice, pa.Array]]:
     """Runs of rows with about `SLICE_BYTES` of text, and their texts with null read as empty."""
     texts = texts.fill_null("")
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1
+    count = max(round(ends.max(initial=0) / SLICE_BYTES), 1)
+    cuts = np.flatnonzero(np.diff(np.minimum(ends // SLICE_BYTES, count - 1))) + 1
     for start, stop in pairwise([0, *cuts.tolist(), len(texts)]):
         yield slice(start, stop), texts[start:stop]
 
@@ -45,6 +57,7 @@ def map_texts(function: Callable[[pa.Array], pa.Array], text: Column | str, kind
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(part) for _, part in text_slices(texts)])
 
+    limit_batches(SparkSession.active())
     return F.arrow_udf(apply, kind)(text)
 
 

@@ -58,7 +58,7 @@ def test_wordless_texts_score_zero_and_long_ones_count_to_their_end(spark, model
     assert scores[3] < 0.5 < scores[4]
 
 
-def test_the_driver_receives_no_more_bag_entries_than_allowed(spark, training, monkeypatch):
+def test_no_more_bag_entries_are_collected_than_allowed(spark, training, monkeypatch):
     sizes, fit = [], toxicity._fit
 
     def recording(bags, *others):

@@ -82,7 +82,7 @@ def train_language_filters(
     About `documents_per_language` rows of each language are read; `doc_id` serves only to draw
     them. A language has an n-gram unless it uses it `rarity` times less than another language
     does, which keeps quotations and wrong labels out of its filter. Counting is distributed, and
-    the driver receives only the filters: `slot_count` bytes for every eight languages.
+    only the filters are collected: `slot_count` bytes for every eight languages.
     """
     limit_batches(labelled.sparkSession)
     counts = label_counts(labelled, "lang", MAX_LANGUAGES)

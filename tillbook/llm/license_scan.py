@@ -141,7 +141,7 @@ def train_license_model(
 ) -> LicenseModel:
     """Fit the classifier, with ordinary text from the `text` of `documents`, which may be empty.
 
-    The driver receives at most `background_paragraphs` lines of at most 1000 characters.
+    At most `background_paragraphs` lines of at most 1000 characters are collected for that.
     """
     features = NgramFeatures([text for family in FAMILIES.values() for text in templates(family)])
     notices = {name: features.term_lists(templates(family)) for name, family in FAMILIES.items()}

@@ -118,8 +118,8 @@ def pack_documents(
 
     When a task runs out of documents or holds `max_open_windows`, its emptiest windows are cut up
     to fill the others' gaps of at least `min_cut` tokens. Set that to `sequence_tokens` never to
-    cut a document that fits a sequence. The driver reads `tokenizer_file`, by default
-    `DEFAULT_TOKENIZER` in the folder `TOKENIZER_DIR`.
+    cut a document that fits a sequence. `tokenizer_file` is read here and sent with the tasks; by
+    default it is `DEFAULT_TOKENIZER` in the folder `TOKENIZER_DIR`.
 
     A null or empty text is the end id alone, and long texts are packed whole. Every row is packed,
     even if it is repeated or has no id. Other columns are ignored, and no rows give no rows. A task

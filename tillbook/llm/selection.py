@@ -37,13 +37,13 @@ def sample_per_label(rows: DataFrame, label: str, counts: dict, size: int) -> Da
     return rows.where(F.pmod(F.xxhash64("doc_id"), _DRAWS) < limits[F.col(label)])
 
 
-def keep_survivors(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The documents that are `kept` by `verdicts`, which has a row with `ROW_KEY` for each.
+def keep_survivors(documents: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The documents that are `kept` by `decisions`, which has a row with `ROW_KEY` for each.
 
     A row that is repeated stays once. Only the exceptions are joined to the documents, so no text
     is shuffled as long as they are few enough to broadcast.
     """
-    tallies = verdicts.groupBy(*ROW_KEY).agg(F.count_if("kept").alias("kept_copies"))
+    tallies = decisions.groupBy(*ROW_KEY).agg(F.count_if("kept").alias("kept_copies"))
     exceptions = checkpoint(tallies.where("kept_copies != 1"))
     keyed = documents.select("doc_id", text_hash(), F.struct("*").alias("document"))
 

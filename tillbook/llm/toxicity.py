@@ -96,7 +96,7 @@ def train_toxicity_model(
 
     About `documents_per_class` ids of each class are drawn, and the classes weigh the same. Of the
     subwords whose presence depends on the class, the `max_subwords` most telling get a vector. The
-    driver receives bags with at most `max_bag_entries` entries in all.
+    bags that are collected have at most `max_bag_entries` entries in all.
 
     Null labels, ids and texts are ignored. Equal texts count once, and where the labels of an id or
     a text disagree, toxic wins. Without both classes, every text scores as the one that is there;

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tillbook.llm.optimize import minimize, softmax
 from tillbook.llm.selection import label_counts, sample_per_label
 from tillbook.llm.words import (
+    SLICE_BYTES,
     character_ngrams,
     expand_ranges,
     map_texts,
@@ -107,6 +108,9 @@ def train_toxicity_model(
     if len(counts) < 2:
         bias = np.array([0.0, 10.0 if 1 in counts else -10.0])
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros((0, 1)), np.zeros((1, 2)), bias)
+    # A task sends one count per distinct subword, which saves little unless it has many texts.
+    text_bytes = examples.selectExpr("sum(octet_length(text))").first()[0]
+    examples = examples.coalesce(text_bytes // (2 * SLICE_BYTES) + 1)
     subwords = _telling_subwords(examples, counts[0], counts[1], max_subwords)
     bags, classes = _collect_bags(examples, subwords, max_bag_entries)
     return _fit(bags, classes, subwords, dimensions, weight_decay)

@@ -3,15 +3,16 @@
 A service that logs the whole history with every request stores a conversation once per reply.
 Training on all of these would repeat its opening again and again. Here every prefix of every
 conversation gets a rolling hash, and only conversations that no longer one begins with are
-rendered. Everything is built-in Spark SQL, and no step gathers a whole conversation in one task.
+rendered. Everything is built-in Spark SQL, and no task gathers more than one part of a
+conversation.
 """
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import lookup, lookup_stored
 from tillbook.operators.ordered import number_in_order, scan_in_order
 from tillbook.workspace import checkpoint
 
@@ -51,27 +52,58 @@ def format_chats(
         "turn",
         F.coalesce("role", F.lit(UNKNOWN_ROLE)).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
-    ).withColumn("digest", F.expr("unhex(sha2(concat(length(role), ':', role, text), 256))"))
+    )
+    digested = filled.withColumn("digest", _digest(F.col("role"), F.col("text")))
+    long_ids = checkpoint(filled.groupBy("conv_id").count().where(F.col("count") > turns_per_part))
+
+    def turn_keys(how: str) -> DataFrame:
+        keys = digested.select(*_TURN_KEY)
+        return lookup_stored(keys, long_ids, ["conv_id"], how, nulls_match=True)
+
+    prefixes = _hash_in_windows(turn_keys("left_anti"))
+    parted = filled.selectExpr("*", "0L AS part")
+    if not long_ids.isEmpty():
+        long_prefixes = checkpoint(_hash_in_slices(turn_keys("left_semi")))
+        prefixes = prefixes.unionByName(long_prefixes)
+        parts = long_prefixes.selectExpr(*_TURN_KEY, f"(position - 1) div {turns_per_part} AS part")
+        parted = lookup_stored(digested, parts, _TURN_KEY, "left", nulls_match=True)
+    kept = lookup(parted, _maximal_conversations(prefixes), ["conv_id"], nulls_match=True)
+    return _render(kept.fillna(0, ["part"]), template)
 
-    prefixes = checkpoint(_prefix_hashes(checkpoint(filled.select(*_TURN_KEY).distinct())))
-    kept = lookup(prefixes, _maximal_conversations(prefixes), ["conv_id"], nulls_match=True)
-    places = kept.select(*_TURN_KEY, "position", "copies")
-    return _render(lookup(filled, places, _TURN_KEY, nulls_match=True), template, turns_per_part)
 
+def _digest(role: Column, text: Column) -> Column:
+    return F.unhex(F.sha2(F.concat_ws(":", F.length(role), role, text), 256))
 
-def _prefix_hashes(turns: DataFrame) -> DataFrame:
-    """For each turn, a hash of its conversation up to there, and whether it is the last.
 
-    The hash is two running sums of 64-bit hashes of position and content. Unlike a chain of
-    hashes, sums can be carried across the slices of a conversation that spans many tasks.
+def _terms() -> dict[str, Column]:
+    """A prefix's hash is the running sum of these two 64-bit hashes of position and content.
+
+    Unlike a chain of hashes, sums can be carried from one task's share of turns to the next.
     """
-    numbered = checkpoint(number_in_order(turns, ["conv_id"], ["turn", "digest"], "position"))
-    terms = {
-        lane: F.xxhash64(F.lit(lane), "position", "digest").cast("decimal(20, 0)")
+    position = F.col("position").cast("bigint")
+    return {
+        lane: F.xxhash64(F.lit(lane), position, "digest").cast("decimal(20, 0)")
         for lane in ("high", "low")
     }
-    counted = numbered.withColumns(terms | {"turns": F.lit(1)})
-    summed = scan_in_order(counted, ["conv_id"], ["position"], summed=[*terms, "turns"])
+
+
+def _hash_in_windows(turns: DataFrame) -> DataFrame:
+    """For each turn of short conversations, the hash up to there and whether it is the last."""
+    in_order = Window.partitionBy("conv_id").orderBy("turn", "digest")
+    sums = {f"running_{lane}": F.sum(term).over(in_order) for lane, term in _terms().items()}
+    return (
+        turns.repartition("conv_id")
+        .distinct()
+        .withColumn("position", F.row_number().over(in_order))
+        .withColumns(sums | {"is_last": F.isnull(F.lead("digest").over(in_order))})
+    )
+
+
+def _hash_in_slices(turns: DataFrame) -> DataFrame:
+    """The same as `_hash_in_windows`, for conversations that may span any number of tasks."""
+    numbered = number_in_order(turns.distinct(), ["conv_id"], ["turn", "digest"], "position")
+    counted = checkpoint(numbered).withColumns(_terms() | {"turns": F.lit(1)})
+    summed = scan_in_order(counted, ["conv_id"], ["position"], summed=[*_terms(), "turns"])
     return summed.select(*_TURN_KEY, *_PREFIX, F.expr("position = total_turns AS is_last"))
 
 
@@ -83,16 +115,19 @@ def _maximal_conversations(prefixes: DataFrame) -> DataFrame:
     return distinct_wholes.join(continued, _PREFIX, "left_anti").select("conv_id", "copies")
 
 
-def _render(turns: DataFrame, template: ChatTemplate, turns_per_part: int) -> DataFrame:
-    rendered = F.struct(
-        "position",
-        F.concat(F.lit(template.opening), "role", F.lit(template.separator)).alias("head"),
-        F.concat("text", F.lit(template.closing)).alias("body"),
-        (F.col("role") == template.trained_role).alias("trained"),
-    )
-    part = F.expr(f"(position - 1) div {turns_per_part} AS part")
-    parts = turns.groupBy("conv_id", part, "copies").agg(
-        F.sort_array(F.collect_set(rendered)).alias("turns")
+def _render(turns: DataFrame, template: ChatTemplate) -> DataFrame:
+    def rendered(said: Column) -> Column:
+        return F.struct(
+            said.turn.alias("turn"),
+            _digest(said.role, said.text).alias("digest"),
+            F.concat(F.lit(template.opening), said.role, F.lit(template.separator)).alias("head"),
+            F.concat(said.text, F.lit(template.closing)).alias("body"),
+            (said.role == template.trained_role).alias("trained"),
+        )
+
+    distinct = F.collect_set(F.struct("turn", "role", "text"))
+    parts = turns.groupBy("conv_id", "part", "copies").agg(
+        F.sort_array(F.transform(distinct, rendered)).alias("turns")
     )
     return parts.select(
         "conv_id",

@@ -17,13 +17,11 @@ OPENPGP_SECRET_KEY = (0x94, 0x95, 0x96, 0xC5)
 OPENPGP_ALGORITHMS = (1, 2, 3, 16, 17, 18, 19, 22, 25, 26, 27, 28)
 
 
-def may_start_key(head: bytes) -> bool:
-    """Whether the first bytes of some data make it worth decoding the rest."""
-    return head[0] in (SEQUENCE, *OPENPGP_SECRET_KEY) or head[:8] == OPENSSH_MAGIC[:8]
+def private_key(data: bytes | memoryview) -> tuple[str, int] | None:
+    """The format and the size in bytes of the private key that `data` starts with, if any.
 
-
-def private_key(data: bytes) -> tuple[str, int] | None:
-    """The format and the size in bytes of the private key that `data` starts with, if any."""
+    The parsers only take slices, so a view of a long buffer is never copied.
+    """
     for parse in (_der_key, _openssh_key, _openpgp_key):
         with suppress(ValueError):
             return parse(data)
@@ -61,7 +59,7 @@ def _algorithm(content: bytes) -> bytes:
     (tag, identifier), *_ = _der_fields(content)
     if tag != OBJECT_ID:
         raise ValueError("no algorithm identifier")
-    return identifier
+    return bytes(identifier)
 
 
 def _der_key(data: bytes) -> tuple[str, int]:
@@ -92,7 +90,7 @@ def _openssh_key(data: bytes) -> tuple[str, int]:
             position = _within(data, position + 4 + _number(data, position, 4))
         return position
 
-    if not data.startswith(OPENSSH_MAGIC):
+    if data[: len(OPENSSH_MAGIC)] != OPENSSH_MAGIC:
         raise ValueError("no OpenSSH key")
     # The cipher, key derivation and options; then the public keys and one private section.
     position = after_strings(len(OPENSSH_MAGIC), 3)

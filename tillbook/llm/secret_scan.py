@@ -7,15 +7,18 @@ or of a signed token, or is a text that holds a secret in its turn.
 
 import base64
 import json
+import math
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tillbook.llm.key_formats import may_start_key, private_key
+from tillbook.llm.key_formats import private_key
 from tillbook.llm.words import map_texts
 
 PATTERN_KINDS = ("assign", "access", "hex")
@@ -32,9 +35,8 @@ _TOKEN = re.compile(r"(?<![\w-])(e[wy][\w-]++)\.([\w-]*+)\.([\w-]{22,})", re.ASC
 # Every finding holds one of these, so a text without any needs no closer look.
 _ANY_CANDIDATE = r"(?i:password|passwd|secret|token|api_?key)|[A-Za-z0-9+/_-]{20}"
 
-_LINE_BREAK = re.compile(r"\s++")
+_LINE = re.compile(r"\S+")
 _PRINTABLE = re.compile(rb"[\t\n\r -~]*")
-_HEAD_CHARACTERS = 20
 
 _SPAN_FIELDS = {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "detail": pa.string()}
 
@@ -49,8 +51,7 @@ class Secret(NamedTuple):
 
 
 class _Encoding(NamedTuple):
-    line: re.Pattern
-    wrapped: re.Pattern
+    run: re.Pattern
     bits: int
     decode: Callable[[str], bytes]
 
@@ -65,10 +66,9 @@ def _from_hex(characters: str) -> bytes:
 
 
 def _encoding(alphabet: str, bits: int, decode: Callable[[str], bytes]) -> _Encoding:
-    """A run goes on in the next line if it filled a line of at least 32 characters."""
-    wrapped = rf"(?:{alphabet}{{32,}}+{_LINE_BREAK.pattern})*{alphabet}++"
-    line = rf"{alphabet}{{{_HEAD_CHARACTERS},}}"
-    return _Encoding(re.compile(line), re.compile(wrapped), bits, decode)
+    """A run has at least 20 characters, and goes on after any line of at least 32."""
+    run = rf"(?={alphabet}{{20}})(?:{alphabet}{{32,}}+\s++)*{alphabet}++"
+    return _Encoding(re.compile(run), bits, decode)
 
 
 _ENCODINGS = (_encoding("[A-Za-z0-9+/_-]", 6, _from_base64), _encoding("[0-9A-Fa-f]", 4, _from_hex))
@@ -100,7 +100,8 @@ def find_secrets(text: str) -> list[Secret]:
     # Escaped line breaks and the dashes of armour lines are no part of a run. No offset changes.
     bare = text.replace("\\n", "  ").replace("\\r", "  ").replace("-----", ".....")
     for encoding in _ENCODINGS:
-        secrets += _encoded_secrets(bare, encoding)
+        for run in encoding.run.finditer(bare):
+            secrets += _encoded_secrets(bare, run, encoding)
     return sorted(secrets, key=lambda secret: (secret.start, KINDS.index(secret.kind)))
 
 
@@ -122,36 +123,31 @@ def _signed_tokens(text: str) -> Iterator[Secret]:
             yield Secret("signed_token", *match.span(), algorithm)
 
 
-def _encoded_secrets(text: str, encoding: _Encoding) -> Iterator[Secret]:
-    position = 0
-    while line := encoding.line.search(text, position):
-        start, position = line.span()
-        head = encoding.decode(text[start : start + _HEAD_CHARACTERS])
-        if not (may_start_key(head) or _PRINTABLE.fullmatch(head)):
+def _encoded_secrets(text: str, run: re.Match, encoding: _Encoding) -> Iterator[Secret]:
+    """The secrets that start at any line of a run. It is decoded just once per alignment."""
+    lines = list(_LINE.finditer(text, *run.span()))
+    offsets = list(accumulate((len(line[0]) for line in lines), initial=0))
+    joined = "".join(line[0] for line in lines)
+    shifts = {offset % 4 for offset in offsets[:-1]}
+    decoded = {shift: memoryview(encoding.decode(joined[shift:])) for shift in shifts}
+
+    judged = 0
+    for line, offset in zip(lines, offsets):
+        if offset < judged:
             continue
-        run = encoding.wrapped.match(text, start)[0]
-        kind, detail, size = _confirm(encoding.decode(_LINE_BREAK.sub("", run)))
-        end = start + _characters_holding(size, run, encoding.bits)
+        kind, detail, size = _confirm(decoded[offset % 4][offset // 4 * encoding.bits // 2 :])
+        judged = offset + math.ceil(size * 8 / encoding.bits)
         if kind:
+            last = bisect_left(offsets, judged) - 1
+            end = lines[last].start() + judged - offsets[last]
             padding = text[end : end + 2] if encoding.bits == 6 else ""
-            yield Secret(kind, start, end + len(padding) - len(padding.lstrip("=")), detail)
-        position = max(position, end)
+            yield Secret(kind, line.start(), end + len(padding) - len(padding.lstrip("=")), detail)
 
 
-def _confirm(data: bytes) -> tuple[str | None, str | None, int]:
+def _confirm(data: memoryview) -> tuple[str | None, str | None, int]:
     """The kind and detail of the secret that `data` starts with, and how many bytes were judged."""
     if key := private_key(data):
         return "private_key", *key
     plain = _PRINTABLE.match(data)[0].decode()
     inner = [secret.kind for secret in find_secrets(plain) if secret.kind != "hex"]
     return ("encoded_secret", inner[0], len(plain)) if inner else (None, None, len(plain))
-
-
-def _characters_holding(size: int, run: str, bits: int) -> int:
-    """The length of the start of `run`, with its line breaks, that encodes `size` bytes."""
-    length = -(-size * 8 // bits)
-    for line_break in _LINE_BREAK.finditer(run):
-        if line_break.start() >= length:
-            break
-        length += len(line_break[0])
-    return length

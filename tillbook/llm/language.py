@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm.selection import label_counts, sample_per_label
-from tillbook.llm.words import character_ngrams, limit_batches, map_texts, split_words, text_slices
+from tillbook.llm.words import limit_batches, map_texts, ngrams_by_length, split_words, text_slices
 from tillbook.workspace import checkpoint
 
 UNDETERMINED = "und"
@@ -54,22 +54,26 @@ class LanguageFilters:
 
     def _corrected_shares(self, texts: pa.Array) -> np.ndarray:
         words = split_words(texts, digits=False)
-        owners, hashes = character_ngrams(words.vocabulary, NGRAM_LENGTHS)
-        probed = (self.slots[slot] for slot in _probes(hashes, len(self.slots)))
-        masks = reduce(np.bitwise_and, probed)
-
-        def count_per_text(counted_owners: np.ndarray) -> np.ndarray:
-            per_word = np.bincount(counted_owners, minlength=len(words.vocabulary))
-            return np.bincount(words.rows, per_word[words.ids], len(texts))
-
-        hits = [
-            count_per_text(owners[masks[:, language // 8] & (1 << language % 8) > 0])
-            for language in range(len(self.languages))
-        ]
-        shares = np.stack(hits, axis=1) / np.maximum(count_per_text(owners), 1)[:, None]
+        *hits, ngrams = (
+            np.bincount(words.rows, per_word[words.ids], len(texts))
+            for per_word in self._popcounts(words.vocabulary)
+        )
+        shares = np.stack(hits, axis=1) / np.maximum(ngrams, 1)[:, None]
         chance = self.false_positive_rates
         return np.clip((shares - chance) / np.maximum(1 - chance, 1e-12), 0, 1)
 
+    def _popcounts(self, vocabulary: pa.Array) -> np.ndarray:
+        """Per language, how many n-grams of each word set its bit. A last row counts them all."""
+        counts = np.zeros((len(self.languages) + 1, len(vocabulary)), np.int32)
+        for owners, hashes in ngrams_by_length(vocabulary, NGRAM_LENGTHS):
+            probed = (self.slots.take(slot, axis=0) for slot in _probes(hashes, len(self.slots)))
+            masks = reduce(np.bitwise_and, probed)
+            for language in range(len(self.languages)):
+                known = masks[:, language // 8] & (1 << language % 8) > 0
+                counts[language] += np.bincount(owners.compress(known), minlength=len(vocabulary))
+            counts[-1] += np.bincount(owners, minlength=len(vocabulary))
+        return counts
+
 
 def train_language_filters(
     labelled: DataFrame,
@@ -134,14 +138,17 @@ def _count_ngrams(
         for name in batch["lang"].unique().to_pylist():
             for _, texts in text_slices(batch["text"].filter(pc.equal(batch["lang"], name))):
                 words = split_words(texts, digits=False)
-                owners, hashes = character_ngrams(words.vocabulary, NGRAM_LENGTHS)
-                word_uses = np.bincount(words.ids, minlength=len(words.vocabulary))
-                ngrams = pa.array(hashes.view(np.int64)).dictionary_encode()
-                uses = np.bincount(ngrams.indices, word_uses[owners]).astype(float)
-                language = np.full(len(uses), languages.index(name), np.int32)
-                yield pa.record_batch(
-                    {"language": language, "ngram": ngrams.dictionary, "uses": uses}
-                )
+                yield from _ngram_uses(texts, languages.index(name))
+
+
+def _ngram_uses(texts: pa.Array, language: int) -> Iterator[pa.RecordBatch]:
+    words = split_words(texts, digits=False)
+    word_uses = np.bincount(words.ids, minlength=len(words.vocabulary))
+    for owners, hashes in ngrams_by_length(words.vocabulary, NGRAM_LENGTHS):
+        ngrams = pa.array(hashes.view(np.int64)).dictionary_encode()
+        uses = np.bincount(ngrams.indices, word_uses[owners]).astype(float)
+        languages = np.full(len(uses), language, np.int32)
+        yield pa.record_batch({"language": languages, "ngram": ngrams.dictionary, "uses": uses})
 
 
 def _characteristic_ngrams(uses: DataFrame, language_count: int, rarity: float) -> DataFrame:

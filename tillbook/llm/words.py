@@ -78,6 +78,14 @@ def character_ngrams(vocabulary: pa.Array, lengths: Sequence[int]) -> tuple[np.n
 
     A space is added at both ends of a word, so that its start and end have n-grams of their own.
     """
+    owners, hashes = zip(*ngrams_by_length(vocabulary, lengths))
+    return np.concatenate(owners), np.concatenate(hashes)
+
+
+def ngrams_by_length(
+    vocabulary: pa.Array, lengths: Sequence[int]
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """`character_ngrams` for one length at a time, so that they need not all be held at once."""
     joined = pc.binary_join(
         pa.ListArray.from_arrays([0, len(vocabulary)], vocabulary.cast(pa.string())), " "
     )
@@ -85,7 +93,6 @@ def character_ngrams(vocabulary: pa.Array, lengths: Sequence[int]) -> tuple[np.n
     inside = points != ord(" ")
     word_at = np.cumsum(~inside, dtype=np.int32) - 1
 
-    owners, hashes = [], []
     running, whole = np.zeros(len(points), np.uint64), inside
     for length in range(1, max(lengths) + 1):
         last = points[length - 1 :]
@@ -95,9 +102,7 @@ def character_ngrams(vocabulary: pa.Array, lengths: Sequence[int]) -> tuple[np.n
         elif length > 2:
             whole = whole[:-1] & inside[length - 2 : -1]
         if length in lengths:
-            owners.append(word_at[: len(last)][whole])
-            hashes.append(running[whole])
-    return np.concatenate(owners), np.concatenate(hashes)
+            yield word_at[: len(last)][whole], running[whole]
 
 
 def extend_hash(hashes: np.ndarray, values: np.ndarray | np.uint64) -> np.ndarray:

@@ -19,6 +19,7 @@ from tillbook.models.refunds import refund_risk
 from tillbook.models.retention import repeat_purchases
 from tillbook.models.segments import segment_customers
 from tillbook.models.unusual import rank_for_review, score_transactions
+from tillbook.operators import joins
 from tillbook.sources.tables import valid_transactions
 
 AFTER_CUTOFF = "2024-04-01T00:00:00"
@@ -193,6 +194,14 @@ def test_recommendations_are_new_complete_and_beat_popularity(transactions):
     assert hits > popular_hits
 
 
+def test_recommendations_are_the_same_when_no_table_can_be_broadcast(transactions, monkeypatch):
+    expected = recommend_products(transactions, CUTOFF, tastes=3, passes=1)
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    shuffled = recommend_products(transactions, CUTOFF, tastes=3, passes=1)
+    assert_same_rows(shuffled.predictions, expected.predictions)
+    assert (shuffled.model, shuffled.baseline) == (expected.model, expected.baseline)
+
+
 def test_a_customer_who_has_nearly_everything_is_offered_what_is_left(spark):
     owned = {"all": "abc", "most": "ab"}
     rows = [record(customer_id=name, product_id=item) for name in owned for item in owned[name]]

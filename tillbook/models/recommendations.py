@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.models.logistic import Backtest
-from tillbook.operators.joins import broadcast_if_small, hint_by_size, join_strategy
+from tillbook.operators.joins import lookup_stored, prepare_lookup
 from tillbook.operators.ordered import number_in_order, scan_in_order
 from tillbook.workspace import checkpoint
 
@@ -62,41 +62,35 @@ def _learn_tastes(history: DataFrame, tastes: int, passes: int) -> tuple[DataFra
     """Each customer's taste, and each taste's mix of products by their number of buyers."""
     customers = history.groupBy("customer_id").agg(F.count("*").alias("owned"))
     customers = checkpoint(customers.selectExpr("*", f"pmod(hash(customer_id), {tastes}) AS taste"))
-    # Passes change the values in these tables but not their size, so each is measured only once.
-    by_customer, by_product = join_strategy(customers), None
+    with_tastes, with_mixes = prepare_lookup(history, customers, ["customer_id"]), None
     for _ in range(passes):
-        mixes = checkpoint(_product_mixes(history, customers.hint(by_customer), tastes, "times"))
-        by_product = by_product or join_strategy(mixes)
-        customers = checkpoint(_likeliest_tastes(history, mixes.hint(by_product), tastes))
-    return customers, _product_mixes(history, customers.hint(by_customer), tastes, weight="1")
+        mixes = _product_mixes(with_tastes(customers), tastes, weight="times")
+        with_mixes = with_mixes or prepare_lookup(history, mixes, ["product_id"])
+        customers = checkpoint(_likeliest_tastes(with_mixes(mixes), tastes))
+    return customers, _product_mixes(with_tastes(customers), tastes, weight="1")
 
 
-def _product_mixes(history: DataFrame, customers: DataFrame, tastes: int, weight: str) -> DataFrame:
+def _product_mixes(purchases: DataFrame, tastes: int, weight: str) -> DataFrame:
     """Per product, `log_shares`: the logarithm of its share of each taste group's purchases."""
+    sums = ", ".join(f"sum(if(taste = {taste}, {weight}, 0))" for taste in range(tastes))
     counts = checkpoint(
-        history.join(customers, "customer_id")
-        .groupBy("product_id", "taste")
-        .agg(F.expr(f"sum({weight}) AS bought"))
-    )
-    totals = dict(counts.groupBy("taste").sum("bought").collect())
-    prior = F.sum("bought") * (PRIOR_PURCHASES / max(sum(totals.values()), 1))
-    by_taste = F.map_from_entries(F.collect_list(F.struct("taste", "bought")))
-    sizes = ", ".join(f"{totals.get(taste, 0) + PRIOR_PURCHASES}D" for taste in range(tastes))
-    log_share = "(size, taste) -> ln((nvl(by_taste[taste], 0) + prior) / size)"
-    return (
-        counts.groupBy("product_id")
-        .agg(by_taste.alias("by_taste"), prior.alias("prior"))
-        .selectExpr("product_id", f"transform(array({sizes}), {log_share}) AS log_shares")
+        purchases.groupBy("product_id").agg(
+            F.expr(f"array({sums}) AS by_taste"), F.expr(f"sum({weight}) AS bought")
+        )
     )
+    totals = counts.selectExpr(*(f"nvl(sum(by_taste[{n}]), 0)" for n in range(tastes))).first()
+    prior = f"bought * {PRIOR_PURCHASES / max(sum(totals), 1)!r}D"
+    sizes = ", ".join(f"{total + PRIOR_PURCHASES}D" for total in totals)
+    log_shares = f"zip_with(by_taste, array({sizes}), (own, size) -> ln((own + {prior}) / size))"
+    return counts.selectExpr("product_id", f"{log_shares} AS log_shares")
 
 
-def _likeliest_tastes(history: DataFrame, mixes: DataFrame, tastes: int) -> DataFrame:
+def _likeliest_tastes(purchases: DataFrame, tastes: int) -> DataFrame:
     """Per customer, the number of products `owned` and the `taste` that explains them best."""
     fits = ", ".join(f"sum(times * log_shares[{taste}])" for taste in range(tastes))
     best_fit = "int(array_position(fits, array_max(fits)) - 1)"
     return (
-        history.join(mixes, "product_id")
-        .groupBy("customer_id")
+        purchases.groupBy("customer_id")
         .agg(F.count("*").alias("owned"), F.expr(f"array({fits}) AS fits"))
         .selectExpr("customer_id", "owned", f"{best_fit} AS taste")
     )
@@ -112,13 +106,11 @@ def _best_new_products(
     """
     listed = appeal.selectExpr("taste", "-appeal AS best_first", "product_id")
     places = number_in_order(listed, ["taste"], ["best_first", "product_id"], "place")
-    places = broadcast_if_small(places.drop("best_first"))
-    taken = (
-        history.join(hint_by_size(customers), "customer_id")
-        .join(places, ["taste", "product_id"])
-        .where(F.col("place") <= F.col("owned") + count)
-    )
-    offers = _first_free_places(customers, taken, count).join(places, ["taste", "place"])
+    places = checkpoint(places.drop("best_first"))
+    owned = lookup_stored(history, customers, ["customer_id"])
+    placed = lookup_stored(owned, places, ["taste", "product_id"])
+    taken = placed.where(F.col("place") <= F.col("owned") + count)
+    offers = lookup_stored(_first_free_places(customers, taken, count), places, ["taste", "place"])
     return offers.select("customer_id", "recommendation_rank", "product_id")
 
 

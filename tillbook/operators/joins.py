@@ -1,6 +1,6 @@
 """Joins of large tables to per-key figures."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +40,20 @@ def lookup_stored(
     nulls_match: bool = False,
 ) -> DataFrame:
     """`lookup` for figures that are stored already, and so are cheap to read again."""
+    return prepare_lookup(rows, stored, keys, how, nulls_match)(stored)
+
+
+def prepare_lookup(
+    rows: DataFrame,
+    stored: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    nulls_match: bool = False,
+) -> Callable[[DataFrame], DataFrame]:
+    """`lookup_stored` as a function of the figures, which must have the keys and size of `stored`.
+
+    A loop that only changes their values then measures them and finds the dominant keys once.
+    """
 
     def join(left: DataFrame, right: DataFrame) -> DataFrame:
         if nulls_match:
@@ -47,12 +61,17 @@ def lookup_stored(
         return left.join(right, list(keys), how)
 
     if join_strategy(stored) == "broadcast":
-        return join(rows, stored.hint("broadcast"))
+        return lambda figures: join(rows, figures.hint("broadcast"))
     dominant = _has_dominant_key(rows, keys)
-    matches = stored.where(dominant)
-    strategy = "broadcast" if _measure(matches)[1] <= DOMINANT_MATCH_BYTES else "merge"
-    shuffled = join(rows.where(~dominant), stored.where(~dominant).hint("merge"))
-    return shuffled.unionByName(join(rows.where(dominant), matches.hint(strategy)))
+    _, match_bytes = _measure(stored.where(dominant))
+    strategy = "broadcast" if match_bytes <= DOMINANT_MATCH_BYTES else "merge"
+
+    def join_apart(figures: DataFrame) -> DataFrame:
+        shuffled = join(rows.where(~dominant), figures.where(~dominant).hint("merge"))
+        in_place = join(rows.where(dominant), figures.where(dominant).hint(strategy))
+        return shuffled.unionByName(in_place)
+
+    return join_apart
 
 
 def join_many_to_many(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, tuples
-from tillbook.operators import joins
+from tillbook.operators import graph, joins
 from tillbook.operators.baskets import Baskets
 from tillbook.operators.graph import connected_components, page_rank
 from tillbook.operators.itemsets import frequent_itemsets
@@ -83,7 +83,9 @@ def test_a_basket_with_every_item_does_not_pair_them_all(spark):
     assert tuples(item_pairs(Baskets(contents), lambda count: F.lit(3))) == [(7, 8, 3, 3, 3)]
 
 
-def test_frequent_itemsets_of_any_size_beside_one_huge_basket(spark):
+@pytest.mark.parametrize("broadcast_rows", [joins.BROADCAST_ROWS, 0])
+def test_frequent_itemsets_of_any_size_beside_one_huge_basket(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
     rng = random.Random(3)
     baskets = [rng.sample(range(25), rng.randint(1, 5)) for _ in range(150)]
     baskets += [list(range(30, 37))] * 2
@@ -112,7 +114,11 @@ def test_components_of_long_chains_stars_and_cycles(spark):
     )
 
 
-def test_page_rank_solves_its_equation_with_dead_ends_cycles_and_lone_nodes(spark):
+@pytest.mark.parametrize("links_per_lane", [graph.LINKS_PER_LANE, 2])
+def test_page_rank_solves_its_equation_with_dead_ends_cycles_and_lone_nodes(
+    spark, monkeypatch, links_per_lane
+):
+    monkeypatch.setattr(graph, "LINKS_PER_LANE", links_per_lane)
     rng, size = random.Random(5), 40
     links = [(rng.randrange(20), rng.randrange(30), rng.randint(1, 9)) for _ in range(70)]
     links += [(35, 36, 1), (36, 35, 1), (0, 35, 2)]

@@ -5,14 +5,15 @@ The joins are made to work as they do on tables whose figures are too large to b
 
 import random
 from collections import defaultdict
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 
 from tests.event_log import tasks_by_step
 from tests.support import archive, correction, csv_line, record, utc, write_tables
 from tillbook.catalog import named_queries
-from tillbook.operators import joins
+from tillbook.models.recommendations import recommend_products
+from tillbook.operators import graph, joins
 from tillbook.sources.tables import valid_transactions
 
 FLOOD = 12_000
@@ -74,12 +75,37 @@ def plain_window(spark, tables_dir):
     return valid_transactions(spark, tables_dir).selectExpr(place)
 
 
+def ranking_around_a_hub(spark):
+    """One node has a link to every other."""
+    links = spark.range(FLOOD).selectExpr("-1L AS source", "id AS target", "1 AS weight")
+    graph.page_rank(spark.range(-1, FLOOD), links, tolerance=0.1)
+
+
+def recommending_beside_a_bestseller(spark):
+    """Every customer has bought the same product, and one other."""
+    purchases = spark.range(FLOOD).selectExpr(
+        "string(id) AS customer_id",
+        "explode(array('bestseller', string(id % 99))) AS product_id",
+        "DATE '2024-01-10' AS event_date",
+    )
+    recommend_products(purchases, date(2024, 2, 1), count=1, tastes=2, passes=1)
+
+
+# Iterative jobs, each with a made-up flood of its own.
+LOOPS = (ranking_around_a_hub, recommending_beside_a_bestseller)
+
+
 def exposed_queries(spark, folder):
     joins.BROADCAST_ROWS = 0
+    # The hub's graph has two links per node, and is to be spread over `PARTITIONS` tasks as well.
+    graph.LINKS_PER_LANE, graph.LINKS_PER_TASK = FLOOD // PARTITIONS, 2 * FLOOD // PARTITIONS
     tables_dir = write_flooded_tables(folder / "tables")
     for query in (plain_window, *(named_queries()[name] for name in EXPOSED)):
         query(spark, tables_dir).write.format("noop").mode("overwrite").save()
         yield query.__name__
+    for loop in LOOPS:
+        loop(spark)
+        yield loop.__name__
 
 
 @pytest.fixture(scope="module")
@@ -105,6 +131,6 @@ def test_the_measure_exposes_a_plain_window(excess_rows):
     assert excess_rows["plain_window"] > FLOOD / 2
 
 
-@pytest.mark.parametrize("name", EXPOSED)
+@pytest.mark.parametrize("name", [*EXPOSED, *(loop.__name__ for loop in LOOPS)])
 def test_a_dominant_key_is_spread_over_tasks(excess_rows, name):
     assert excess_rows[name] < FLOOD / 2

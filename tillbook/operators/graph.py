@@ -5,10 +5,12 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import broadcast_if_small, lookup
-from tillbook.workspace import checkpoint
+from tillbook.operators.joins import lookup, lookup_stored
+from tillbook.workspace import checkpoint, task_width
 
 STEPS_PER_CHECKPOINT = 6
+LINKS_PER_LANE = 100_000
+LINKS_PER_TASK = 2_000_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -52,48 +54,83 @@ def page_rank(
 
     Nodes without outgoing links spread their score over all nodes. The scores add up to 1, and
     iteration ends when their summed change falls below `tolerance`.
+
+    The links are partitioned once and stay in place, so that each step moves only scores. Those
+    that leave a hub are dealt into lanes, each of which is sent its own copy of the hub's score.
     """
-    out_weights = links.groupBy("source").agg(F.sum("weight").alias("out_weight"))
-    out_weights = broadcast_if_small(out_weights)
-    shares = links.join(out_weights, "source").selectExpr(
-        "source AS node", "target", "weight / out_weight AS share", "false AS dead_end"
+    transitions = checkpoint(_transitions(nodes, links))
+    size, node_count, dead_ends, most_lanes = transitions.selectExpr(
+        "count(*)", "count(lanes)", "count_if(dead_end)", "max(lanes)"
+    ).first()
+    scores = transitions.where("lanes IS NOT NULL").select(
+        "node", "lanes", F.lit(1 / max(node_count, 1)).alias("score")
     )
-    # A link of share 0 to itself keeps a node in the scores when nothing else leads to it.
-    anchors = nodes.toDF("source").join(out_weights, "source", "left").selectExpr(
-        "source AS node", "source AS target", "0D AS share", "out_weight IS NULL AS dead_end"
+    if not node_count:
+        return scores.drop("lanes")
+
+    # Without hubs, a step's sums already lie where the next step needs them.
+    keys = ["node", "lane"] if most_lanes > 1 else ["node"]
+    tasks = max(task_width(nodes.sparkSession), size // LINKS_PER_TASK)
+    placed = transitions.repartition(tasks, *keys).persist()
+    try:
+        # Spark relies on a cache's partitioning only once the cache is filled.
+        placed.count()
+        stranded = dead_ends / node_count
+        # The error shrinks at least by the damping factor in each step, which bounds their number.
+        for _ in range(2 * math.ceil(math.log(tolerance, damping) / STEPS_PER_CHECKPOINT)):
+            # The even share only scales the solution, so it may stay fixed between rescalings.
+            even_share = (1 - damping + damping * stranded) / node_count
+            for _ in range(STEPS_PER_CHECKPOINT):
+                flows = placed.join(_score_per_lane(scores, tasks, keys), keys)
+                scores = _gather_flows(flows, damping, even_share)
+            stepped = checkpoint(scores)
+            mass, at_dead_ends, change = stepped.selectExpr(
+                "sum(score)", "sum(if(dead_end, score, 0))", "sum(abs(score - previous))"
+            ).first()
+            scores = stepped.withColumn("score", F.col("score") / mass)
+            stranded = at_dead_ends / mass
+            if change < tolerance:
+                break
+    finally:
+        placed.unpersist()
+    return scores.select("node", "score")
+
+
+def _transitions(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Each link's `node`, `lane`, `target` and `share` of the node's score.
+
+    A link of share 0 to itself keeps every node in the scores when nothing else leads to it. Only
+    that link says how many `lanes` the node has and whether it is a `dead_end`.
+    """
+    lanes = F.ceil(F.count("*") / LINKS_PER_LANE).alias("lanes")
+    outgoing = checkpoint(links.groupBy("source").agg(F.sum("weight").alias("out_weight"), lanes))
+    shares = lookup_stored(links, outgoing, ["source"]).selectExpr(
+        "source AS node",
+        "pmod(xxhash64(target), lanes) AS lane",
+        "target",
+        "weight / out_weight AS share",
     )
-    transitions = checkpoint(shares.unionByName(anchors))
+    anchors = nodes.toDF("source").join(outgoing, "source", "left").selectExpr(
+        "source AS node",
+        "0L AS lane",
+        "source AS target",
+        "0D AS share",
+        "nvl(lanes, 1) AS lanes",
+        "out_weight IS NULL AS dead_end",
+    )
+    return anchors.unionByName(shares, allowMissingColumns=True)
 
-    node_count, dead_ends = anchors.agg(F.count("*"), F.count_if("dead_end")).first()
-    scores = nodes.toDF("node").withColumn("score", F.lit(1 / max(node_count, 1)))
-    if not node_count:
-        return scores
-
-    # The error shrinks at least by the damping factor in each step, which bounds their number.
-    stranded = dead_ends / node_count
-    for _ in range(2 * math.ceil(math.log(tolerance, damping) / STEPS_PER_CHECKPOINT)):
-        # The even share only scales the solution, so it may stay fixed between rescalings.
-        even_share = (1 - damping + damping * stranded) / node_count
-        stepped = scores
-        for _ in range(STEPS_PER_CHECKPOINT):
-            stepped = _pass_scores_on(stepped, transitions, damping, even_share)
-        stepped = checkpoint(stepped)
-        mass, at_dead_ends, change = stepped.selectExpr(
-            "sum(score)", "sum(if(dead_end, score, 0))", "sum(abs(score - previous))"
-        ).first()
-        scores = stepped.select("node", (F.col("score") / mass).alias("score"))
-        stranded = at_dead_ends / mass
-        if change < tolerance:
-            break
-    return scores
-
-
-def _pass_scores_on(
-    scores: DataFrame, transitions: DataFrame, damping: float, even_share: float
-) -> DataFrame:
-    flows = transitions.join(scores.select("node", "score").hint("shuffle_hash"), "node")
+
+def _score_per_lane(scores: DataFrame, tasks: int, keys: list[str]) -> DataFrame:
+    """Scores partitioned just as the links are. No task gets more of them than it has links."""
+    copies = scores.selectExpr("node", "score", "explode(sequence(0, lanes - 1)) AS lane")
+    return copies.select(*keys, "score").repartition(tasks, *keys).hint("shuffle_hash")
+
+
+def _gather_flows(flows: DataFrame, damping: float, even_share: float) -> DataFrame:
     return flows.groupBy(F.col("target").alias("node")).agg(
         F.expr(f"{even_share!r}D + {damping!r}D * sum(score * share) AS score"),
         F.expr("max(if(node = target, score, 0)) AS previous"),
+        F.expr("max(lanes) AS lanes"),
         F.expr("bool_or(dead_end) AS dead_end"),
     )

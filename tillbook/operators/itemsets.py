@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.baskets import Baskets
-from tillbook.operators.joins import broadcast_if_small
+from tillbook.operators.joins import lookup
 from tillbook.operators.pairs import item_pairs
 from tillbook.workspace import checkpoint
 
@@ -49,7 +49,7 @@ def _list_paired_items(contents: DataFrame, pairs: DataFrame) -> DataFrame:
     """
     paired = pairs.select(F.explode(F.array_append("prefix", F.col("item"))).alias("item"))
     return (
-        contents.join(broadcast_if_small(paired.distinct()), "item", "left_semi")
+        lookup(contents, paired.distinct(), ["item"], "left_semi")
         .groupBy("basket")
         .agg(F.sort_array(F.collect_list("item")).alias("items"))
         .selectExpr("items", "1L AS baskets")
@@ -73,10 +73,8 @@ def _lengthen_prefixes(projections: DataFrame) -> DataFrame:
 def _keep_frequent_extensions(projections: DataFrame, level: DataFrame) -> DataFrame:
     """Cut each tail down to the items that form a frequent set with its prefix."""
     extensions = level.groupBy("prefix").agg(F.collect_list("item").alias("frequent"))
-    return (
-        projections.where("size(tail) > 1")
-        .join(broadcast_if_small(extensions), "prefix")
-        .selectExpr("prefix", "sort_array(array_intersect(frequent, tail)) AS tail", "baskets")
+    return lookup(projections.where("size(tail) > 1"), extensions, ["prefix"]).selectExpr(
+        "prefix", "sort_array(array_intersect(frequent, tail)) AS tail", "baskets"
     )
 
 

@@ -7,7 +7,7 @@ from tillbook.operators.baskets import Baskets
 from tillbook.operators.graph import page_rank
 from tillbook.operators.joins import broadcast_if_small
 from tillbook.operators.ordered import scan_in_order
-from tillbook.workspace import checkpoint
+from tillbook.workspace import checkpoint, task_width
 
 
 def flow_rank(checkouts: Baskets) -> DataFrame:
@@ -57,6 +57,6 @@ def _fill_in_large_checkouts(steps: DataFrame, checkouts: Baskets) -> DataFrame:
         .join(parts, ["customer_id", "event_time"], "left")
         .join(next_parts, ["customer_id", "next_event_time"], "left")
         .selectExpr("nvl(part, items) AS items", "nvl(next_part, next_items) AS next_items")
-        .repartition(steps.sparkSession.sparkContext.defaultParallelism)
+        .repartition(task_width(steps.sparkSession))
     )
     return steps.where(both_listed).select("items", "next_items").unionByName(filled_in)

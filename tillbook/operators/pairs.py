@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.baskets import Baskets
 from tillbook.operators.joins import hint_by_size, lookup, lookup_stored
-from tillbook.workspace import checkpoint
+from tillbook.workspace import checkpoint, task_width
 
 
 def item_pairs(baskets: Baskets, required: Callable[[Column], Column]) -> DataFrame:
@@ -74,7 +74,7 @@ def _pairs_in_large_baskets(
     others = contents.selectExpr("basket", "size", "item AS other", "baskets AS other_baskets")
 
     lanes = F.ceil(F.col("size") / lane_width)
-    tasks = contents.sparkSession.sparkContext.defaultParallelism
+    tasks = task_width(contents.sparkSession)
     lane_key = ["basket", "size", "lane"]
     discovered = (
         probes.where(self_sufficient)

@@ -15,6 +15,7 @@ from tillbook.workspace import checkpoint, task_width
 logger = logging.getLogger(__name__)
 
 MAX_ROWS = 100_000
+ROWS_PER_TASK = 2_000_000
 
 _FILE_TYPES = {"event_month": "date", "file_no": "int"}
 _RANGE_TYPES = _FILE_TYPES | dict.fromkeys(("compaction", "least_id", "greatest_id"), "string")
@@ -80,16 +81,20 @@ class TransactionStore:
 
     def _rewrite(self, old: set[Folder], label: str, max_rows: int) -> dict[str, tuple[int, int]]:
         stored = self._rows.read(old)
+        before = _month_figures(_file_figures(stored))
+        row_counts = {month: figures.rows for month, figures in before.items()}
+        tasks = max(task_width(self._spark), sum(row_counts.values()) // ROWS_PER_TASK)
+
         # A row's place in its old file tells copies apart, so that they too spread over tasks.
         rows = stored.withColumn("origin", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
         numbered = number_in_order(rows, ["event_month"], ["customer_id", "origin"], "number")
         filed = numbered.withColumn("file_no", F.expr(f"int((number - 1) div {max_rows} + 1)"))
-        filed = filed.repartition(task_width(self._spark), *_FILE_TYPES)
+        filed = filed.repartition(tasks, *_FILE_TYPES)
         new = self._rows.stage(filed.sortWithinPartitions(*_FILE_TYPES, "customer_id"), label)
 
         new_files = checkpoint(_file_figures(self._rows.read(new)))
-        before, after = _month_figures(_file_figures(stored)), _month_figures(new_files)
-        if {m: row.rows for m, row in before.items()} != {m: row.rows for m, row in after.items()}:
+        after = _month_figures(new_files)
+        if {month: figures.rows for month, figures in after.items()} != row_counts:
             raise RuntimeError("compaction would change a month's number of rows")
         ranges = new_files.withColumn("compaction", F.lit(min(new).generation))
         self._ranges.commit(self._ranges.stage(ranges, label))

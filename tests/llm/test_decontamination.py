@@ -1,5 +1,9 @@
 """Retrieval against exhaustive scoring, and leaks of test items that are made up here."""
 
+import math
+import re
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -34,6 +38,10 @@ def leaked_ids(result):
     return [[leak.item_id for leak in leaks] for leaks in column_by_id(result, "leaks")]
 
 
+def words_of(text):
+    return re.findall(r"\w+", text)
+
+
 @pytest.mark.parametrize("threshold", [1, 150, 400, 10**6])
 @pytest.mark.parametrize("seed", range(3))
 def test_block_max_wand_finds_what_scoring_everything_finds(seed, threshold):
@@ -86,6 +94,28 @@ def test_disguised_items_are_found_and_mere_likeness_is_not(spark, items):
     assert column_by_id(drop_contaminated(texts, items), "doc_id") == [3, 4, 5, 6, 7, 8]
 
 
+def test_partial_copies_score_as_under_exhaustive_bm25_of_all_terms(spark):
+    questions = [words_of(question) for question in QUESTIONS]
+    uses = Counter(word for question in questions for word in set(question))
+    idf = {word: math.log1p((60 - n + 0.5) / (n + 0.5)) for word, n in uses.items()}
+
+    def share(copy, question):
+        # All questions have the mean length, so the damping is that of K1 alone.
+        weights = {word: idf[word] * n * 2.2 / (n + 1.2) for word, n in Counter(question).items()}
+        return sum(weights[word] for word in set(copy)) / sum(weights.values())
+
+    copies = [(n, words[at : at + 15]) for n, words in enumerate(questions) for at in range(16)]
+    shares = {(row, n): share(copy, questions[n]) for row, (n, copy) in enumerate(copies)}
+    expected = {pair: value for pair, value in shares.items() if value >= 0.4}
+
+    texts = documents(spark, [" ".join(copy) for _, copy in copies])
+    asked = benchmark(spark, [(n, question, None) for n, question in enumerate(QUESTIONS)])
+    rows = enumerate(column_by_id(find_leaks(texts, asked), "leaks"))
+    found = {(row, leak.item_id): leak.bm25_share for row, leaks in rows for leak in leaks}
+    assert len(expected) > len(copies) / 2
+    assert {pair: found.get(pair, 0) for pair in expected} == pytest.approx(expected, abs=1e-4)
+
+
 def test_an_item_is_found_at_any_place_whether_the_index_is_whole_or_in_shards(spark, items):
     texts = [f"{prose(n, n)} {QUESTIONS[n % 60]} {prose(n, n % 3 * 40)}" for n in range(200)]
     texts.append(f"{QUESTIONS[59]} {prose(7, 400_000)} {QUESTIONS[4]}")

@@ -3,7 +3,6 @@
 import math
 from collections import Counter
 from collections.abc import Iterator
-from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -17,8 +16,6 @@ from tillbook.llm.words import expand_ranges, extend_hash, row_lists, sorted_dis
 STRIDE_WORDS = 64
 # A question or answer with fewer words is indexed together with the other.
 MIN_SECTION_WORDS = 13
-# A section is indexed under its most telling terms, which make up this share of its own score.
-INDEXED_SHARE = 0.8
 SHINGLE_WORDS = 4
 K1, B = 1.2, 0.75
 
@@ -146,14 +143,11 @@ def _sections(question: np.ndarray, answer: np.ndarray) -> Iterator[np.ndarray]:
 
 
 def _term_weights(section: list[int], idf: list[float], mean_words: float) -> list[tuple[int, int]]:
-    """The BM25 weights of a section's indexed terms, scaled to add up to `_FULL_SCORE`."""
+    """The BM25 weights of all terms of a section, scaled to add up to `_FULL_SCORE`."""
     damping = K1 * (1 - B + B * len(section) / mean_words)
     weights = {t: idf[t] * n * (K1 + 1) / (n + damping) for t, n in Counter(section).items()}
-    ranked = sorted(weights.values(), reverse=True)
-    wanted = INDEXED_SHARE * sum(ranked)
-    floor = next(weight for weight, so_far in zip(ranked, accumulate(ranked)) if so_far >= wanted)
-    total = sum(weight for weight in ranked if weight >= floor)
-    return [(t, math.ceil(w / total * _FULL_SCORE)) for t, w in weights.items() if w >= floor]
+    total = sum(weights.values())
+    return [(t, math.ceil(w / total * _FULL_SCORE)) for t, w in weights.items()]
 
 
 def _shingle_starts(positions: np.ndarray, owners: np.ndarray, width: int) -> np.ndarray:

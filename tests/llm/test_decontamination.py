@@ -10,6 +10,7 @@ import pytest
 from tests.llm.support import column_by_id, documents, prose, stored_rows
 from tests.support import frame, tuples
 from tillbook.llm import queries
+from tillbook.llm.benchmark_index import Thresholds
 from tillbook.llm.decontamination import drop_contaminated, find_leaks, question_and_answer
 from tillbook.llm.wand import BlockMaxIndex
 
@@ -42,6 +43,17 @@ def words_of(text):
     return re.findall(r"\w+", text)
 
 
+def leaks_by_definition(text, parts, thresholds):
+    evidence = 0
+    for part in filter(None, parts):
+        width = min(len(part), 4)
+        runs = [range(at, at + width) for at in range(len(part) - width + 1)]
+        held = [run for run in runs if f" {' '.join(part[run.start : run.stop])} " in f" {text} "]
+        covered = len(set().union(*held))
+        evidence += covered * (covered / len(part) >= thresholds.overlap)
+    return evidence >= min(thresholds.words, 0.8 * sum(map(len, parts)))
+
+
 @pytest.mark.parametrize("threshold", [1, 150, 400, 10**6])
 @pytest.mark.parametrize("seed", range(3))
 def test_block_max_wand_finds_what_scoring_everything_finds(seed, threshold):
@@ -116,6 +128,36 @@ def test_partial_copies_score_as_under_exhaustive_bm25_of_all_terms(spark):
     assert {pair: found.get(pair, 0) for pair in expected} == pytest.approx(expected, abs=1e-4)
 
 
+def test_a_short_part_leaks_alone_beside_a_long_one(spark):
+    short, long = ([prose(4000 + size + n, size + n % 3) for n in range(6)] for size in (10, 50))
+    rows = [(n, short[n], long[n]) if n < 3 else (n, long[n], short[n]) for n in range(6)]
+    found = find_leaks(documents(spark, map(within_prose, short)), benchmark(spark, rows))
+    assert leaked_ids(found) == [[n] for n in range(6)]
+
+
+@pytest.mark.parametrize(
+    "thresholds", [Thresholds(), Thresholds(overlap=0.3, words=6), Thresholds(overlap=1, words=20)]
+)
+def test_retrieval_loses_no_leak_that_verifying_all_items_finds(spark, thresholds):
+    sizes = [(q, a) for q in (5, 9, 10, 12, 30, 150) for a in (0, 1, 3, 9, 11, 50)]
+    wordings = [(prose(5000 + n, q), prose(6000 + n, a)) for n, (q, a) in enumerate(sizes)]
+    parts = [(words_of(question), words_of(answer)) for question, answer in wordings]
+    texts = []
+    for question, answer in parts:
+        half = len(question) // 2
+        pieces = [question[at : at + 5] for at in range(0, half + 1, 5)] + [answer]
+        scattered = [word for piece in pieces for word in piece + ["x"] * 130]
+        texts += map(" ".join, [question, answer, question[half:], answer + question, scattered])
+
+    expected = [
+        [n for n, item in enumerate(parts) if leaks_by_definition(text, item, thresholds)]
+        for text in texts
+    ]
+    asked = benchmark(spark, [(n, *wording) for n, wording in enumerate(wordings)])
+    assert any(expected) and not all(expected)
+    assert leaked_ids(find_leaks(documents(spark, texts), asked, thresholds)) == expected
+
+
 def test_an_item_is_found_at_any_place_whether_the_index_is_whole_or_in_shards(spark, items):
     texts = [f"{prose(n, n)} {QUESTIONS[n % 60]} {prose(n, n % 3 * 40)}" for n in range(200)]
     texts.append(f"{QUESTIONS[59]} {prose(7, 400_000)} {QUESTIONS[4]}")

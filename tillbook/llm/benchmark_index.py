@@ -1,4 +1,4 @@
-"""A BM25 index of test items, which tasks query with every passage of their documents."""
+"""A BM25 index of test items, which tasks query with their documents and their passages."""
 
 import math
 from collections import Counter
@@ -14,9 +14,8 @@ from tillbook.llm.words import expand_ranges, extend_hash, row_lists, sorted_dis
 
 # Passages are two strides long and overlap by one, so any section lies whole in some passage.
 STRIDE_WORDS = 64
-# A question or answer with fewer words is indexed together with the other.
-MIN_SECTION_WORDS = 13
 SHINGLE_WORDS = 4
+SHORT_ITEM_SHARE = 0.8
 K1, B = 1.2, 0.75
 
 LEAK_TYPE = (
@@ -27,12 +26,15 @@ _FULL_SCORE = 2**20
 
 
 class Thresholds(NamedTuple):
-    """When a passage retrieves an item, and when the item then counts as leaked.
+    """When an item counts as leaked, and when a passage counts towards the leak's score.
+
+    A question or answer is found if runs of `SHINGLE_WORDS` words that the document also has cover
+    `overlap` of its words. The item has leaked if the parts found have `words` covered words, or
+    four fifths of all words of a short item.
 
     A passage retrieves an item if it reaches `bm25_share` of the score that a section of the item
-    gives itself. A question or answer is found if runs of `SHINGLE_WORDS` words that the document
-    also has cover `overlap` of its words. The item has leaked if the parts found have `words`
-    covered words, or four fifths of all words of a short item.
+    gives itself. A copy of common words or one in scattered pieces can stay below that, so a whole
+    document retrieves the item from the least score that a leak can have, whatever `bm25_share` is.
     """
 
     bm25_share: float = 0.4
@@ -43,20 +45,27 @@ class Thresholds(NamedTuple):
 class BenchmarkIndex:
     """Items (`item_id`, `question`, `answer` as lists of words) and terms (`term`, `idf`)."""
 
-    def __init__(self, items: pa.Table, terms: pa.Table, mean_words: float) -> None:
+    def __init__(
+        self, items: pa.Table, terms: pa.Table, mean_words: float, thresholds: Thresholds
+    ) -> None:
+        self._thresholds = thresholds
         self._item_ids = items["item_id"].combine_chunks()
         self._terms = terms["term"].combine_chunks()
         questions, answers = (self._numbered(items[part]) for part in ("question", "answer"))
 
         idf, mean_words = terms["idf"].to_pylist(), min(mean_words, STRIDE_WORDS)
-        postings, section_items = [], []
+        postings, section_items, least_scores, wordings = [], [], [], []
         for item, parts in enumerate(zip(questions, answers)):
-            for section in _sections(*parts):
-                weights = _term_weights(section.tolist(), idf, mean_words)
-                postings.append(np.array([(t, len(section_items), w) for t, w in weights]))
-                section_items.append(item)
-        self._section_items = np.array(section_items)
+            for group in _deciding_parts(parts, thresholds.words):
+                wordings += group
+                for section in _sections(np.concatenate(group)):
+                    weights = _term_weights(section, idf, mean_words)
+                    postings.append(np.array([(t, len(section_items), w) for t, w in weights]))
+                    section_items.append(item)
+                    least_scores.append(_least_score(section, dict(weights), thresholds.overlap))
+        self._section_items, self._least_scores = np.array(section_items), np.array(least_scores)
         self._index = BlockMaxIndex(*np.concatenate(postings).T, len(self._terms))
+        self._shingles = dict(_shingles_by_width(wordings))
 
         # Part 2i is the question of item i, and part 2i + 1 its answer.
         parts = [part for pair in zip(questions, answers) for part in pair]
@@ -64,11 +73,11 @@ class BenchmarkIndex:
         self._part_lengths = np.array([len(part) for part in parts])
         self._part_starts = np.cumsum(self._part_lengths) - self._part_lengths
 
-    def find_leaks(self, texts: pa.Array, thresholds: Thresholds) -> pa.Array:
+    def find_leaks(self, texts: pa.Array) -> pa.Array:
         """For each text, the list of items that it leaks, each as a `LEAK_TYPE`."""
-        words = split_words(texts)
+        words, thresholds = split_words(texts), self._thresholds
         terms = pc.index_in(words.vocabulary, self._terms).fill_null(-1).to_numpy()[words.ids]
-        rows, items, shares = self._retrieve(words.rows, terms, thresholds.bm25_share)
+        rows, items, shares = self._retrieve(words.rows, terms)
 
         parts = np.stack([2 * items, 2 * items + 1], axis=1)
         lengths = self._part_lengths[parts]
@@ -76,7 +85,7 @@ class BenchmarkIndex:
         covered = covered.reshape(-1, 2)
         overlaps = covered / np.maximum(lengths, 1)
         evidence = (covered * (overlaps >= thresholds.overlap)).sum(axis=1)
-        leaked = evidence >= np.minimum(thresholds.words, 0.8 * lengths.sum(axis=1))
+        leaked = evidence >= np.minimum(thresholds.words, SHORT_ITEM_SHARE * lengths.sum(axis=1))
 
         fields = {
             "item_id": self._item_ids.take(items[leaked]),
@@ -91,9 +100,37 @@ class BenchmarkIndex:
         return np.split(numbers, np.cumsum(pc.list_value_length(word_lists).to_numpy())[:-1])
 
     def _retrieve(
-        self, rows: np.ndarray, terms: np.ndarray, min_share: float
+        self, rows: np.ndarray, terms: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The sorted pairs of row and item that a passage retrieves, and each pair's best share."""
+        """The sorted pairs of row and retrieved item, and each pair's best share."""
+        by_text = self._search_texts(rows, terms)
+        # A text that retrieves nothing as a whole has no leak for its passages to score.
+        suspect = np.isin(rows, by_text[:, 0])
+        by_passage = self._search_passages(rows[suspect], terms[suspect])
+
+        hit_rows, sections, scores = np.concatenate([by_text, by_passage]).T
+        hits, which = np.unique(hit_rows << 32 | self._section_items[sections], return_inverse=True)
+        best = np.zeros(len(hits))
+        np.maximum.at(best, which, np.minimum(scores / _FULL_SCORE, 1))
+        return hits >> 32, hits % 2**32, best
+
+    def _search_texts(self, rows: np.ndarray, terms: np.ndarray) -> np.ndarray:
+        """Hits of (row, section, score), among them a section of every item that a text leaks.
+
+        A text's query is its words that lie in a shingle of any item, since no others cover a word.
+        """
+        known, quoted = np.flatnonzero(terms >= 0), np.zeros(len(terms), bool)
+        for width, shingles in self._shingles.items():
+            starts = _shingle_starts(known, rows, width)
+            hashes = _shingle_hashes(np.zeros_like(starts), terms, starts, width)
+            starts = starts[pc.is_in(hashes, shingles).to_numpy(zero_copy_only=False)]
+            quoted[starts[:, None] + np.arange(width)] = True
+        pairs = sorted_distinct(rows[quoted] << 32 | terms[quoted])
+        hits = self._index.search(pairs >> 32, pairs % 2**32, self._least_scores.min())
+        return hits[hits[:, 2] >= self._least_scores[hits[:, 1]]]
+
+    def _search_passages(self, rows: np.ndarray, terms: np.ndarray) -> np.ndarray:
+        """Hits of (row, section, score) for all passages that reach `bm25_share`."""
         # Each text has one passage ending and one starting at each of its strides.
         word_counts = np.bincount(rows)
         passage_ends = np.cumsum(word_counts // STRIDE_WORDS + 2)
@@ -105,13 +142,9 @@ class BenchmarkIndex:
         inner = (strides == 0) | (strides < (word_counts[rows[at]] - 1) // STRIDE_WORDS)
         pairs = sorted_distinct(np.concatenate([pairs[strides > 0], pairs[inner] + (1 << 32)]))
 
-        threshold = max(math.ceil(min_share * _FULL_SCORE), 1)
+        threshold = max(math.ceil(self._thresholds.bm25_share * _FULL_SCORE), 1)
         passages, sections, scores = self._index.search(pairs >> 32, pairs % 2**32, threshold).T
-        hit_rows = np.searchsorted(passage_ends, passages, "right")
-        hits, which = np.unique(hit_rows << 32 | self._section_items[sections], return_inverse=True)
-        best = np.zeros(len(hits))
-        np.maximum.at(best, which, np.minimum(scores / _FULL_SCORE, 1))
-        return hits >> 32, hits % 2**32, best
+        return np.column_stack([np.searchsorted(passage_ends, passages, "right"), sections, scores])
 
     def _covered_words(
         self, rows: np.ndarray, terms: np.ndarray, asked_rows: np.ndarray, parts: np.ndarray
@@ -136,10 +169,17 @@ class BenchmarkIndex:
         return np.bincount(owners[covered], minlength=len(parts))
 
 
-def _sections(question: np.ndarray, answer: np.ndarray) -> Iterator[np.ndarray]:
-    apart = min(len(question), len(answer)) >= MIN_SECTION_WORDS
-    for words in (question, answer) if apart else (np.concatenate([question, answer]),):
-        yield from np.array_split(words, math.ceil(len(words) / STRIDE_WORDS))
+def _deciding_parts(parts: tuple[np.ndarray, ...], min_words: int) -> list[list[np.ndarray]]:
+    """Each part that is long enough to leak alone, or else both parts together.
+
+    A shorter part beside such a long one is never enough, so every leak has one of these groups.
+    """
+    parts = [part for part in parts if len(part)]
+    return [[part] for part in parts if len(part) >= min_words] or [parts]
+
+
+def _sections(words: np.ndarray) -> list[list[int]]:
+    return [piece.tolist() for piece in np.array_split(words, math.ceil(len(words) / STRIDE_WORDS))]
 
 
 def _term_weights(section: list[int], idf: list[float], mean_words: float) -> list[tuple[int, int]]:
@@ -150,6 +190,27 @@ def _term_weights(section: list[int], idf: list[float], mean_words: float) -> li
     return [(t, math.ceil(w / total * _FULL_SCORE)) for t, w in weights.items()]
 
 
+def _least_score(section: list[int], weights: dict[int, int], overlap: float) -> int:
+    """A lower bound on the score of a leak that covers this section at least as well as the rest.
+
+    At worst it covers the lightest words. The uses of a repeated term share that term's weight.
+    """
+    uses = Counter(section)
+    covered = max(int(min(overlap, SHORT_ITEM_SHARE) * len(section)), 1)
+    return max(sum(sorted(weights[t] // uses[t] for t in section)[:covered]), 1)
+
+
+def _shingles_by_width(parts: list[np.ndarray]) -> Iterator[tuple[int, pa.Array]]:
+    """The hashes of the parts' shingles. A part under `SHINGLE_WORDS` words is its own shingle."""
+    lengths = np.array([len(part) for part in parts])
+    widths = np.minimum(lengths, SHINGLE_WORDS)
+    words, owners = np.concatenate(parts), np.repeat(np.arange(len(parts)), lengths)
+    for width in set(widths.tolist()):
+        starts = _shingle_starts(np.flatnonzero(widths[owners] == width), owners, width)
+        hashes = _shingle_hashes(np.zeros_like(starts), words, starts, width)
+        yield width, pa.array(sorted_distinct(hashes))
+
+
 def _shingle_starts(positions: np.ndarray, owners: np.ndarray, width: int) -> np.ndarray:
     positions = positions[positions + width <= len(owners)]
     return positions[owners[positions] == owners[positions + width - 1]]

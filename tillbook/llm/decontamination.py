@@ -1,14 +1,13 @@
 """Training documents that leak the items of a benchmark.
 
-Every passage of every document is a BM25 query against an index of the items. Each item that it
-retrieves is then verified by how much of its question and of its answer the document holds. Case,
-punctuation and spacing are ignored, and a few changed words don't hide an item.
+Every document is a BM25 query against an index of the items, and retrieves all that it could leak.
+Each of them is then verified by how much of its question and of its answer the document holds.
+Case, punctuation and spacing are ignored, and a few changed words don't hide an item.
 
 The index travels to the documents, which are never shuffled.
 """
 
 from collections.abc import Iterator
-from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -53,11 +52,10 @@ def find_leaks(
     items give empty lists, and no documents no rows. A column `leaks` is replaced.
     """
     searched = documents.withColumn("leaks", F.array().cast(f"array<{LEAK_TYPE}>"))
-    for shard, index in enumerate(_indexes(items, shard_bytes)):
+    for shard, index in enumerate(_indexes(items, thresholds, shard_bytes)):
         if shard:
             searched = checkpoint(searched)
-        search = partial(index.find_leaks, thresholds=thresholds)
-        found = map_texts(search, "text", f"array<{LEAK_TYPE}>")
+        found = map_texts(index.find_leaks, "text", f"array<{LEAK_TYPE}>")
         searched = searched.withColumn("leaks", F.sort_array(F.concat("leaks", found)))
     return searched
 
@@ -70,7 +68,9 @@ def drop_contaminated(
     return find_leaks(wrapped, items, thresholds).where("size(leaks) = 0").select("document.*")
 
 
-def _indexes(items: DataFrame, shard_bytes: int) -> Iterator[BenchmarkIndex]:
+def _indexes(
+    items: DataFrame, thresholds: Thresholds, shard_bytes: int
+) -> Iterator[BenchmarkIndex]:
     """Indexes that hold each item once, all weighted by the statistics of the whole benchmark."""
     parts = ["question", "answer"]
     worded = (
@@ -96,6 +96,7 @@ def _indexes(items: DataFrame, shard_bytes: int) -> Iterator[BenchmarkIndex]:
             sharded.where(F.col("shard") == shard).select("item_id", *parts).toArrow(),
             terms.where(F.array_contains("shards", shard)).select("term", "idf").toArrow(),
             mean_words,
+            thresholds,
         )
 
 

@@ -40,6 +40,9 @@ LAYOUTS = {
         <script>document.write("<p>no</p>")</script><style>p {{}}</style><!-- <p>no</p> -->
         <p hidden>no</p><form><p>Sign up</p><input></form>{PARAGRAPHS}{LINKS}</article>""",
     "teasers": f"<article><p>Teaser</p></article><div>{BODY}</div><article><p>More</p></article>",
+    "one teaser": f"<article><p>Teaser</p></article><div>{BODY}</div>",
+    "titled teaser": f"<div>{BODY}</div><article><h1>Next</h1><p>Teaser</p></article>",
+    "teaser in main": f"<main><p>Teaser</p></main><div>{BODY}</div>",
     "in sections": f"<div>{TITLE}<section>{PARAGRAPHS}</section></div><div>{LINKS}</div>",
     "unclosed": f"<head><title>No</title><nav>{LINKS}</nav><article>{BODY.replace('</p>', '<b>')}",
 }
@@ -50,6 +53,16 @@ def test_the_article_is_kept_whole_and_nothing_else(layout):
     assert main_text(LAYOUTS[layout]).split("\n") == BLOCKS
 
 
+def test_an_article_element_wins_a_tie_between_dense_regions():
+    page = "<div><p>plain one<p>plain two</div><article><p>story one<p>story two</article>"
+    assert main_text(page) == "story one\nstory two"
+
+
+def test_a_titled_article_is_kept_with_the_longer_text_that_follows_it():
+    page = f"<article>{BODY}</article><div>{PARAGRAPHS * 2}</div>{LINKS}"
+    assert main_text(page).split("\n") == BLOCKS + BLOCKS[1:] * 2
+
+
 def test_references_are_decoded_once_and_white_space_collapses():
     page = "<p> caf&eacute;&#x21;\n\t&amp;lt; <b>bo</b>ld<br>and&nbsp;<a href=x>linked</a> </p>"
     assert main_text(page) == "café! &lt; bold and linked"

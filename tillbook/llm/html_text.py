@@ -43,7 +43,7 @@ def main_text(html: str) -> str:
     containers = _containers(lines, blocks)
     eligible = ~_furniture(lines, blocks)
     ratios = np.array([_own_characters(line) / max(line.tags, 1) for line in lines])
-    ratios *= eligible & _in_declared_article(lines, containers, eligible)
+    ratios *= eligible
     if not ratios.any():
         return ""
 
@@ -52,7 +52,7 @@ def main_text(html: str) -> str:
     threshold = min(cluster_threshold(smoothed), smoothed[ratios > 0].max())
     dense = np.flatnonzero((smoothed >= threshold) & (ratios > 0)).tolist()
 
-    start, end = _region(lines, containers, dense)
+    start, end = _widen_to_title(lines, containers, dense, *_region(lines, containers, dense))
     kept = [lines[i] for i in range(start, end) if eligible[i] and not _is_link_list(lines[i])]
     before = [lines[i] for i in np.flatnonzero(eligible[:start])[-1:]]
     if before and before[0].block.tag == "h1" and all(line.block.tag != "h1" for line in kept):
@@ -117,27 +117,12 @@ def _containers(lines: list[Line], blocks: list[Element]) -> list[Element]:
     return [holders[line.block] for line in lines]
 
 
-def _in_declared_article(
-    lines: list[Line], containers: list[Element], eligible: np.ndarray
-) -> np.ndarray:
-    """The lines of the page's titled or only article element; all lines if it has none."""
-    marked = [i for i in np.flatnonzero(eligible) if containers[i].tag in _ARTICLES]
-    articles = {containers[i] for i in marked}
-    declared = {containers[i] for i in marked if lines[i].block.tag == "h1"}
-    if not declared and len(articles) == 1:
-        declared = articles
-    inside = np.full(len(lines), not declared)
-    for article in declared:
-        inside[article.first_line : article.end_line] = True
-    return inside
-
-
 def _region(lines: list[Line], containers: list[Element], dense: list[int]) -> tuple[int, int]:
     """The range of lines in the container with the most dense text, and in its like siblings."""
     votes: Counter[Element] = Counter()
     for i in dense:
         votes[containers[i]] += _own_characters(lines[i])
-    best = votes.most_common(1)[0][0]
+    best = max(votes, key=lambda container: (votes[container], container.tag in _ARTICLES))
 
     if best.tag in _WHOLE_PAGE:
         own = [i for i in dense if containers[i] is best]
@@ -160,5 +145,17 @@ def _region(lines: list[Line], containers: list[Element], dense: list[int]) -> t
     return min(part.first_line for part in parts), max(part.end_line for part in parts)
 
 
+def _widen_to_title(
+    lines: list[Line], containers: list[Element], dense: list[int], start: int, end: int
+) -> tuple[int, int]:
+    """Widen a range without a title over the articles that have both a title and dense lines."""
+    titles = [i for i, line in enumerate(lines) if line.block.tag == "h1"]
+    if not any(start <= i < end for i in titles):
+        for titled in {containers[i] for i in titles} & {containers[i] for i in dense}:
+            if titled.tag in _ARTICLES:
+                start, end = min(start, titled.first_line), max(end, titled.end_line)
+    return start, end
+
+
 def _continues_prose(line: Line) -> bool:
     return line.block.tag in {*_PROSE, "li"} and line.link_characters < len(line.text) / 2

@@ -74,7 +74,7 @@ def confirmed(text):
 
 def plain_spans(text):
     spans = sorted(
-        (match.start(group), kind, match.end(group))
+        (match.start(), kind, match.end())
         for kind, (pattern, group, least) in enumerate(PLAIN_PATTERNS)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -141,6 +141,19 @@ def test_no_damage_makes_a_parser_fail(key, position, damage):
         assert found is None or 0 < found[1] <= len(data)
 
 
+@pytest.mark.parametrize(
+    ("text", "spans"),
+    [
+        ("😀 Password: made-up", [("assign", 2, 19)]),
+        ('{"api_key": "made-up"}', [("assign", 2, 20)]),
+        (f"token = '{'f' * 24}'", [("assign", 0, 33), ("hex", 9, 33)]),
+        ("password=12345 secret=123456", [("assign", 15, 28)]),
+    ],
+)
+def test_an_assignment_spans_its_name_but_only_its_value_must_be_long_enough(text, spans):
+    assert [secret[:3] for secret in find_secrets(text)] == spans
+
+
 def test_the_query_counts_and_digests_the_pattern_matches(spark, sample_dir, tmp_path):
     pieces = ["token", "PassWD", "api_key", "apikey", "ſecret", "=", ":", " ", '"', "'", "\n", "😀"]
     pieces += ["abc", "x.y-z", "AKIA", "MADEUP01", "0123456789ab", "A"]

@@ -88,10 +88,10 @@ def find_secrets(text: str) -> list[Secret]:
     """The secrets in a text, by start and then in the order of `KINDS`.
 
     Matches of one kind don't overlap, but those of different kinds may. The span of an assignment
-    is its value.
+    runs from its name, such as `password`, to the end of its value.
     """
     secrets = [
-        Secret(kind, *match.span(1))
+        Secret(kind, *match.span())
         for kind, (pattern, min_length) in _PATTERNS.items()
         for match in pattern.finditer(text)
         if len(match[1]) >= min_length

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import cents, round_to_cents, split_for_summing
-from tillbook.schema import SUMMARY_KEY_TYPES, SUMMARY_KEYS
+from tillbook.schema import SUMMARY_KEY_TYPES, SUMMARY_KEYS, SUMMARY_METRICS
+from tillbook.workspace import in_small_tasks
 
 # Measures that can be added up in any order and in any number of steps.
 MEASURE_TYPES = {
@@ -27,17 +28,23 @@ def summarize_transactions(transactions: DataFrame) -> DataFrame:
     return summarize(transactions).orderBy(*SUMMARY_KEYS)
 
 
-def summarize(transactions: DataFrame) -> DataFrame:
-    """The daily summary in no particular order."""
-    return summarize_tallies(measures(transactions))
+def summarize(
+    transactions: DataFrame, names: Sequence[str] = SUMMARY_METRICS, store: bool = False
+) -> DataFrame:
+    """The daily summary in no particular order, with the metrics in `names`."""
+    return summarize_tallies(measures(transactions), names, store)
 
 
-def summarize_tallies(tallies: DataFrame) -> DataFrame:
+def summarize_tallies(
+    tallies: DataFrame, names: Sequence[str] = SUMMARY_METRICS, store: bool = False
+) -> DataFrame:
     """The daily summary of tallies, in which a customer may occur any number of times.
 
     Spark shuffles this by keys and customer first, so a dominant group is counted by many tasks.
+    The summary is computed at once and stored if its input is large, or if `store` is set.
     """
-    return tallies.groupBy(*SUMMARY_KEYS).agg(*metrics())
+    groups = tallies.groupBy(*SUMMARY_KEYS).agg(*metrics())
+    return in_small_tasks(groups.select(*SUMMARY_KEYS, *names), store)
 
 
 def tally(transactions: DataFrame, keys: Sequence[str] = SUMMARY_KEYS) -> DataFrame:

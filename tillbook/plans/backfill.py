@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tillbook.operators.cleaning import clean_transactions
 from tillbook.operators.summary import summarize
 from tillbook.sources.published import empty_dates, published_dates, replace_dates
-from tillbook.workspace import checkpoint
 
 
 def backfill_dates(records: DataFrame, path: str, first_date: date, last_date: date) -> None:
@@ -20,7 +19,7 @@ def backfill_dates(records: DataFrame, path: str, first_date: date, last_date: d
         raise ValueError(f"the range from {first_date} to {last_date} holds no date")
     # Valid timestamps sort as text, and a condition on the stored text reaches the file scan.
     in_range = F.col("event_ts").between(f"{first_date}T00:00:00", f"{last_date}T23:59:59")
-    summary = checkpoint(summarize(clean_transactions(records.where(in_range))))
+    summary = summarize(clean_transactions(records.where(in_range)), store=True)
 
     spark = records.sparkSession
     rebuilt = {row.event_date for row in summary.select("event_date").distinct().collect()}

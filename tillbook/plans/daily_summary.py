@@ -12,7 +12,7 @@ from tillbook.operators.summary import summarize
 from tillbook.schema import FIELDS
 from tillbook.sources.csv_feed import read_transactions
 from tillbook.sources.published import publish_summary
-from tillbook.workspace import check_apart, checkpoint
+from tillbook.workspace import check_apart
 
 logger = logging.getLogger(__name__)
 
@@ -41,7 +41,7 @@ def summarize_and_count(records: DataFrame) -> tuple[DataFrame, RecordCounts]:
     blanked = records.withColumn("valid", is_valid()).selectExpr(
         *(f"if(valid, {name}, NULL) AS {name}" for name in FIELDS)
     )
-    groups = checkpoint(summarize(enrich(blanked)))
+    groups = summarize(enrich(blanked), store=True)
     dated, size = F.col("event_date").isNotNull(), F.col("transaction_count")
     read, valid = groups.agg(F.sum(size), F.sum(F.when(dated, size))).first()
     counts = RecordCounts(read or 0, valid or 0)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.rules import free_of, has_fault
 from tillbook.operators.summary import summarize
-from tillbook.schema import CORRUPT_RECORD, FIELDS, SUMMARY_KEYS
+from tillbook.schema import CORRUPT_RECORD, FIELDS
 from tillbook.sources.landing import landed_records
 from tillbook.sources.published import publish_summary, read_summary
 from tillbook.sources.tables import raw_transactions, read_table, valid_transactions
@@ -109,4 +109,4 @@ def _passing(spark: SparkSession, tables_dir: str, fault: str) -> DataFrame:
 
 
 def _metric(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return summarize(valid_transactions(spark, tables_dir)).select(*SUMMARY_KEYS, name)
+    return summarize(valid_transactions(spark, tables_dir), [name])

@@ -6,11 +6,18 @@ Every machine of the cluster reaches that folder, so what is stored there outliv
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+SMALL_INPUT_BYTES = 64 * 2**20
+BYTES_PER_TASK = 8 * 2**20
+# A shuffle has a block for each pair of tasks, so beyond this number it is the tasks that grow.
+MAX_TASKS = 4000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's shared folder. Only a one-machine session falls back on a temporary one."""
@@ -32,6 +39,22 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def in_small_tasks(aggregate: DataFrame, store: bool = False) -> DataFrame:
+    """Have an aggregate over large files computed by tasks whose number follows the files' size.
+
+    Spark sizes tasks by compressed bytes and never makes more than the session's shuffle
+    partitions, while a distinct count holds over ten times those bytes in memory. A `repartition`
+    would shuffle rows before they are aggregated, so the session's settings are changed instead,
+    for as long as it takes to store the result. Without large files the aggregate stays lazy,
+    unless `store` is set.
+    """
+    spark, size = aggregate.sparkSession, _input_bytes(aggregate)
+    if size <= SMALL_INPUT_BYTES:
+        return checkpoint(aggregate) if store else aggregate
+    with _changed_settings(spark, _small_task_settings(spark, size)):
+        return checkpoint(aggregate)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder inside the shared one. It lasts until the application ends."""
     folder = f"{shared_folder(spark).rstrip('/')}/tillbook-{purpose}-{uuid.uuid4().hex}"
@@ -85,6 +108,42 @@ def check_apart(spark: SparkSession, input_path: str, output_path: str) -> None:
         raise ValueError(f"the output {output_path} overlaps the input {input_path}")
 
 
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of the files behind `rows`, from the listing that Spark has already made."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sources = (leaves.apply(index) for index in range(leaves.size()))
+    files = (source.relation() for source in sources if source.nodeName() == "LogicalRelation")
+    return sum(relation.sizeInBytes() for relation in files)
+
+
+def _small_task_settings(spark: SparkSession, input_bytes: int) -> dict[str, int]:
+    """Settings for an input of this size. The session's own stay where they give smaller tasks."""
+    share = max(BYTES_PER_TASK, input_bytes // MAX_TASKS)
+    sizes = {
+        "spark.sql.files.maxPartitionBytes": 2 * share,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": share,
+    }
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    settings = {key: min(size, as_bytes(spark.conf.get(key))) for key, size in sizes.items()}
+    tasks = max(input_bytes // share, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return settings | {"spark.sql.shuffle.partitions": tasks}
+
+
+@contextmanager
+def _changed_settings(spark: SparkSession, settings: dict[str, int]) -> Iterator[None]:
+    originals = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in originals.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def _is_local(spark: SparkSession) -> bool:
     return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
 
